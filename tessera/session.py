@@ -80,3 +80,26 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the shared folder: survives executor loss, cuts lineage."""
     scratch_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python inside tasks (``mapInPandas``, ``applyInPandas``) need the package on the
+    executors. When it is not installed there, a zip of it is added with ``addPyFile``, which
+    distributes it through Spark's own file server.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tessera-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "tessera"), "zip", os.path.dirname(pkg_dir), "tessera")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
