@@ -128,15 +128,18 @@ def saved_model(spark: SparkSession, root: str) -> PipelineModel:
 
 
 def score_requests(requests: DataFrame, model: PipelineModel) -> DataFrame:
-    """Validate each request, predict with the model and answer with the service's message."""
+    """Validate each request, predict with the model and answer with the service's message.
+
+    Every row goes through the model in one narrow pass (the assembler keeps missing values), and
+    the answer of an invalid request is then blanked, so this also works on a stream.
+    """
     valid = F.lit(True)
     for m in MEASURES:
         valid = valid & present(F.col(m))
     req = requests.select("sample_id", *[F.col(m).cast("double") for m in MEASURES]).withColumn("valid", valid)
-    scored = model.transform(req.where("valid")).select("sample_id", F.col("prediction").cast("int").alias("prediction"))
-    out = req.select("sample_id", "valid").join(scored, "sample_id", "left")
+    scored = model.transform(req).withColumn("prediction", F.when(F.col("valid"), F.col("prediction").cast("int")))
     msg = F.when(F.col("prediction") == 1, "Water is Consumable").when(F.col("prediction") == 0, "Water is not Consumable")
-    return out.select("sample_id", "valid", "prediction", msg.alias("message"))
+    return scored.select("sample_id", "valid", "prediction", msg.alias("message"))
 
 
 def potability_scoring(spark: SparkSession, root: str) -> DataFrame:
