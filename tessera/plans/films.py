@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.quantiles import exact_quantile
 from tessera.operators import ordered, similarity, text
-from tessera.session import persist_table
+from tessera.session import new_path, persist_table
 from tessera.sources.tables import read_table
 
 NAMED = "array<struct<id:bigint,name:string>>"
@@ -197,3 +197,33 @@ def rank_pairs(spark: SparkSession, root: str) -> DataFrame:
     return by_pop.select("year", "rank", F.col("film_id").alias("by_popularity")).join(
         by_rat.select("year", "rank", F.col("film_id").alias("by_rating")), ["year", "rank"]
     ).select(F.col("year").cast("int"), F.col("rank").cast("int"), "by_popularity", "by_rating")
+
+
+NULL_MARKER = "\u0000null\u0000"
+
+
+def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a table as gzip-compressed CSV with a header (no index column).
+
+    Quotes are escaped by doubling, fields with separators, quotes or line breaks are quoted, a
+    null is written as an empty field and an empty string as a quoted empty field.
+    """
+    (df.write.mode(mode).option("header", True).option("compression", "gzip").option("escape", '"')
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read CSV written by ``export_csv`` back with an explicit schema (multi-line fields allowed)."""
+    # An unquoted empty field is null and a quoted empty field is an empty string: the reader maps
+    # unquoted empties to the null marker below, which no real field holds.
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+            .option("nullValue", NULL_MARKER).option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path))
+
+
+def catalog_export(spark: SparkSession, root: str, path: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """Export the catalogue as gzip CSV and read it back with the catalogue's schema."""
+    f = films(spark, root)
+    target = path or new_path(spark, "film-export")
+    export_csv(f, target, mode)
+    return read_csv(spark, target, f.schema)
