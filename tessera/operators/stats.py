@@ -183,8 +183,11 @@ def histogram(df: DataFrame, cols: list[str], by: str, bins: int = 10) -> DataFr
             F.when(F.col("bin") == bins, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width).alias("upper"),
         )
     )
+    b = binned.select(F.col("measure").alias("__m"), F.col("__by").alias("__b"), F.col("bin").alias("__bin"), "count")
+    # class values may be null (unlabelled), so the grid is matched null-safely
+    cond = (F.col("measure") == F.col("__m")) & F.col("__by").eqNullSafe(F.col("__b")) & (F.col("bin") == F.col("__bin"))
     return (
-        grid.join(binned, ["measure", "__by", "bin"], "left")
+        grid.join(b, cond, "left")
         .select(
             "measure",
             F.col("__by").alias(by),

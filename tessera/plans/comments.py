@@ -178,3 +178,76 @@ def anagrams(spark: SparkSession, root: str) -> DataFrame:
     keyed = vocab.select(F.col("term").alias("word"), F.array_join(F.array_sort(_code_points(F.col("term"))), "").alias("key"))
     other = keyed.select(F.col("word").alias("anagram"), "key")
     return keyed.join(other, "key").where(F.col("word") != F.col("anagram")).select("word", "anagram")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TERMS_SQL = "regexp_extract_all(lower(comment), '[\\p{L}\\p{N}_]{2,}')"
+_POSTED_SQL = ("CASE WHEN regexp_full_match(posted, '\\d{14}Z') THEN try_strptime(substr(posted, 1, 14), '%Y%m%d%H%M%S') END")
+
+TOKENS_SQL = "SELECT comment_id, regexp_extract_all(comment, '[\\p{L}\\p{N}_%*&#]+') AS tokens FROM comments"
+
+STOPWORDS_SQL = """
+SELECT comment_id, list_filter(regexp_extract_all(comment, '[\\p{L}\\p{N}_%*&#]+'),
+       lambda t: NOT list_contains(['the', 'a', 'an', 'of', 'and', 'to', 'in', 'is', 'it'], t)) AS tokens FROM comments
+"""
+
+TERM_COUNTS_SQL = f"""
+SELECT comment_id, term, count(*) AS count FROM (SELECT comment_id, unnest({_TERMS_SQL}) AS term FROM comments)
+GROUP BY comment_id, term
+"""
+
+TFIDF_SQL = f"""
+WITH tf AS ({TERM_COUNTS_SQL}),
+n AS (SELECT count(*) AS n FROM comments),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+w AS (SELECT comment_id, term, count * (ln((1 + n) / (1 + df)) + 1) AS w FROM tf JOIN df USING (term), n)
+SELECT comment_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY comment_id)) AS weight FROM w
+"""
+
+NAIVE_BAYES_SQL = f"""
+WITH tf AS ({TERM_COUNTS_SQL}),
+lab AS (SELECT comment_id, is_troll AS y, is_troll IS NOT NULL AND comment_id % 5 <> 0 AS train FROM comments),
+tr AS (SELECT tf.*, lab.y FROM tf JOIN lab USING (comment_id) WHERE lab.train),
+pt AS (SELECT term, sum(CASE WHEN y = 0 THEN count ELSE 0 END) AS c0, sum(CASE WHEN y = 1 THEN count ELSE 0 END) AS c1 FROM tr GROUP BY term),
+tot AS (SELECT count(*) AS v, sum(c0) AS t0, sum(c1) AS t1 FROM pt),
+pri AS (SELECT ln(count(*) FILTER (WHERE y = 0) / count(*)) AS p0, ln(count(*) FILTER (WHERE y = 1) / count(*)) AS p1 FROM lab WHERE train),
+lp AS (SELECT term, ln((c0 + 1) / (t0 + v)) AS lp0, ln((c1 + 1) / (t1 + v)) AS lp1 FROM pt, tot),
+s AS (SELECT comment_id, sum(count * lp0) AS s0, sum(count * lp1) AS s1 FROM tf JOIN lp USING (term) GROUP BY comment_id),
+scored AS (SELECT lab.comment_id, p0 + coalesce(s0, 0) AS score_0, p1 + coalesce(s1, 0) AS score_1
+           FROM lab LEFT JOIN s USING (comment_id), pri WHERE NOT lab.train)
+SELECT comment_id, score_0, score_1, CASE WHEN score_1 > score_0 THEN 1 ELSE 0 END AS prediction FROM scored
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH p AS ({NAIVE_BAYES_SQL}),
+h AS (SELECT c.is_troll AS actual, p.prediction FROM comments c JOIN p USING (comment_id) WHERE c.is_troll IS NOT NULL AND c.comment_id % 5 = 0)
+SELECT g.actual, g.predicted, count(h.actual) AS count
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) g(actual, predicted)
+LEFT JOIN h ON h.actual = g.actual AND h.prediction = g.predicted GROUP BY g.actual, g.predicted
+"""
+
+TIME_PARTS_SQL = f"""
+WITH t AS (SELECT comment_id, {_POSTED_SQL} AS ts FROM comments)
+SELECT comment_id, CAST(ts AS TIMESTAMPTZ) AS posted_at, CAST(year(ts) AS INTEGER) AS year,
+       CASE WHEN hour(ts) < 12 THEN 'AM' WHEN ts IS NOT NULL THEN 'PM' END AS am_pm,
+       CASE WHEN hour(ts) < 12 THEN 'morning' WHEN hour(ts) < 18 THEN 'afternoon' WHEN ts IS NOT NULL THEN 'evening' END AS part_of_day
+FROM t
+"""
+
+ANNIVERSARIES_SQL = f"""
+WITH t AS (SELECT comment_id, {_POSTED_SQL} AS ts FROM comments)
+SELECT comment_id, CAST(ts AS TIMESTAMPTZ) AS posted_at FROM t WHERE month(ts) = 4 AND day(ts) = 1
+"""
+
+REVIEW_QUEUE_SQL = f"""
+WITH t AS (SELECT comment_id, {_POSTED_SQL} AS ts FROM comments WHERE is_troll IS NULL),
+r AS (SELECT comment_id, row_number() OVER (ORDER BY ts ASC NULLS LAST, comment_id) AS position FROM t)
+SELECT comment_id, position, CAST((position - 1) % 5 AS INTEGER) AS reviewer FROM r
+"""
+
+ANAGRAMS_SQL = f"""
+WITH v AS (SELECT DISTINCT unnest({_TERMS_SQL}) AS word FROM comments),
+k AS (SELECT word, array_to_string(list_sort(string_split(word, '')), '') AS key FROM v)
+SELECT a.word, b.word AS anagram FROM k a JOIN k b ON a.key = b.key AND a.word <> b.word
+"""

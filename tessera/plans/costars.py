@@ -42,3 +42,15 @@ def costar_levels(spark: SparkSession, root: str, start: str | None = None) -> D
         start = top["name"]
     levels = graph.bfs_levels(costar_edges(app), start)
     return levels.select(F.col("node").alias("name"), "level")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COSTAR_SUMMARY_SQL = """
+WITH c AS (SELECT DISTINCT film_id, "cast" FROM film_credits WHERE json_valid("cast") AND json_type("cast") = 'ARRAY'),
+a AS (SELECT DISTINCT film_id, unnest(CAST(json_extract_string("cast", '$[*].name') AS VARCHAR[])) AS name FROM c),
+e AS (SELECT DISTINCT x.name AS src, y.name AS dst FROM a x JOIN a y ON x.film_id = y.film_id AND x.name < y.name),
+deg AS (SELECT name, count(*) AS costars FROM (SELECT src AS name FROM e UNION ALL SELECT dst FROM e) GROUP BY name)
+SELECT a.name, count(DISTINCT film_id) AS films, coalesce(max(deg.costars), 0) AS costars
+FROM a LEFT JOIN deg USING (name) WHERE a.name IS NOT NULL GROUP BY a.name
+"""

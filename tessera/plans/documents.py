@@ -146,3 +146,20 @@ def copy_by_category(spark: SparkSession, root: str, target: str) -> DataFrame:
     )
     copied = plan.select("path", "src", "dst").mapInPandas(_copy_rows, "path string, copied boolean")
     return cat.join(copied.where("copied"), "path", "left_semi").select("path", "category")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CHECKSUMS_SQL = """
+WITH d AS (SELECT doc_id, md5(text) AS md5 FROM documents)
+SELECT doc_id, md5, CASE WHEN md5 IS NOT NULL THEN count(*) OVER (PARTITION BY md5) END AS copies FROM d
+"""
+
+CORPUS_COUNTS_SQL = """
+WITH t AS (SELECT lang, coalesce(text, '') AS t FROM documents)
+SELECT lang, count(*) AS docs,
+       CAST(sum(length(t) - length(replace(t, chr(10), '')) + CASE WHEN length(t) > 0 AND NOT ends_with(t, chr(10)) THEN 1 ELSE 0 END) AS BIGINT) AS lines,
+       CAST(sum(len(regexp_extract_all(t, '[^\\s]+'))) AS BIGINT) AS words,
+       CAST(sum(length(t)) AS BIGINT) AS chars
+FROM t GROUP BY lang
+"""

@@ -227,3 +227,106 @@ def catalog_export(spark: SparkSession, root: str, path: str | None = None, mode
     target = path or new_path(spark, "film-export")
     export_csv(f, target, mode)
     return read_csv(spark, target, f.schema)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what the job of the same name returns, over the tables registered as views.
+
+_YEAR_SQL = ("CASE WHEN regexp_full_match(release_date, '\\d{4}-\\d{2}-\\d{2}') AND try_strptime(release_date, '%Y-%m-%d') IS NOT NULL "
+             "THEN CAST(substr(release_date, 1, 4) AS INTEGER) END")
+
+WEIGHTED_CHART_SQL = """
+WITH s AS (SELECT avg(vote_average) AS c, quantile_cont(vote_count, 0.9) AS m FROM films),
+scored AS (
+  SELECT film_id, title, vote_count, vote_average,
+         round(vote_count / (vote_count + m) * vote_average + m / (vote_count + m) * c, 12) AS score, m, c
+  FROM films, s WHERE vote_count >= m)
+SELECT film_id, title, vote_count, vote_average, score,
+       CAST(row_number() OVER (ORDER BY score DESC, film_id) AS INTEGER) AS rank, m, c
+FROM scored
+"""
+
+CATALOG_JOIN_SQL = """
+SELECT f.film_id, f.title AS title_x, c.title AS title_y, f.overview, f.genres, f.keywords,
+       f.vote_average, f.vote_count, f.popularity, c."cast", c.crew
+FROM films f JOIN (SELECT DISTINCT film_id, title, "cast", crew FROM film_credits) c USING (film_id)
+"""
+
+GENRE_COUNTS_SQL = """
+SELECT genre, count(DISTINCT film_id) AS films FROM (
+  SELECT film_id, unnest(CAST(json_extract_string(genres, '$[*].name') AS VARCHAR[])) AS genre
+  FROM films WHERE json_valid(genres) AND json_type(genres) = 'ARRAY')
+WHERE genre IS NOT NULL GROUP BY genre
+"""
+
+YEAR_MEAN_RATING_SQL = f"""
+WITH y AS (SELECT {_YEAR_SQL} AS year, vote_average FROM films),
+per AS (SELECT year, count(*) AS films, avg(vote_average) AS mean_rating FROM y WHERE year IS NOT NULL GROUP BY year)
+SELECT year, films, mean_rating, CAST(row_number() OVER (ORDER BY mean_rating DESC, year) AS INTEGER) AS rank FROM per
+"""
+
+TOP_REVENUE_PER_YEAR_SQL = f"""
+WITH y AS (SELECT {_YEAR_SQL} AS year, film_id, title, revenue FROM films WHERE revenue > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY revenue DESC, film_id) AS rank FROM y WHERE year IS NOT NULL)
+SELECT year, CAST(rank AS INTEGER) AS rank, film_id, title, revenue FROM r WHERE rank <= 3
+"""
+
+HIGHEST_RATED_SQL = """
+SELECT film_id, title, vote_average, vote_count FROM films
+WHERE vote_count >= 1 AND vote_average = (SELECT max(vote_average) FROM films WHERE vote_count >= 1)
+"""
+
+TITLE_SEARCH_SQL = "SELECT film_id, title FROM films WHERE contains(lower(title), 'nox')"
+
+LANGUAGE_COUNTS_SQL = """
+SELECT original_language, count(*) AS films,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, original_language) AS INTEGER) AS rank
+FROM films WHERE original_language IS NOT NULL GROUP BY original_language
+"""
+
+POPULARITY_QUANTILE_SQL = """
+WITH t AS (SELECT quantile_cont(popularity, 0.9) AS threshold FROM films)
+SELECT film_id, title, popularity, threshold FROM films, t WHERE popularity >= threshold
+"""
+
+RANK_PAIRS_SQL = f"""
+WITH y AS (SELECT {_YEAR_SQL} AS year, film_id, popularity, vote_average FROM films),
+p AS (SELECT year, row_number() OVER (PARTITION BY year ORDER BY popularity DESC, film_id) AS rank, film_id FROM y WHERE year IS NOT NULL),
+r AS (SELECT year, row_number() OVER (PARTITION BY year ORDER BY vote_average DESC, film_id) AS rank, film_id FROM y WHERE year IS NOT NULL)
+SELECT p.year, CAST(p.rank AS INTEGER) AS rank, p.film_id AS by_popularity, r.film_id AS by_rating
+FROM p JOIN r USING (year, rank)
+"""
+
+_CREW_OK = "json_valid(crew) AND json_type(crew) = 'ARRAY' AND json_valid(\"cast\") AND json_type(\"cast\") = 'ARRAY'"
+
+CREDIT_SUMMARY_SQL = f"""
+WITH c AS (SELECT DISTINCT film_id, "cast", crew FROM film_credits)
+SELECT film_id,
+  CASE WHEN {_CREW_OK} THEN list_filter(from_json(crew, '[{{"job":"VARCHAR","name":"VARCHAR"}}]'), lambda x: x.job = 'Director')[1].name END AS director,
+  CASE WHEN {_CREW_OK} THEN list_slice(CAST(json_extract_string("cast", '$[*].name') AS VARCHAR[]), 1, 3) END AS top_cast,
+  CASE WHEN {_CREW_OK} THEN CAST(json_array_length("cast") AS INTEGER) END AS cast_size,
+  CASE WHEN {_CREW_OK} THEN CAST(json_array_length(crew) AS INTEGER) END AS crew_size
+FROM c
+"""
+
+DISTINCT_DIRECTORS_SQL = """
+WITH c AS (SELECT DISTINCT film_id, crew FROM film_credits WHERE json_valid(crew) AND json_type(crew) = 'ARRAY'),
+d AS (SELECT film_id, unnest(from_json(crew, '[{"job":"VARCHAR","name":"VARCHAR"}]')) AS x FROM c)
+SELECT x.name AS director, min(film_id) AS first_film_id, count(DISTINCT film_id) AS films
+FROM d WHERE x.job = 'Director' GROUP BY x.name
+"""
+
+OVERVIEW_NEIGHBORS_SQL = """
+WITH terms AS (
+  SELECT film_id, unnest(regexp_extract_all(lower(coalesce(overview, '')), '[\\p{L}\\p{N}_]{2,}')) AS term FROM films),
+tf AS (SELECT film_id, term, count(*) AS tf FROM terms GROUP BY film_id, term),
+n AS (SELECT count(*) AS n FROM films),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+w AS (SELECT film_id, term, tf * (ln((1 + n) / (1 + df)) + 1) AS w FROM tf JOIN df USING (term), n),
+nw AS (SELECT film_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY film_id)) AS w FROM w),
+pairs AS (
+  SELECT a.film_id, b.film_id AS neighbor_id, round(sum(a.w * b.w), 12) AS score
+  FROM nw a JOIN nw b ON a.term = b.term AND a.film_id <> b.film_id GROUP BY a.film_id, b.film_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY score DESC, neighbor_id) AS rank FROM pairs WHERE score > 0)
+SELECT film_id, CAST(rank AS INTEGER) AS rank, neighbor_id, score FROM ranked WHERE rank <= 10
+"""

@@ -118,3 +118,51 @@ def poll_name_sets(spark: SparkSession, root: str) -> DataFrame:
     return s.join(b, "username", "full").join(c, "username", "left").select(
         "username", *[F.coalesce(F.col(x), F.lit(False)).alias(x) for x in ("signed_up", "balloted", "counted")]
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CLASSIFIED_SQL = """
+WITH reg AS (SELECT DISTINCT username FROM voter_signups),
+b AS (SELECT DISTINCT ballot_id, username, choice FROM ballots),
+j AS (SELECT b.*, reg.username IS NOT NULL AS registered FROM b LEFT JOIN reg USING (username)),
+f AS (SELECT username, min(ballot_id) AS first_id FROM j WHERE registered AND choice IN ('1', '2') GROUP BY username),
+c AS (SELECT j.*, CASE WHEN NOT registered THEN 'unregistered'
+                       WHEN choice IS NULL OR choice NOT IN ('1', '2') THEN 'invalid'
+                       WHEN ballot_id = f.first_id THEN 'counted' ELSE 'refused' END AS status
+      FROM j LEFT JOIN f USING (username))
+"""
+
+BALLOT_TALLY_SQL = _CLASSIFIED_SQL + """
+SELECT o.option, CAST(count(c.ballot_id) AS BIGINT) AS votes
+FROM (VALUES ('1', 'Party A'), ('2', 'Party B')) o(choice, option)
+LEFT JOIN c ON c.choice = o.choice AND c.status = 'counted' GROUP BY o.option
+"""
+
+BALLOT_AUDIT_SQL = _CLASSIFIED_SQL + """
+SELECT (SELECT count(*) FROM ballots) AS rows, count(*) AS ballots, (SELECT count(*) FROM ballots) - count(*) AS repeats,
+       count(*) FILTER (WHERE status = 'unregistered') AS unregistered, count(*) FILTER (WHERE status = 'invalid') AS invalid,
+       count(*) FILTER (WHERE status = 'refused') AS refused, count(*) FILTER (WHERE status = 'counted') AS counted
+FROM c
+"""
+
+POLL_NAME_SETS_SQL = _CLASSIFIED_SQL + """
+, names AS (SELECT username FROM voter_signups UNION SELECT username FROM ballots)
+SELECT n.username,
+       n.username IN (SELECT username FROM voter_signups) AS signed_up,
+       n.username IN (SELECT username FROM ballots) AS balloted,
+       n.username IN (SELECT username FROM c WHERE status = 'counted') AS counted
+FROM names n
+"""
+
+VOTER_DUPLICATE_REQUESTS_SQL = """
+SELECT lower(regexp_replace(username, '^[\\s\\p{Z}\\x{85}]+|[\\s\\p{Z}\\x{85}]+$', '', 'g')) AS norm_name, count(*) AS requests,
+       count(DISTINCT username) AS spellings, min(request_id) AS first_request_id, max(request_id) AS last_request_id
+FROM voter_signups GROUP BY norm_name HAVING count(*) >= 2
+"""
+
+VOTER_REGISTRATION_SQL = """
+SELECT username, arg_min(request_id, request_id) AS request_id, arg_min(requested_at, request_id) AS registered_at,
+       sha256(username) AS voter_id
+FROM voter_signups GROUP BY username
+"""

@@ -139,3 +139,102 @@ def sample_conform(spark: SparkSession, root: str) -> DataFrame:
     bad = write_table(checked.where(~F.col("ok")), f"{base}/quarantine")
     good = ok.select("sample_id", F.lit(True).alias("ok"), F.array().cast("array<string>").alias("reasons"))
     return good.unionByName(bad.select("sample_id", "ok", "reasons"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Built per measure from one template each; NaN is turned into null first, as in the jobs.
+
+def _nan_sql(m: str) -> str:
+    # compared as text: DuckDB's Parquet scan mishandles isnan() in pushed-down expressions
+    return f"lower(CAST(\"{m}\" AS VARCHAR)) = 'nan'"
+
+
+def _clean_sql(m: str) -> str:
+    return f'CASE WHEN {_nan_sql(m)} THEN NULL ELSE "{m}" END'
+
+
+_CLEAN_ROWS = "SELECT " + ", ".join(f'{_clean_sql(m)} AS "{m}"' for m in MEASURES) + f", CAST({LABEL} AS DOUBLE) AS {LABEL}, {LABEL} AS label_int, sample_id, site FROM water_samples"
+_DISTINCT = f"SELECT * FROM ({_CLEAN_ROWS}) QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY sample_id) = 1"
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE \"{c}\" IS NULL{' OR isnan(\"' + c + '\")' if c in MEASURES else ''}) AS missing, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL{' OR isnan(\"' + c + '\")' if c in MEASURES else ''}) / count(*) AS share FROM water_samples"
+    for c in ["sample_id", "site", "sampled_at", *MEASURES, LABEL])
+
+DESCRIBE_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, count(\"{m}\") AS count, avg(\"{m}\") AS mean, stddev_samp(\"{m}\") AS std, min(\"{m}\") AS min, "
+    f"quantile_cont(\"{m}\", 0.25) AS q25, quantile_cont(\"{m}\", 0.5) AS q50, quantile_cont(\"{m}\", 0.75) AS q75, max(\"{m}\") AS max "
+    f"FROM ({_CLEAN_ROWS})" for m in [*MEASURES, LABEL])
+
+SHAPE_MOMENTS_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, count(\"{m}\") AS n, "
+    f"CASE WHEN count(\"{m}\") >= 3 AND var_pop(\"{m}\") > 0 THEN skewness(\"{m}\") END AS skewness, "
+    f"CASE WHEN count(\"{m}\") >= 4 AND var_pop(\"{m}\") > 0 THEN kurtosis(\"{m}\") END AS kurtosis FROM ({_CLEAN_ROWS})"
+    for m in [*MEASURES, LABEL])
+
+NORMAL_FIT_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, avg(\"{m}\") AS mu, stddev_pop(\"{m}\") AS sigma, "
+    f"avg(CASE WHEN \"{m}\" > -1 THEN ln(1 + \"{m}\") END) AS log_mu, stddev_pop(CASE WHEN \"{m}\" > -1 THEN ln(1 + \"{m}\") END) AS log_sigma "
+    f"FROM ({_CLEAN_ROWS})" for m in MEASURES)
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, regr_count(\"{b}\", \"{a}\") AS pairs, "
+    f"CASE WHEN regr_count(\"{b}\", \"{a}\") >= 2 AND regr_sxx(\"{b}\", \"{a}\") > 0 AND regr_syy(\"{b}\", \"{a}\") > 0 "
+    f"THEN greatest(-1.0, least(1.0, regr_sxy(\"{b}\", \"{a}\") / sqrt(regr_sxx(\"{b}\", \"{a}\") * regr_syy(\"{b}\", \"{a}\")))) END AS r FROM ({_CLEAN_ROWS})"
+    for a in [*MEASURES, LABEL] for b in [*MEASURES, LABEL])
+
+FEATURE_SELECTION_SQL = "SELECT a AS feature, r, coalesce(abs(r) > 0.2, false) AS selected FROM (" + " UNION ALL ".join(
+    f"SELECT '{a}' AS a, CASE WHEN regr_count({LABEL}, \"{a}\") >= 2 AND regr_sxx({LABEL}, \"{a}\") > 0 AND regr_syy({LABEL}, \"{a}\") > 0 "
+    f"THEN greatest(-1.0, least(1.0, regr_sxy({LABEL}, \"{a}\") / sqrt(regr_sxx({LABEL}, \"{a}\") * regr_syy({LABEL}, \"{a}\")))) END AS r FROM ({_CLEAN_ROWS})"
+    for a in MEASURES) + ")"
+
+SITE_SUMMARY_SQL = f"""
+WITH d AS ({_DISTINCT}),
+v AS (SELECT site, CASE WHEN ph BETWEEN 0 AND 14 THEN ph END AS ph, CASE WHEN label_int IN (0, 1) THEN label_int END AS lab FROM d)
+SELECT site, count(*) AS samples, min(ph) AS ph_min, max(ph) AS ph_max, sum(ph) AS ph_sum, avg(ph) AS ph_mean, avg(lab) AS potable_share
+FROM v GROUP BY ROLLUP (site)
+"""
+
+MEDIAN_IMPUTE_SQL = f"""
+WITH d AS ({_DISTINCT}),
+m AS (SELECT {", ".join(f'median("{x}") AS "m_{x}"' for x in MEASURES)} FROM d)
+SELECT sample_id, {", ".join(f'coalesce("{x}", "m_{x}") AS "{x}"' for x in MEASURES)}, label_int AS {LABEL} FROM d, m
+"""
+
+STANDARDIZE_SQL = f"""
+WITH d AS ({_DISTINCT}),
+m AS (SELECT {", ".join(f'avg("{x}") AS "a_{x}", stddev_pop("{x}") AS "s_{x}"' for x in MEASURES)} FROM d)
+SELECT sample_id, {", ".join(f'CASE WHEN "{x}" IS NULL THEN NULL WHEN "s_{x}" = 0 THEN 0.0 ELSE ("{x}" - "a_{x}") / "s_{x}" END AS "{x}"' for x in MEASURES)} FROM d, m
+"""
+
+RESCALE_SQL = f"""
+WITH d AS ({_DISTINCT}),
+m AS (SELECT {", ".join(f'min("{x}") AS "lo_{x}", max("{x}") AS "hi_{x}"' for x in MEASURES)} FROM d)
+SELECT sample_id, {", ".join(f'CASE WHEN "{x}" IS NULL THEN NULL WHEN "hi_{x}" = "lo_{x}" THEN 0.0 ELSE ("{x}" - "lo_{x}") / ("hi_{x}" - "lo_{x}") END AS "{x}"' for x in MEASURES)} FROM d, m
+"""
+
+HISTOGRAM_SQL = f"""
+WITH v AS ({" UNION ALL ".join(f"SELECT '{m}' AS measure, label_int AS potability, \"{m}\" AS x FROM ({_CLEAN_ROWS})" for m in MEASURES)}),
+r AS (SELECT measure, min(x) AS lo, max(x) AS hi FROM v GROUP BY measure),
+cls AS (SELECT DISTINCT {LABEL} AS potability FROM water_samples),
+grid AS (SELECT r.measure, cls.potability, b.bin, lo, hi FROM r, cls, range(1, 11) b(bin)),
+binned AS (SELECT v.measure, v.potability,
+                  CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((x - lo) / ((hi - lo) / 10)) AS INTEGER) + 1, 10) END AS bin, count(*) AS n
+           FROM v JOIN r USING (measure) WHERE x IS NOT NULL GROUP BY ALL)
+SELECT g.measure, g.potability, CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * ((hi - lo) / 10) AS lower,
+       CASE WHEN g.bin = 10 THEN hi ELSE lo + g.bin * ((hi - lo) / 10) END AS upper, coalesce(b.n, 0) AS count
+FROM grid g LEFT JOIN binned b ON g.measure = b.measure AND g.potability IS NOT DISTINCT FROM b.potability AND g.bin = b.bin
+"""
+
+TRAIN_TEST_SPLIT_SQL = """
+SELECT DISTINCT sample_id,
+  CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(sample_id AS VARCHAR)), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.2 THEN 'test' ELSE 'train' END AS side
+FROM water_samples
+"""
+
+SAMPLE_CONFORM_SQL = "SELECT sample_id, len(r) = 0 AS ok, r AS reasons FROM (SELECT sample_id, list_filter([" + ", ".join(
+    [f"CASE WHEN \"{m}\" IS NULL OR {_nan_sql(m)} THEN 'missing_{m}' END" for m in MEASURES]
+    + [f"CASE WHEN NOT {_nan_sql('ph')} AND (ph < 0 OR ph > 14) THEN 'ph_out_of_range' END"]
+    + [f"CASE WHEN NOT {_nan_sql(m)} AND \"{m}\" < 0 THEN 'negative_{m}' END" for m in MEASURES if m != "ph"]
+    + [f"CASE WHEN {LABEL} IS NULL THEN 'missing_label' END", f"CASE WHEN {LABEL} NOT IN (0, 1) THEN 'bad_label' END"]
+) + "], lambda x: x IS NOT NULL) AS r FROM water_samples)"
