@@ -48,7 +48,8 @@ def tag_sentences(sentences: DataFrame, model: DataFrame, default: str = DEFAULT
         F.max(F.when(F.col("n") == 1, F.col("tag"))).alias("uni"),
     )
     toks = sentences.join(per_word, "word", "left")
-    packed = toks.groupBy("sid").agg(F.array_sort(F.collect_list(F.struct("pos", "word", "tri", "bi", "uni"))).alias("toks"))
+    by_pos = lambda a, b: F.when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0)
+    packed = toks.groupBy("sid").agg(F.array_sort(F.collect_list(F.struct("pos", "word", "tri", "bi", "uni")), by_pos).alias("toks"))
     init = F.struct(F.lit("^").alias("p2"), F.lit("^").alias("p1"), F.array().cast("array<string>").alias("tags"))
 
     def step(acc, t):
@@ -61,25 +62,39 @@ def tag_sentences(sentences: DataFrame, model: DataFrame, default: str = DEFAULT
         "sid", F.col("x.pos").alias("pos"), F.col("x.word").alias("token"), F.col("x.tag").alias("tag"))
 
 
+TEMPLATES = ("prev_tag", "suffix2")
+
+
+def _contexts(state: DataFrame) -> DataFrame:
+    w = Window.partitionBy("sid").orderBy("pos")
+    return state.withColumn("prev_tag", F.coalesce(F.lag("pred").over(w), F.lit("^"))).withColumn(
+        "suffix2", F.lower(F.substring("word", -2, 2)))
+
+
 def learn_corrections(tagged: DataFrame, rounds: int = 5, min_net: int = 1) -> DataFrame:
-    """Transformation-based learning (Brill 1995) with the template 'change a to b after tag c'.
+    """Transformation-based learning (Brill 1995): greedily add the rule with the most net fixes.
 
-    ``tagged`` has (sid, pos, gold, pred). Each round scores every candidate rule by fixes minus
-    breaks with one grouped pass, keeps the best (ties by a, b, c), and applies it to all tokens.
+    Rules change tag a to b in a context: the previous predicted tag, or the word's last two letters.
+    ``tagged`` has (sid, pos, word, gold, pred). Each round scores every candidate rule of both
+    templates by fixes minus breaks with grouped passes, keeps the best (ties by template, a, b,
+    context) and applies it to all tokens at once.
     """
     spark = tagged.sparkSession
-    w = Window.partitionBy("sid").orderBy("pos")
-    state = tagged.select("sid", "pos", "gold", "pred")
+    state = checkpoint(tagged.select("sid", "pos", "word", "gold", "pred"))
     rules = []
-    state = checkpoint(state)
     for r in range(1, rounds + 1):
-        ctx = state.withColumn("prev", F.coalesce(F.lag("pred").over(w), F.lit("^")))
-        fixes = ctx.where(F.col("pred") != F.col("gold")).groupBy(F.col("pred").alias("a"), F.col("gold").alias("b"), F.col("prev").alias("c")).agg(F.count(F.lit(1)).alias("fixes"))
-        right = ctx.where(F.col("pred") == F.col("gold")).groupBy(F.col("pred").alias("a"), F.col("prev").alias("c")).agg(F.count(F.lit(1)).alias("breaks"))
-        scored = fixes.join(right, ["a", "c"], "left").withColumn("breaks", F.coalesce("breaks", F.lit(0))).withColumn("net", F.col("fixes") - F.col("breaks"))
-        best = scored.orderBy(F.col("net").desc(), "a", "b", "c").first()
+        ctx = _contexts(state)
+        scored = None
+        for t in TEMPLATES:
+            fixes = ctx.where(F.col("pred") != F.col("gold")).groupBy(F.col("pred").alias("a"), F.col("gold").alias("b"), F.col(t).alias("c")).agg(
+                F.count(F.lit(1)).alias("fixes"))
+            breaks = ctx.where(F.col("pred") == F.col("gold")).groupBy(F.col("pred").alias("a"), F.col(t).alias("c")).agg(F.count(F.lit(1)).alias("breaks"))
+            one = fixes.join(breaks, ["a", "c"], "left").select(F.lit(t).alias("template"), "a", "b", "c", "fixes", F.coalesce("breaks", F.lit(0)).alias("breaks"))
+            scored = one if scored is None else scored.unionByName(one)
+        best = scored.withColumn("net", F.col("fixes") - F.col("breaks")).orderBy(F.col("net").desc(), "template", "a", "b", "c").first()
         if best is None or best["net"] < min_net:
             break
-        rules.append((r, best["a"], best["b"], best["c"], int(best["fixes"]), int(best["breaks"]), int(best["net"])))
-        state = checkpoint(ctx.select("sid", "pos", "gold", F.when((F.col("pred") == best["a"]) & (F.col("prev") == best["c"]), F.lit(best["b"])).otherwise(F.col("pred")).alias("pred")))
-    return spark.createDataFrame(rules, "round int, from_tag string, to_tag string, prev_tag string, fixes bigint, breaks bigint, net bigint")
+        rules.append((r, best["template"], best["a"], best["b"], best["c"], int(best["fixes"]), int(best["breaks"]), int(best["net"])))
+        hit = (F.col("pred") == best["a"]) & (F.col(best["template"]) == best["c"])
+        state = checkpoint(ctx.select("sid", "pos", "word", "gold", F.when(hit, F.lit(best["b"])).otherwise(F.col("pred")).alias("pred")))
+    return spark.createDataFrame(rules, "round int, template string, from_tag string, to_tag string, context string, fixes bigint, breaks bigint, net bigint")
