@@ -2,7 +2,8 @@
 
 Operations are grouped by account into checkpointed state (balance, whether the account was
 opened, counts and the last applied op_id). A row whose op_id is not above the last one seen is a
-redelivery and is skipped, so restarts and repeats never apply an operation twice. Each batch
+redelivery and is skipped, so restarts and repeats never apply an operation twice. The source must
+deliver operations in op_id order (a file source takes files in modification-time order). Each batch
 appends the changed balances to a durable log; the current balances are the latest row per account.
 """
 
