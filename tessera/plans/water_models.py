@@ -83,7 +83,8 @@ def _model_home(spark: SparkSession, root: str) -> str:
     return f"{scratch_dir(spark)}/potability-{tag}"
 
 
-def train_pipeline(spark: SparkSession, root: str, out: str | None = None, trees: int = 100, seed: int = SEED) -> tuple[DataFrame, str]:
+def train_pipeline(spark: SparkSession, root: str, out: str | None = None, trees: int = 100, seed: int = SEED,
+                   max_depth: int = 4, min_per_leaf: int = 1) -> tuple[DataFrame, str]:
     """Split, impute on training medians, fit a forest, evaluate, save model and metrics.
 
     Writes raw and imputed splits, the model and a metrics JSON document under ``out``; returns the
@@ -98,7 +99,8 @@ def train_pipeline(spark: SparkSession, root: str, out: str | None = None, trees
     fill = {m: med[m] for m in MEASURES if med[m] is not None}
     train = write_table(train_raw.fillna(fill), f"{out}/processed/train")
     test = write_table(sides.where(F.col("side") == "test").fillna(fill), f"{out}/processed/test")
-    forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=trees, maxDepth=10, seed=seed)
+    forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", numTrees=trees, maxDepth=max_depth,
+                                    minInstancesPerNode=min_per_leaf, seed=seed)
     model = Pipeline(stages=[VectorAssembler(inputCols=MEASURES, outputCol="features", handleInvalid="keep"), forest]).fit(train)
     model_path = f"{out}/model"
     model.write().overwrite().save(model_path)
