@@ -27,7 +27,7 @@ def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], limit: int = 50_000,
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], limit: int = 10_000,
                     max_rounds: int = 8) -> dict[str, list[float | None]]:
     """Exact quantiles of each column at each probability; None for a column with no values."""
     spark = df.sparkSession
@@ -62,12 +62,19 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], limit: i
 
 
 def _brackets(spark, states: dict):
-    rows = [(i, k, float(s["lo"]), float(s["hi"])) for i, ((k, _j), s) in enumerate(states.items())]
-    return spark.createDataFrame(rows, "tid int, k int, lo double, hi double"), list(states.items())
+    """One row per distinct (column, lo, hi) bracket; targets sharing a bracket share its data."""
+    order = list(states.items())
+    ids: dict = {}
+    target_bid = []
+    for (k, _j), s in order:
+        key = (k, float(s["lo"]), float(s["hi"]))
+        target_bid.append(ids.setdefault(key, len(ids)))
+    rows = [(bid, k, lo, hi) for (k, lo, hi), bid in ids.items()]
+    return spark.createDataFrame(rows, "tid int, k int, lo double, hi double"), order, target_bid
 
 
 def _resolve(spark, long: DataFrame, states: dict, result, cols) -> None:
-    brackets, order = _brackets(spark, states)
+    brackets, order, target_bid = _brackets(spark, states)
     hist = (
         long.join(F.broadcast(brackets), "k")
         .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
@@ -77,8 +84,9 @@ def _resolve(spark, long: DataFrame, states: dict, result, cols) -> None:
     by_tid: dict[int, list] = {}
     for r in hist:
         by_tid.setdefault(r["tid"], []).append((r["v"], r["count"]))
-    for tid, ((k, j), s) in enumerate(order):
-        values = sorted(by_tid.get(tid, []))
+    sorted_hist = {tid: sorted(vals) for tid, vals in by_tid.items()}
+    for ((k, j), s), bid in zip(order, target_bid):
+        values = sorted_hist.get(bid, [])
         a = _value_at(values, s["r0"] - s["below"])
         b = _value_at(values, s["r1"] - s["below"])
         result[cols[k]][j] = a + (b - a) * s["frac"] if s["frac"] else a
@@ -94,11 +102,11 @@ def _value_at(values, rank):
 
 
 def _narrow(spark, long: DataFrame, states: dict) -> None:
-    brackets, order = _brackets(spark, states)
+    brackets, order, target_bid = _brackets(spark, states)
     inside = long.join(F.broadcast(brackets), "k").where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
     grids = {r["tid"]: r["g"] for r in inside.groupBy("tid").agg(F.percentile_approx("v", _GRID, 10000).alias("g")).collect()}
-    for tid, (_t, s) in enumerate(order):
-        g = grids[tid]
+    for (_t, s), bid in zip(order, target_bid):
+        g = grids[bid]
         f0 = (s["r0"] - s["below"]) / s["m"]
         f1 = (s["r1"] - s["below"]) / s["m"]
         i0 = max(0, int(math.floor(f0 * 1000)) - 3)

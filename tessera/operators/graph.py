@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import global_row_number
-from tessera.session import checkpoint
+from tessera.session import checkpoint, new_path
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -92,21 +92,27 @@ def tree_orders(nodes: DataFrame) -> DataFrame:
 
 def topological_layers(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Kahn's algorithm in rounds: layer r holds the nodes left without incoming edges after r-1
-    rounds of removal. Nodes never freed lie on or behind a cycle (layer null, in_cycle true)."""
+    rounds of removal. Nodes never freed lie on or behind a cycle (layer null, in_cycle true).
+
+    Each round removes the freed nodes and their edges, so the work shrinks as layers are peeled.
+    Freed layers are appended to a table in the scratch folder and the remaining graph is
+    checkpointed every round, so the plan stays short however deep the graph is.
+    """
+    spark = edges.sparkSession
     e = checkpoint(edges.select("src", "dst").distinct())
     nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    remaining = checkpoint(nodes)
-    done = None
+    remaining, live = checkpoint(nodes), e
+    out = new_path(spark, "topological-layers")
     layer = 1
     while layer < max_rounds:
-        live = e.join(remaining.select(F.col("node").alias("src")), "src", "left_semi")
-        indeg = live.groupBy(F.col("dst").alias("node")).count()
-        free = checkpoint(remaining.join(indeg, "node", "left_anti").withColumn("layer", F.lit(layer)))
+        indeg = live.select(F.col("dst").alias("node")).distinct()
+        free = checkpoint(remaining.join(indeg, "node", "left_anti").withColumn("layer", F.lit(layer).cast("int")))
         if free.limit(1).count() == 0:
             break
-        done = free if done is None else checkpoint(done.unionByName(free))
-        remaining = checkpoint(remaining.join(free, "node", "left_anti"))
+        free.write.mode("append").parquet(out)
+        remaining = checkpoint(remaining.join(free.select("node"), "node", "left_anti"))
+        live = checkpoint(live.join(free.select(F.col("node").alias("src")), "src", "left_anti"))
         layer += 1
     stuck = remaining.select("node", F.lit(None).cast("int").alias("layer"))
-    placed = done.select("node", F.col("layer").cast("int")) if done is not None else stuck.limit(0)
-    return placed.unionByName(stuck).withColumn("in_cycle", F.col("layer").isNull())
+    placed = spark.read.parquet(out) if layer > 1 else stuck.limit(0)
+    return placed.select("node", "layer").unionByName(stuck).withColumn("in_cycle", F.col("layer").isNull())

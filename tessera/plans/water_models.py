@@ -33,6 +33,9 @@ from tessera.session import checkpoint, new_path, persist_table, scratch_dir, wr
 
 SEED = 42
 TEST_SIZE = 0.2
+# Random-start k-means stops when an iteration moves the centres by a squared distance of at most
+# this (the data are standardised, so it is relative to unit variance).
+KMEANS_TOL = 1e-4
 
 
 # ---------------------------------------------------------------- preparation
@@ -395,7 +398,7 @@ def kmeans_best(spark: SparkSession, root: str, k: int = 10, restarts: int = 10,
     """k-means with several random starts; the start with the lowest inertia is kept."""
     data = persist_table(complete_standardized(spark, root), "water-complete")
     starts = kmeans.random_starts(data, "sample_id", "v", k, [seed + r for r in range(restarts)])
-    fits = kmeans.lloyd(data, "v", {str(s): c for s, c in starts.items()}, max_iter=300, tol=0.0)
+    fits = kmeans.lloyd(data, "v", {str(s): c for s, c in starts.items()}, max_iter=300, tol=KMEANS_TOL)
     costs = kmeans.final_cost(data, "v", {n: f["centres"] for n, f in fits.items()})
     best = min(costs, key=lambda n: (costs[n]["inertia"], int(n)))
     out = kmeans.assign(data, "v", fits[best]["centres"])
@@ -421,7 +424,7 @@ def elbow_curve(spark: SparkSession, root: str, ks=range(1, 20), restarts: int =
     for k in ks:
         for s, c in kmeans.random_starts(data, "sample_id", "v", k, [seed + r for r in range(restarts)]).items():
             configs[f"{k}:{s}"] = c
-    fits = kmeans.lloyd(data, "v", configs, max_iter=300, tol=0.0)
+    fits = kmeans.lloyd(data, "v", configs, max_iter=300, tol=KMEANS_TOL)
     costs = kmeans.final_cost(data, "v", {n: f["centres"] for n, f in fits.items()})
     rows = []
     for k in ks:
@@ -479,7 +482,7 @@ def shuffle_split_scores(spark: SparkSession, root: str, splits: int = 10, test_
         members[name] = f"fit{s}"
         init = data.where(F.col(f"fit{s}")).withColumn("__u", uniform(seed * 1000 + s, F.col("sample_id"))).orderBy("__u", "sample_id").limit(k)
         configs[name] = np.array([r["v"] for r in init.collect()])
-    fits = kmeans.lloyd(data, "v", configs, max_iter=300, tol=0.0, member_cols=members)
+    fits = kmeans.lloyd(data, "v", configs, max_iter=300, tol=KMEANS_TOL, member_cols=members)
     rows = []
     for s in range(1, splits + 1):
         hold = kmeans.assign(data.where(~F.col(f"fit{s}")), "v", fits[str(s)]["centres"])
