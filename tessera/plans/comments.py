@@ -180,7 +180,7 @@ def anagrams(spark: SparkSession, root: str) -> DataFrame:
     return keyed.join(other, "key").where(F.col("word") != F.col("anagram")).select("word", "anagram")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 
 _TERMS_SQL = "regexp_extract_all(lower(comment), '[\\p{L}\\p{N}_]{2,}')"
 _POSTED_SQL = ("CASE WHEN regexp_full_match(posted, '\\d{14}Z') THEN try_strptime(substr(posted, 1, 14), '%Y%m%d%H%M%S') END")

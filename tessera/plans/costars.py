@@ -44,7 +44,7 @@ def costar_levels(spark: SparkSession, root: str, start: str | None = None) -> D
     return levels.select(F.col("node").alias("name"), "level")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 
 COSTAR_SUMMARY_SQL = """
 WITH c AS (SELECT DISTINCT film_id, "cast" FROM film_credits WHERE json_valid("cast") AND json_type("cast") = 'ARRAY'),

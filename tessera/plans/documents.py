@@ -148,7 +148,7 @@ def copy_by_category(spark: SparkSession, root: str, target: str) -> DataFrame:
     return cat.join(copied.where("copied"), "path", "left_semi").select("path", "category")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 
 CHECKSUMS_SQL = """
 WITH d AS (SELECT doc_id, md5(text) AS md5 FROM documents)

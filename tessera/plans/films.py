@@ -229,7 +229,7 @@ def catalog_export(spark: SparkSession, root: str, path: str | None = None, mode
     return read_csv(spark, target, f.schema)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 # Each constant states what the job of the same name returns, over the tables registered as views.
 
 _YEAR_SQL = ("CASE WHEN regexp_full_match(release_date, '\\d{4}-\\d{2}-\\d{2}') AND try_strptime(release_date, '%Y-%m-%d') IS NOT NULL "

@@ -120,7 +120,7 @@ def poll_name_sets(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 
 _CLASSIFIED_SQL = """
 WITH reg AS (SELECT DISTINCT username FROM voter_signups),

@@ -141,7 +141,7 @@ def sample_conform(spark: SparkSession, root: str) -> DataFrame:
     return good.unionByName(bad.select("sample_id", "ok", "reasons"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 # Built per measure from one template each; NaN is turned into null first, as in the jobs.
 
 def _nan_sql(m: str) -> str:
