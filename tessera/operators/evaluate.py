@@ -117,12 +117,21 @@ def cluster_agreement_from_cells(cells: list[tuple[int, int, int]]) -> dict[str,
 
 
 def _expected_mutual_information(a: list[int], b: list[int], n: int) -> float:
-    """Expected mutual information of two labelings under the hypergeometric model."""
+    """Expected mutual information of two labelings under the hypergeometric model.
+
+    For each cell the sum runs over the cell counts that carry probability mass: the hypergeometric
+    distribution is concentrated within a few standard deviations of its mean, so terms further than
+    40 deviations away (probability below about 1e-300) are skipped; the work per cell grows with the
+    square root of n instead of with n.
+    """
     lg = math.lgamma
     total = 0.0
     for ai in a:
         for bj in b:
             lo, hi = max(1, ai + bj - n), min(ai, bj)
+            mean = ai * bj / n
+            sd = math.sqrt(max(mean * (1 - ai / n) * (n - bj) / max(n - 1, 1), 0.0))
+            lo, hi = max(lo, int(mean - 40 * sd) - 1), min(hi, int(mean + 40 * sd) + 1)
             for nij in range(lo, hi + 1):
                 term = (nij / n) * math.log(n * nij / (ai * bj))
                 logp = (lg(ai + 1) + lg(bj + 1) + lg(n - ai + 1) + lg(n - bj + 1) - lg(n + 1) - lg(nij + 1)
