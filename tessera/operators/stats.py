@@ -9,11 +9,14 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.core import col, present
 from tessera.functions.quantiles import exact_quantiles
+from tessera.session import ship_package
 
 
 def _rows(df_one_row: DataFrame, structs: list) -> DataFrame:
@@ -199,43 +202,68 @@ def histogram(df: DataFrame, cols: list[str], by: str, bins: int = 10) -> DataFr
     )
 
 
-def _pair_moments(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    clean = _clean_values(df, sorted({c for p in pairs for c in p}))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [
-            F.regr_count(col(b), col(a)).alias(f"n{i}"),
-            F.regr_sxx(col(b), col(a)).alias(f"sxx{i}"),
-            F.regr_syy(col(b), col(a)).alias(f"syy{i}"),
-            F.regr_sxy(col(b), col(a)).alias(f"sxy{i}"),
-        ]
-    return clean.agg(*aggs)
-
+def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
+    """Pairwise-complete moments of every column pair in one pass.
 
-def _r(i: int):
-    n, sxx, syy, sxy = (F.col(f"{k}{i}") for k in ("n", "sxx", "syy", "sxy"))
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
+    Per partition, NumPy forms p-by-p matrices of counts, sums and cross products over the rows
+    where both columns are present (null and NaN masked out); the driver adds up the partial
+    matrices, whose size depends on the number of columns only.
+    """
+    ship_package(df.sparkSession)
+    p = len(cols)
+
+    def part(batches):
+        acc = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = pdf.to_numpy(dtype=float)
+            M = ~np.isnan(X)
+            X0 = np.where(M, X, 0.0)
+            Mf = M.astype(float)
+            mats = [Mf.T @ Mf, X0.T @ Mf, (X0 * X0).T @ Mf, X0.T @ X0]
+            acc = mats if acc is None else [a + b for a, b in zip(acc, mats)]
+        if acc is not None:
+            yield pd.DataFrame({"m": [np.concatenate([a.ravel() for a in acc]).tolist()]})
+
+    values = df.select(*[F.when(present(col(c).cast("double")), col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)])
+    values = values.fillna(float("nan"))
+    rows = values.mapInPandas(part, "m array<double>").collect()
+    total = np.sum([np.array(r["m"]) for r in rows], axis=0) if rows else np.zeros(4 * p * p)
+    n, sx, sxx, sxy = (total[i * p * p:(i + 1) * p * p].reshape(p, p) for i in range(4))
+    return {"n": n, "sx": sx, "sxx": sxx, "sxy": sxy}
+
+
+def _pearson(m: dict, i: int, j: int) -> tuple[int, float | None]:
+    """(pairs, r) for columns i and j from pairwise moments; r is None when undefined."""
+    n = m["n"][i, j]
+    if n < 2:
+        return int(n), None
+    mx, my = m["sx"][i, j] / n, m["sx"][j, i] / n
+    vx = m["sxx"][i, j] - n * mx * mx
+    vy = m["sxx"][j, i] - n * my * my
+    cxy = m["sxy"][i, j] - n * mx * my
+    if vx <= 0 or vy <= 0:
+        return int(n), None
+    return int(n), float(max(-1.0, min(1.0, cxy / math.sqrt(vx * vy))))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every ordered pair over rows where both are present; null when undefined."""
-    pairs = [(a, b) for a in cols for b in cols]
-    agg = _pair_moments(df, pairs)
-    structs = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n{i}").cast("bigint").alias("pairs"), _r(i).alias("r"))
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return _rows(agg, structs)
+    m = pairwise_moments(df, cols)
+    rows = [(a, b, *_pearson(m, i, j)) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "a string, b string, pairs bigint, r double")
 
 
 def select_by_correlation(df: DataFrame, features: list[str], target: str, threshold: float = 0.2) -> DataFrame:
     """Features whose |r| with the target is strictly above the threshold."""
-    agg = _pair_moments(df, [(f, target) for f in features])
-    structs = [
-        F.struct(F.lit(f).alias("feature"), _r(i).alias("r"), F.coalesce(F.abs(_r(i)) > threshold, F.lit(False)).alias("selected"))
-        for i, f in enumerate(features)
-    ]
-    return _rows(agg, structs)
+    m = pairwise_moments(df, features + [target])
+    t = len(features)
+    rows = []
+    for i, f in enumerate(features):
+        r = _pearson(m, i, t)[1]
+        rows.append((f, r, r is not None and abs(r) > threshold))
+    return df.sparkSession.createDataFrame(rows, "feature string, r double, selected boolean")
 
 
 def group_stats(df: DataFrame, by: str, value: str) -> DataFrame:
