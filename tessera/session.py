@@ -90,8 +90,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Jobs that run Python inside tasks (``mapInPandas``, ``applyInPandas``) need the package on the
-    executors. When it is not installed there, a zip of it is added with ``addPyFile``, which
-    distributes it through Spark's own file server.
+    executors. A zip of it is placed in the shared scratch folder and added with ``addPyFile``, so
+    every executor fetches the same archive. On a shared file system that is not local, the archive
+    is built in a private staging folder on the driver and uploaded with the Hadoop file system API.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
@@ -100,7 +101,17 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="tessera-pkg-")
-    archive = shutil.make_archive(os.path.join(staging, "tessera"), "zip", os.path.dirname(pkg_dir), "tessera")
+    target = new_path(spark, "python-package")
+    if "://" not in target or target.startswith("file:"):
+        folder = target.replace("file://", "").replace("file:", "")
+        os.makedirs(folder, exist_ok=True)
+        archive = shutil.make_archive(os.path.join(folder, "tessera"), "zip", os.path.dirname(pkg_dir), "tessera")
+    else:
+        staging = tempfile.mkdtemp(prefix="tessera-pkg-")
+        local = shutil.make_archive(os.path.join(staging, "tessera"), "zip", os.path.dirname(pkg_dir), "tessera")
+        jvm = sc._jvm
+        dest = jvm.org.apache.hadoop.fs.Path(f"{target}/tessera.zip")
+        dest.getFileSystem(sc._jsc.hadoopConfiguration()).copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(local), dest)
+        archive = f"{target}/tessera.zip"
     sc.addPyFile(archive)
     _SHIPPED.add(key)
