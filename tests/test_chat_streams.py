@@ -1,0 +1,47 @@
+import glob
+import os
+import shutil
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tessera.plans import chat
+from tessera.sources.tables import read_table
+from tessera.streaming import chat as chat_stream
+from tessera.streaming.source import run_available
+
+
+def _stage(spark, df, key, folder, parts):
+    n = df.count()
+    w = df.withColumn("__part", F.floor((F.row_number().over(Window.orderBy(key)) - 1) * parts / n))
+    for p in range(parts):
+        w.where(F.col("__part") == p).drop("__part").coalesce(1).write.mode("overwrite").parquet(f"{folder}/tmp-{p}")
+        (single,) = glob.glob(f"{folder}/tmp-{p}/*.parquet")
+        shutil.copyfile(single, f"{folder}/part-{p}.parquet")
+
+
+def _release(staged, src, p):
+    target = f"{src}/part-{p}.parquet"
+    shutil.copyfile(f"{staged}/part-{p}.parquet", target)
+    os.utime(target, (1_700_000_000 + 60 * p, 1_700_000_000 + 60 * p))
+
+
+def test_fan_out_and_presence_streams_equal_batch_across_restart(spark, odd, tmp_path):
+    frames = read_table(spark, odd, "chat_frames")
+    staged, src = str(tmp_path / "staged"), str(tmp_path / "src")
+    os.makedirs(src)
+    _stage(spark, frames, "frame_id", staged, 3)
+    store, ck = str(tmp_path / "store"), str(tmp_path / "ck")
+    log, pck = str(tmp_path / "presence"), str(tmp_path / "pck")
+    _release(staged, src, 0)
+    run_available(chat_stream.start_fan_out(spark, src, store, ck, max_files_per_trigger=1))
+    run_available(chat_stream.start_presence(spark, src, log, pck, max_files_per_trigger=1))
+    for p in (1, 2):
+        _release(staged, src, p)
+    run_available(chat_stream.start_fan_out(spark, src, store, ck, max_files_per_trigger=1))
+    run_available(chat_stream.start_presence(spark, src, log, pck, max_files_per_trigger=1))
+    got = chat_stream.latest_deliveries(spark, store)
+    want = chat.fan_out_batch(chat.frames(spark, odd))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+    pres = chat_stream.connected_from_log(spark.read.parquet(log))
+    assert sorted(map(tuple, pres.collect())) == sorted(map(tuple, chat.presence(spark, odd).collect()))
