@@ -45,3 +45,37 @@ def test_fan_out_and_presence_streams_equal_batch_across_restart(spark, odd, tmp
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
     pres = chat_stream.connected_from_log(spark.read.parquet(log))
     assert sorted(map(tuple, pres.collect())) == sorted(map(tuple, chat.presence(spark, odd).collect()))
+
+
+def test_reply_log_and_scoring_streams_survive_restart(spark, odd, tmp_path):
+    from tessera.plans import bot, water_models
+    from tessera.streaming import replies, scoring
+
+    turns = read_table(spark, odd, "bot_turns")
+    staged, src = str(tmp_path / "t_staged"), str(tmp_path / "t_src")
+    os.makedirs(src)
+    _stage(spark, turns, "turn_id", staged, 2)
+    out, ck = str(tmp_path / "log"), str(tmp_path / "log_ck")
+    _release(staged, src, 0)
+    run_available(replies.start(spark, src, out, ck, max_files_per_trigger=1))
+    _release(staged, src, 1)
+    run_available(replies.start(spark, src, out, ck, max_files_per_trigger=1))
+    log = spark.read.parquet(out)
+    assert log.count() == log.select("turn_id").distinct().count() == turns.select("turn_id").distinct().count()
+    want = bot.answer(turns).select("turn_id", "user_input", "reply")
+    assert sorted(map(tuple, log.collect())) == sorted(map(tuple, want.collect()))
+
+    samples = read_table(spark, odd, "water_samples")
+    s_staged, s_src = str(tmp_path / "s_staged"), str(tmp_path / "s_src")
+    os.makedirs(s_src)
+    _stage(spark, samples, "sample_id", s_staged, 2)
+    model = water_models.saved_model(spark, odd)
+    s_out, s_ck = str(tmp_path / "scores"), str(tmp_path / "scores_ck")
+    _release(s_staged, s_src, 0)
+    run_available(scoring.start(spark, s_src, model, s_out, s_ck, max_files_per_trigger=1))
+    _release(s_staged, s_src, 1)
+    run_available(scoring.start(spark, s_src, model, s_out, s_ck, max_files_per_trigger=1))
+    streamed = spark.read.parquet(s_out)
+    batch = water_models.potability_scoring(spark, odd)
+    assert streamed.count() == streamed.select("sample_id").distinct().count()
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
