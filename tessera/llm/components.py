@@ -1,0 +1,44 @@
+"""Connected components of a large edge table, by contraction rounds on Spark."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.session import persist_table
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every node of ``edges`` (columns ``a`` and ``b``, longs): ``node``, ``component``.
+
+    ``component`` is the smallest node reachable. Each round maps a node to the first of itself and its
+    neighbours, in id order and in hashed order by turns, and goes on with the edges between the mapped
+    nodes. Stars end in one round, chains in logarithmically many. Minima are combined before each
+    shuffle, so a node with very many edges is no hot spot. Rows with nulls and self-loops add nothing.
+    """
+    left = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    left = persist_table(left, "edges")
+    maps = []
+    while not left.isEmpty():
+        both = left.union(left.select("b", "a"))
+        rank = F.col("b") if len(maps) % 2 == 0 else F.xxhash64("b", F.lit(len(maps)))
+        own = F.col("a") if len(maps) % 2 == 0 else F.xxhash64("a", F.lit(len(maps)))
+        near = both.groupBy("a").agg(F.min(F.struct(rank.alias("h"), F.col("b").alias("to"))).alias("m"))
+        to = F.least("m", F.struct(own.alias("h"), F.col("a").alias("to")))["to"]
+        step = persist_table(near.select(F.col("a").alias("node"), to.alias("to")), "contraction")
+        maps.append(step)
+        moved = left.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
+        moved = moved.join(step.select(F.col("node").alias("b"), F.col("to").alias("y")), "b").where("x <> y")
+        left = persist_table(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "edges")
+    if not maps:
+        return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+    def through(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        ends = later.select(F.col("node").alias("to"), F.col("to").alias("end"))
+        return earlier.join(ends, "to", "left").select("node", F.coalesce("end", "to").alias("to"))
+
+    labels = persist_table(reduce(through, reversed(maps)), "labels")
+    least = labels.groupBy("to").agg(F.min("node").alias("component"))
+    return labels.join(least, "to").select("node", "component")
