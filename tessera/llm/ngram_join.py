@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.sketches import ONCE, cells, counters, semi_join_filter
 from tessera.llm.words import mix, runs, shingle_hashes, text_buffers, word_hashes
 from tessera.session import persist_table, ship_package
 from tessera.sources.tables import read_table
@@ -30,7 +31,6 @@ from tessera.sources.tables import read_table
 #: Counters of the sketch that tells rare hashes from common ones. More counters tell them apart in
 #: larger tables; links don't depend on it.
 SKETCH_BITS = 22
-_CHUNK_BITS = 12
 #: A grove's sets are dealt to trees of about this many hashes, which bounds a task's memory.
 TREE_HASHES = 2_000_000
 #: Bits of a token bitmap.
@@ -52,51 +52,21 @@ def _set_id(hashes: np.ndarray) -> int:
     return int(mix(np.array([mix(hashes).sum() + np.uint64(len(hashes))], np.uint64)).view(np.int64)[0])
 
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+def _shingles(size: int):
+    """Reads the hashes of all shingles from a batch with the column ``text``."""
 
+    def read(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        raw, offsets = text_buffers(batch.column("text"))
+        for first, last in runs(offsets):
+            words, _, bounds = word_hashes(raw, offsets[first : last + 1])
+            yield shingle_hashes(words, bounds, size)[0]
 
-#: What the sketch holds for a counter that one shingle of the whole table has reached.
-_ONCE = 8
-
-
-def shingle_sketch(texts: DataFrame, size: int) -> np.ndarray:
-    """How often shingles fall on each of 2**SKETCH_BITS counters over all texts (column ``text``), as
-    eighths of powers of two: 0 for never, 8 for once."""
-    chunk = 1 << _CHUNK_BITS
-
-    def count(batches):
-        total = np.zeros(1 << SKETCH_BITS, np.int32)
-        for batch in batches:
-            raw, offsets = text_buffers(batch.column("text"))
-            for first, last in runs(offsets):
-                words, _, bounds = word_hashes(raw, offsets[first : last + 1])
-                hashes, _ = shingle_hashes(words, bounds, size)
-                at, times = np.unique(_counter(hashes), return_counts=True)
-                total[at] += times
-        parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, chunk)
-        keep = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_pydict({"chunk": pa.array(keep, pa.int32()), "counts": pa.array([parts[k].tobytes() for k in keep], pa.binary())})
-
-    def add(batches):
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
-                part = np.frombuffer(counts, np.uint8).astype(np.int64)
-                totals[k] = totals[k] + part if k in totals else part
-        scaled = [np.minimum(np.round(_ONCE * np.log2(1 + v)), 255).astype(np.uint8).tobytes() for v in totals.values()]
-        yield pa.RecordBatch.from_pydict({"chunk": pa.array(list(totals), pa.int32()), "counts": pa.array(scaled, pa.binary())})
-
-    kind = "chunk int, counts binary"
-    out = np.zeros((1 << (SKETCH_BITS - _CHUNK_BITS), chunk), np.uint8)
-    for row in texts.mapInArrow(count, kind).repartition("chunk").mapInArrow(add, kind).collect():
-        out[row["chunk"]] = np.frombuffer(row["counts"], np.uint8)
-    return out.reshape(-1)
+    return read
 
 
 def _profiles(texts: DataFrame, size: int, share: Fraction) -> DataFrame:
     """Per document its number of shingles, an id of the set, and the hashes of which every partner has one."""
-    sketch = texts.sparkSession.sparkContext.broadcast(shingle_sketch(texts.select("text"), size))
+    sketch = texts.sparkSession.sparkContext.broadcast(counters(texts.select("text"), _shingles(size), SKETCH_BITS))
 
     def profile(batches):
         for batch in batches:
@@ -104,11 +74,11 @@ def _profiles(texts: DataFrame, size: int, share: Fraction) -> DataFrame:
             for i, s in _sets(batch, size):
                 if len(s):
                     counts[i], ids[i] = len(s), _set_id(s)
-                    common = sketch.value[_counter(s)]
+                    common = sketch.value[cells(s, SKETCH_BITS)]
                     order = np.lexsort((s, common))
                     # a partner has at least ceil(share * n) of the n hashes, so it can't miss all of these
                     order = order[: len(s) - -(-len(s) * share.numerator // share.denominator) + 1]
-                    firsts[i] = s[order[common[order] > _ONCE]].view(np.int64)
+                    firsts[i] = s[order[common[order] > ONCE]].view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array(counts), pa.array(ids), pa.array(firsts, pa.list_(pa.int64()))],
                 ["doc", "n", "set_id", "firsts"],
@@ -121,7 +91,8 @@ def _groves(sets: DataFrame) -> DataFrame:
     """Groups of different sets that share one of their first hashes: ``set_id``, ``grove``."""
     posted = sets.select("set_id", F.explode("firsts").alias("token"))
     shared = posted.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).where("a <> z")
-    edges = posted.join(shared.select("token", "a"), "token").where("a <> set_id").select("a", F.col("set_id").alias("b"))
+    shared = persist_table(shared.select("token", "a"), "shared-tokens")
+    edges = semi_join_filter(posted, shared, "token").join(shared, "token").where("a <> set_id").select("a", F.col("set_id").alias("b"))
     return connected_components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("grove"))
 
 
@@ -203,7 +174,7 @@ def _grove_links(texts: DataFrame, members: DataFrame, size: int, share: Fractio
 
     trees = members.groupBy("grove").agg(F.ceil(F.sum("n") / TREE_HASHES).cast("int").alias("trees"))
     wanted = persist_table(members.join(trees, "grove").select("doc", "set_id", "grove", "trees"), "grove-members")
-    sets = texts.join(wanted, "doc").mapInArrow(load, "grove long, trees int, set_id long, hashes binary")
+    sets = semi_join_filter(texts, wanted, "doc").join(wanted, "doc").mapInArrow(load, "grove long, trees int, set_id long, hashes binary")
     tree = F.pmod(F.xxhash64("set_id"), F.col("trees")).cast("int")
     dealt = sets.withColumn("tree", tree).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
     dealt = dealt.select("grove", F.least("tree", "other").alias("i"), F.greatest("tree", "other").alias("j"), "tree", "set_id", "hashes")
