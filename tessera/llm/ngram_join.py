@@ -2,8 +2,9 @@
 
 Two documents link when the Jaccard similarity of their sets of distinct shingles reaches a threshold.
 
-1. Every set is read as hashes, rare ones first. Two sets that reach the threshold must share one of
-   their first (rarest) few, so documents joined by such a shared hash form *groves*; no link leaves one.
+1. The space of hashes is cut into more parts than two linked sets of that size can have differences. So
+   linked sets agree on all hashes of at least one part. Sets that share such a part form *groves*; no
+   link leaves one.
 2. Each grove's sets are dealt to signature trees of bounded size. A tree's nodes hold a range of set sizes
    and a bitmap that combines the tokens below them with OR.
 3. Every pair of a grove's trees is traversed together; nodes whose sizes or bitmaps can't give the
@@ -14,6 +15,7 @@ Equal sets are one node of the search, whatever their number.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -23,16 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.sketches import ONCE, cells, counters, semi_join_filter
+from tessera.llm.sketches import Members, semi_join_filter
 from tessera.llm.words import mix, runs, shingle_hashes, text_buffers, word_hashes
 from tessera.session import persist_table, ship_package
 from tessera.sources.tables import read_table
 
-#: Counters of the sketch that tells rare hashes from common ones. More counters tell them apart in
-#: larger tables; links don't depend on it.
-SKETCH_BITS = 22
 #: A grove's sets are dealt to trees of about this many hashes, which bounds a task's memory.
-TREE_HASHES = 2_000_000
+TREE_HASHES = 4_000_000
 #: Bits of a token bitmap.
 BITMAP_BITS = 4096
 
@@ -52,47 +51,72 @@ def _set_id(hashes: np.ndarray) -> int:
     return int(mix(np.array([mix(hashes).sum() + np.uint64(len(hashes))], np.uint64)).view(np.int64)[0])
 
 
-def _shingles(size: int):
-    """Reads the hashes of all shingles from a batch with the column ``text``."""
-
-    def read(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        raw, offsets = text_buffers(batch.column("text"))
-        for first, last in runs(offsets):
-            words, _, bounds = word_hashes(raw, offsets[first : last + 1])
-            yield shingle_hashes(words, bounds, size)[0]
-
-    return read
-
-
-def _profiles(texts: DataFrame, size: int, share: Fraction) -> DataFrame:
-    """Per document its number of shingles, an id of the set, and the hashes of which every partner has one."""
-    sketch = texts.sparkSession.sparkContext.broadcast(counters(texts.select("text"), _shingles(size), SKETCH_BITS))
+def _profiles(texts: DataFrame, size: int) -> DataFrame:
+    """Per document its number of shingles and an id of the set."""
 
     def profile(batches):
         for batch in batches:
-            counts, ids, firsts = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), [[]] * len(batch)
+            counts, ids = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             for i, s in _sets(batch, size):
                 if len(s):
                     counts[i], ids[i] = len(s), _set_id(s)
-                    common = sketch.value[cells(s, SKETCH_BITS)]
-                    order = np.lexsort((s, common))
-                    # a partner has at least ceil(share * n) of the n hashes, so it can't miss all of these
-                    order = order[: len(s) - -(-len(s) * share.numerator // share.denominator) + 1]
-                    firsts[i] = s[order[common[order] > ONCE]].view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(counts), pa.array(ids), pa.array(firsts, pa.list_(pa.int64()))],
-                ["doc", "n", "set_id", "firsts"],
-            )
-
-    return texts.mapInArrow(profile, "doc long, n long, set_id long, firsts array<long>")
-
-
-def _groves(sets: DataFrame) -> DataFrame:
-    """Groups of different sets that share one of their first hashes: ``set_id``, ``grove``."""
-    posted = sets.select("set_id", F.explode("firsts").alias("token"))
-    shared = posted.groupBy("token").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).where("a <> z")
-    shared = persist_table(shared.select("token", "a"), "shared-tokens")
-    edges = semi_join_filter(posted, shared, "token").join(shared, "token").where("a <> set_id").select("a", F.col("set_id").alias("b"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(counts), pa.array(ids)], ["doc", "n", "set_id"])
+
+    return texts.mapInArrow(profile, "doc long, n long, set_id long")
+
+
+class _Parts:
+    """Cuts sets into parts of the hash space, of which linked sets have one in common."""
+
+    def __init__(self, share: Fraction):
+        self.share = share
+        # size classes grow by half, or more where the threshold lets sizes differ more
+        self.bounds = [1]
+        while self.bounds[-1] < 1 << 40:
+            self.bounds.append(max(self.bounds[-1] + 1, -(-self.bounds[-1] * 3 // 2), -(-self.bounds[-1] * share.denominator // share.numerator)))
+
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
+        """A key for each part; two linked sets share at least one."""
+        n = len(hashes)
+        own = bisect_right(self.bounds, n) - 1
+        # the smaller set of a pair decides the parts
+        lower = own and -(-n * self.share.numerator // self.share.denominator) < self.bounds[own]
+        return np.concatenate([self._cut(hashes, k) for k in ([own, own - 1] if lower else [own])])
+
+    def _cut(self, hashes: np.ndarray, k: int) -> np.ndarray:
+        smaller = self.bounds[k + 1] - 1
+        differences = smaller * (self.share.denominator - self.share.numerator) // self.share.numerator
+        parts = differences + 2 + differences // 32
+        part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        sums, at = np.add.reduceat(mix(hashes), first), part[first]
+        if parts - len(first) >= parts - differences:  # all parts that agree may be empty ones
+            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), at)
+            sums, at = np.concatenate([sums, np.zeros(len(empty), np.uint64)]), np.concatenate([at, empty])
+        return mix(sums + mix(at * np.uint64(64) + np.uint64(k)))
+
+
+def _groves(texts: DataFrame, size: int, share: Fraction) -> DataFrame:
+    """Groups of different sets that agree on a part: ``set_id``, ``grove``."""
+    parts = _Parts(share)
+
+    def post(keep=None):
+        def rows(batches):
+            for batch in batches:
+                keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                for _, s in _sets(batch, size):
+                    if len(s):
+                        found = parts.keys(s)
+                        found = found if keep is None else found[keep(found)]
+                        keys.append(found)
+                        ids.append(np.full(len(found), _set_id(s)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["part", "set_id"])
+
+        return texts.select("text").mapInArrow(rows, "part long, set_id long")
+
+    shared = post().groupBy("part").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).where("a <> z")
+    shared = persist_table(shared.select("part", "a"), "shared-parts")
+    edges = post(Members(shared, "part", 24)).join(shared, "part").where("a <> set_id").select("a", F.col("set_id").alias("b"))
     return connected_components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("grove"))
 
 
@@ -192,11 +216,10 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_package(docs.sparkSession)
     share = Fraction(percent, 100)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    profiles = persist_table(_profiles(texts, size, share), "profiles")
+    profiles = persist_table(_profiles(texts, size), "profiles")
     sets = profiles.where("n > 0").groupBy("set_id").agg(F.min("doc").alias("doc"), F.min("n").alias("n"), F.count("*").alias("copies"))
     sets = persist_table(sets, "sets")
-    first = profiles.where("size(firsts) > 0").join(sets, ["set_id", "doc"], "left_semi")
-    groves = _groves(first.select("set_id", "firsts"))
+    groves = _groves(texts, size, share)
     found = connected_components(_grove_links(texts, groves.join(sets, "set_id"), size, share))
     joined = found.join(sets, found["node"] == sets["set_id"]).select("set_id", "component", "doc")
     least = joined.groupBy("component").agg(F.min("doc").alias("component_id"))

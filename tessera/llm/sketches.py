@@ -57,20 +57,32 @@ def counters(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarr
     return out.reshape(-1)
 
 
+class Members:
+    """Tells which unsigned 64-bit values may be in a column of longs; those in it always pass."""
+
+    def __init__(self, keys: DataFrame, key: str, bits: int = 22):
+        def hashed(batch: pa.RecordBatch):
+            yield _mixed(batch.column(key).drop_null())
+
+        self.bits = bits
+        self._seen = keys.sparkSession.sparkContext.broadcast(np.packbits(counters(keys.select(key), hashed, bits) > 0))
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        at = cells(mix(values), self.bits)
+        return ((self._seen.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool)
+
+
+def _mixed(column: pa.Array) -> np.ndarray:
+    return mix(column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+
+
 def semi_join_filter(big: DataFrame, keys: DataFrame, key: str, bits: int = 22) -> DataFrame:
     """Rows of ``big`` whose long ``key`` may be among ``keys``: a join with ``keys`` loses nothing, and
     shuffles hardly more than the rows that match. Null keys go."""
-
-    def hashed(batch: pa.RecordBatch):
-        yield mix(batch.column(key).drop_null().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
-
-    seen = big.sparkSession.sparkContext.broadcast(np.packbits(counters(keys.select(key), hashed, bits) > 0))
+    members = Members(keys, key, bits)
 
     def keep(batches):
         for batch in batches:
-            column = batch.column(key)
-            at = cells(mix(column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)), bits)
-            known = (seen.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
-            yield batch.filter(pa.array(known.astype(bool) & column.is_valid().to_numpy(zero_copy_only=False)))
+            yield batch.filter(pa.array(members(batch.column(key).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))))
 
     return big.where(F.col(key).isNotNull()).mapInArrow(keep, big.schema)
