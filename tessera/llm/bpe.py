@@ -19,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import text_buffers
+from tessera.llm.words import slices
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
@@ -131,18 +131,12 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared)
-        for batch in batches:
-            _, at = text_buffers(batch.column("text"))
-            first = 0
-            while first < len(batch):  # bounded slices, as ids and decoded texts come on top of the texts
-                last = min(max(int(np.searchsorted(at, at[first] + (4 << 20), side="right")) - 1, first + 1), len(batch))
-                part = batch.slice(first, last - first)
-                first = last
-                ids = [codec.encode(t or "") for t in part.column("text").to_pylist()]
-                columns = [part.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
-                if decoded:
-                    columns.append(pa.array([codec.decode(x) for x in ids], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"][: len(columns)])
+        for batch in slices(batches):
+            ids = [codec.encode(t or "") for t in batch.column("text").to_pylist()]
+            columns = [batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]
+            if decoded:
+                columns.append(pa.array([codec.decode(x) for x in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"][: len(columns)])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids binary" + ", decoded string" * decoded)

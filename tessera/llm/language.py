@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.llm.words import slices
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
@@ -95,7 +96,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text_col
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = _compressors(shared.value)
-        for batch in batches:
+        for batch in slices(batches, text_col):
             found = []
             for text in batch.column(text_col):
                 letters = letters_of(text.as_py())

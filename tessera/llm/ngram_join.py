@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.sketches import Members, semi_join_filter
-from tessera.llm.words import mix, runs, shingle_hashes, text_buffers, word_hashes
+from tessera.llm.words import mix, runs, shingle_hashes, slices, text_buffers, word_hashes
 from tessera.session import persist_table, ship_package
 from tessera.sources.tables import read_table
 
 #: A grove's sets are dealt to trees of about this many hashes, which bounds a task's memory.
-TREE_HASHES = 4_000_000
+TREE_HASHES = 2_000_000
 #: Bits of a token bitmap.
 BITMAP_BITS = 4096
 
@@ -102,7 +102,7 @@ def _groves(texts: DataFrame, size: int, share: Fraction) -> DataFrame:
 
     def post(keep=None):
         def rows(batches):
-            for batch in batches:
+            for batch in slices(batches):
                 keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for _, s in _sets(batch, size):
                     if len(s):
@@ -181,7 +181,7 @@ def _grove_links(texts: DataFrame, members: DataFrame, size: int, share: Fractio
     """Links between different sets, enough to connect what all links connect: ``a``, ``b`` (set ids)."""
 
     def load(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found = [(i, s) for i, s in _sets(batch, size) if _set_id(s) == batch.column("set_id")[i].as_py()]
             rows = pa.array([i for i, _ in found], pa.int64())
             kept = pa.RecordBatch.from_arrays([c.take(rows) for c in batch.columns], batch.schema.names).select(["grove", "trees", "set_id"])
@@ -189,8 +189,8 @@ def _grove_links(texts: DataFrame, members: DataFrame, size: int, share: Fractio
 
     def compare(table: pa.Table) -> pa.Table:
         trees: dict[int, dict[int, np.ndarray]] = {}
-        for tree, k, s in zip(table["tree"].to_pylist(), table["set_id"].to_pylist(), table["hashes"].to_pylist()):
-            trees.setdefault(tree, {})[k] = np.frombuffer(s, np.uint64)
+        for tree, k, s in zip(table["tree"].to_pylist(), table["set_id"].to_pylist(), table["hashes"]):
+            trees.setdefault(tree, {})[k] = np.frombuffer(s.as_buffer(), np.uint64)
         built = [_Tree(sets) for _, sets in sorted(trees.items())]
         pair = table["i"][0].as_py() != table["j"][0].as_py()
         found = list(_links(built[0], built[-1], share)) if len(built) == 1 + pair else []

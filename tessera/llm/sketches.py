@@ -1,13 +1,11 @@
-"""Fixed-size sketches of 64-bit hashes, summed over all partitions and small enough to broadcast.
+"""A fixed-size sketch of which keys a table holds, small enough to broadcast.
 
-Their size is a parameter and doesn't grow with the table. A fuller sketch tells less apart, so callers
-use them to spare work, never to decide a result.
+Its size is a parameter and doesn't grow with the table. A fuller sketch lets more keys through that the
+table doesn't hold, so callers use it to spare work before a join, never in place of one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,64 +14,46 @@ from pyspark.sql import functions as F
 from tessera.llm.words import mix
 
 _CHUNK = 1 << 12
-#: What ``counters`` gives for a cell that exactly one hash has reached.
-ONCE = 8
-
-
-def cells(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Cell of each hash in a sketch of 2**bits cells."""
-    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
-
-
-def counters(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int) -> np.ndarray:
-    """How many of the hashes that ``hashes`` reads from each batch fall on each of 2**bits cells.
-
-    Counts are given as eighths of powers of two, so one byte holds them: 0 for none, ONCE for one.
-    """
-
-    def count(batches):
-        total = np.zeros(1 << bits, np.int32)
-        for batch in batches:
-            for part in hashes(batch):
-                at, times = np.unique(cells(part, bits), return_counts=True)
-                total[at] += times.astype(np.int32)
-        parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, _CHUNK)
-        keep = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_pydict({"chunk": pa.array(keep, pa.int32()), "counts": pa.array([parts[k].tobytes() for k in keep], pa.binary())})
-
-    def add(batches):
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for k, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts").to_pylist()):
-                part = np.frombuffer(counts, np.uint8).astype(np.int64)
-                totals[k] = totals[k] + part if k in totals else part
-        scaled = [np.minimum(np.round(ONCE * np.log2(1 + v)), 255).astype(np.uint8).tobytes() for v in totals.values()]
-        yield pa.RecordBatch.from_pydict({"chunk": pa.array(list(totals), pa.int32()), "counts": pa.array(scaled, pa.binary())})
-
-    kind = "chunk int, counts binary"
-    out = np.zeros((1 << bits) // _CHUNK * _CHUNK, np.uint8).reshape(-1, _CHUNK)
-    for row in df.mapInArrow(count, kind).repartition("chunk").mapInArrow(add, kind).collect():
-        out[row["chunk"]] = np.frombuffer(row["counts"], np.uint8)
-    return out.reshape(-1)
 
 
 class Members:
     """Tells which unsigned 64-bit values may be in a column of longs; those in it always pass."""
 
     def __init__(self, keys: DataFrame, key: str, bits: int = 22):
-        def hashed(batch: pa.RecordBatch):
-            yield _mixed(batch.column(key).drop_null())
-
         self.bits = bits
-        self._seen = keys.sparkSession.sparkContext.broadcast(np.packbits(counters(keys.select(key), hashed, bits) > 0))
+        at = lambda column: self._cells(_unsigned(column.drop_null()))
+
+        def mark(batches):
+            seen = np.zeros(1 << bits, bool)
+            for batch in batches:
+                seen[at(batch.column(key))] = True
+            parts = np.packbits(seen).reshape(-1, _CHUNK)
+            keep = np.flatnonzero(parts.any(axis=1))
+            yield pa.RecordBatch.from_pydict({"part": pa.array(keep, pa.int32()), "bits": pa.array([parts[k].tobytes() for k in keep], pa.binary())})
+
+        def unite(batches):
+            parts: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for k, part in zip(batch.column("part").to_pylist(), batch.column("bits").to_pylist()):
+                    parts[k] = parts.get(k, 0) | np.frombuffer(part, np.uint8)
+            yield pa.RecordBatch.from_pydict({"part": pa.array(list(parts), pa.int32()), "bits": pa.array([p.tobytes() for p in parts.values()], pa.binary())})
+
+        seen = np.zeros(((1 << bits) // 8 // _CHUNK, _CHUNK), np.uint8)
+        kind = "part int, bits binary"
+        for row in keys.select(key).mapInArrow(mark, kind).repartition("part").mapInArrow(unite, kind).collect():
+            seen[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+        self._seen = keys.sparkSession.sparkContext.broadcast(seen.reshape(-1))
+
+    def _cells(self, values: np.ndarray) -> np.ndarray:
+        return (mix(values) >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
-        at = cells(mix(values), self.bits)
+        at = self._cells(values)
         return ((self._seen.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool)
 
 
-def _mixed(column: pa.Array) -> np.ndarray:
-    return mix(column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+def _unsigned(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
 
 
 def semi_join_filter(big: DataFrame, keys: DataFrame, key: str, bits: int = 22) -> DataFrame:
@@ -83,6 +63,6 @@ def semi_join_filter(big: DataFrame, keys: DataFrame, key: str, bits: int = 22)
 
     def keep(batches):
         for batch in batches:
-            yield batch.filter(pa.array(members(batch.column(key).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))))
+            yield batch.filter(pa.array(members(_unsigned(batch.column(key)))))
 
     return big.where(F.col(key).isNotNull()).mapInArrow(keep, big.schema)

@@ -1,7 +1,8 @@
 """Word and shingle hashes of whole Arrow text columns, computed on the bytes without Python strings.
 
-A word is a run of bytes other than the space and the ASCII controls 9 to 13, with A-Z lowered. Hashes
-are unsigned 64-bit and depend only on the word, so that every executor computes the same ones.
+A word is a run of bytes other than the space and the ASCII controls 9 to 13, with A-Z lowered. A term is
+a word without any ASCII signs. Hashes are unsigned 64-bit and depend only on the word, so that every
+executor computes the same ones.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _LETTER = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _LETTER[65:91] = _LETTER[97:123]
-_LETTER[_SPACE] = 0
+#: Values of the bytes of a word or term; bytes that separate have 0.
+WORDS = np.where(_SPACE, np.uint64(0), _LETTER)
+TERMS = np.where([b < 128 and not chr(b).isalnum() for b in range(256)], np.uint64(0), _LETTER)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -65,6 +68,17 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 * RUN_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``size`` bytes of text, so that what is made from them stays small."""
+    for batch in batches:
+        _, at = text_buffers(batch.column(column))
+        first = 0
+        while first < len(batch):
+            last = min(max(int(np.searchsorted(at, at[first] + size, side="right")) - 1, first + 1), len(batch))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def runs(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of values whose texts together hold about RUN_BYTES; a longer text stands alone."""
     first, n = 0, len(offsets) - 1
@@ -75,7 +89,7 @@ def runs(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(raw: np.ndarray, offsets: np.ndarray, table: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the texts between ``offsets``: hashes of all words, each word's start byte, and per text the
     index of its first word (n + 1 values)."""
     low, high = int(offsets[0]), int(offsets[-1])
@@ -83,7 +97,8 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = offsets - low
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACE[data]
+    values = table[data]
+    inside = values != 0
     start = inside.copy()
     start[1:] &= ~inside[:-1]
     firsts = ends[:-1][ends[:-1] < len(data)]
@@ -92,7 +107,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     if not len(starts):
         return np.zeros(0, np.uint64), starts, np.zeros(len(offsets), np.int64)
     up, down = _tables(len(data))
-    hashes = np.add.reduceat(_LETTER[data] * up[: len(data)], starts) * down[starts]
+    hashes = np.add.reduceat(values * up[: len(data)], starts) * down[starts]
     return mix(hashes), starts + low, np.searchsorted(starts, ends)
 
 
