@@ -3,8 +3,8 @@
 Two documents link when the Jaccard similarity of their sets of distinct shingles reaches a threshold.
 
 1. The space of hashes is cut into more parts than two linked sets of that size can have differences. So
-   linked sets agree on all hashes of at least one part. Sets that share such a part form *groves*; no
-   link leaves one.
+   linked sets agree on all hashes of some parts, even among the fullest ones, which other sets hardly share.
+   Sets that share such a part form *groves*; no link leaves one.
 2. Each grove's sets are dealt to signature trees of bounded size. A tree's nodes hold a range of set sizes
    and a bitmap that combines the tokens below them with OR.
 3. Every pair of a grove's trees is traversed together; nodes whose sizes or bitmaps can't give the
@@ -76,24 +76,35 @@ class _Parts:
             self.bounds.append(max(self.bounds[-1] + 1, -(-self.bounds[-1] * 3 // 2), -(-self.bounds[-1] * share.denominator // share.numerator)))
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """A key for each part; two linked sets share at least one."""
-        n = len(hashes)
+        """Keys of some parts; two linked sets share at least one."""
+        n, share = len(hashes), self.share
         own = bisect_right(self.bounds, n) - 1
-        # the smaller set of a pair decides the parts
-        lower = own and -(-n * self.share.numerator // self.share.denominator) < self.bounds[own]
-        return np.concatenate([self._cut(hashes, k) for k in ([own, own - 1] if lower else [own])])
-
-    def _cut(self, hashes: np.ndarray, k: int) -> np.ndarray:
-        smaller = self.bounds[k + 1] - 1
-        differences = smaller * (self.share.denominator - self.share.numerator) // self.share.numerator
-        parts = differences + 2 + differences // 32
-        part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        # the class of a pair's smaller set decides the parts; partners have up to n / share hashes, or are smaller
+        keys = [self._heaviest(hashes, own, _most_differences(n, int(n / share), share))]
+        if own and -(-n * share.numerator // share.denominator) < self.bounds[own]:
+            keys.append(self._heaviest(hashes, own - 1, _most_differences(n, self.bounds[own] - 1, share)))
+        return np.concatenate(keys)
+
+    def _heaviest(self, hashes: np.ndarray, k: int, differences: int) -> np.ndarray:
+        """Keys of the fullest parts, one more than there can be differences, so that one of them agrees.
+
+        Parts as full as the last of them come too. Then of the two sets' choices, the one that reaches less
+        far down lies within the other wherever they agree.
+        """
+        top = self.bounds[k + 1] - 1
+        parts = _most_differences(top, int(top / self.share), self.share) * 5 // 4 + 2
+        part = (((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+        counts = np.bincount(part, minlength=parts)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        sums, at = np.add.reduceat(mix(hashes), first), part[first]
-        if parts - len(first) >= parts - differences:  # all parts that agree may be empty ones
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), at)
-            sums, at = np.concatenate([sums, np.zeros(len(empty), np.uint64)]), np.concatenate([at, empty])
-        return mix(sums + mix(at * np.uint64(64) + np.uint64(k)))
+        sums = np.zeros(parts, np.uint64)
+        sums[part[first]] = np.add.reduceat(mix(hashes), first)
+        at = np.flatnonzero(counts >= np.partition(counts, parts - 1 - differences)[parts - 1 - differences])
+        return mix(sums[at] + mix(at.astype(np.uint64) * np.uint64(64) + np.uint64(k)))
+
+
+def _most_differences(a: int, b: int, share: Fraction) -> int:
+    """How many hashes only one of two linked sets of up to ``a`` and ``b`` hashes can hold."""
+    return (a + b) * (share.denominator - share.numerator) // (share.denominator + share.numerator)
 
 
 def _groves(texts: DataFrame, size: int, share: Fraction) -> DataFrame:
