@@ -4,7 +4,9 @@ join with the (small) grid of class pairs."""
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,24 +121,29 @@ def cluster_agreement_from_cells(cells: list[tuple[int, int, int]]) -> dict[str,
 def _expected_mutual_information(a: list[int], b: list[int], n: int) -> float:
     """Expected mutual information of two labelings under the hypergeometric model.
 
-    For each cell the sum runs over the cell counts that carry probability mass: the hypergeometric
-    distribution is concentrated within a few standard deviations of its mean, so terms further than
-    40 deviations away (probability below about 1e-300) are skipped; the work per cell grows with the
-    square root of n instead of with n.
+    Each cell's sum starts at the likeliest count and goes on to both sides by the ratio of neighbouring
+    probabilities, until what is left can't change a double.
     """
-    lg = math.lgamma
-    total = 0.0
-    for ai in a:
-        for bj in b:
-            lo, hi = max(1, ai + bj - n), min(ai, bj)
-            mean = ai * bj / n
-            sd = math.sqrt(max(mean * (1 - ai / n) * (n - bj) / max(n - 1, 1), 0.0))
-            lo, hi = max(lo, int(mean - 40 * sd) - 1), min(hi, int(mean + 40 * sd) + 1)
-            for nij in range(lo, hi + 1):
-                term = (nij / n) * math.log(n * nij / (ai * bj))
-                logp = (lg(ai + 1) + lg(bj + 1) + lg(n - ai + 1) + lg(n - bj + 1) - lg(n + 1) - lg(nij + 1)
-                        - lg(ai - nij + 1) - lg(bj - nij + 1) - lg(n - ai - bj + nij + 1))
-                total += term * math.exp(logp)
+    lg, total = math.lgamma, 0.0
+    for (ai, times_a), (bj, times_b) in itertools.product(Counter(a).items(), Counter(b).items()):
+        low, high = max(0, ai + bj - n), min(ai, bj)
+        mode = min(max((ai + 1) * (bj + 1) // (n + 2), low), high)
+        top = math.exp(
+            lg(ai + 1) + lg(bj + 1) + lg(n - ai + 1) + lg(n - bj + 1) - lg(n + 1) - lg(mode + 1)
+            - lg(ai - mode + 1) - lg(bj - mode + 1) - lg(n - ai - bj + mode + 1)
+        )
+        cell = 0.0
+        for step in (1, -1):
+            count, p = mode, top
+            while low <= count <= high and p * n > 1e-25:
+                if count and (step == 1 or count != mode):
+                    cell += p * count / n * math.log(n * count / (ai * bj))
+                if step == 1:
+                    p *= (ai - count) * (bj - count) / ((count + 1) * (n - ai - bj + count + 1))
+                else:
+                    p *= count * (n - ai - bj + count) / ((ai - count + 1) * (bj - count + 1))
+                count += step
+        total += cell * times_a * times_b
     return total
 
 

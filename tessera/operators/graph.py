@@ -6,11 +6,13 @@ neither grows its plan nor loses work when an executor goes away.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import global_row_number
-from tessera.session import checkpoint, new_path
+from tessera.session import checkpoint, new_path, persist_table
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -19,27 +21,62 @@ def undirected(edges: DataFrame) -> DataFrame:
     return e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def bfs_levels(edges: DataFrame, root, max_rounds: int = 1_000) -> DataFrame:
-    """Breadth-first level of every node reachable from ``root`` (the root has level 1)."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every node of ``edges`` (``a``, ``b``, of one type): ``node`` and ``component``.
+
+    ``component`` is the smallest node reachable. Each round maps a node to the first of itself and its
+    neighbours, by value and by hash in turns, and goes on with the edges between the mapped nodes. Stars end
+    in one round, chains in logarithmically many. Minima are combined before each shuffle, so a node with very
+    many edges is no hot spot. Rows with nulls and self-loops add nothing.
+    """
+    left = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    left = persist_table(left, "edges")
+    maps = []
+    while not left.isEmpty():
+        both = left.union(left.select("b", "a"))
+        rank, own = (F.col("b"), F.col("a")) if len(maps) % 2 == 0 else (F.xxhash64("b", F.lit(len(maps))), F.xxhash64("a", F.lit(len(maps))))
+        near = both.groupBy("a").agg(F.min(F.struct(rank.alias("h"), F.col("b").alias("to"))).alias("m"))
+        to = F.least("m", F.struct(own.alias("h"), F.col("a").alias("to")))["to"]
+        step = persist_table(near.select(F.col("a").alias("node"), to.alias("to")), "contraction")
+        maps.append(step)
+        moved = left.join(step.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
+        moved = moved.join(step.select(F.col("node").alias("b"), F.col("to").alias("y")), "b").where("x <> y")
+        left = persist_table(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "edges")
+    if not maps:
+        return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+    def through(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        ends = later.select(F.col("node").alias("to"), F.col("to").alias("end"))
+        return earlier.join(ends, "to", "left").select("node", F.coalesce("end", "to").alias("to"))
+
+    labels = persist_table(reduce(through, reversed(maps)), "labels")
+    least = labels.groupBy("to").agg(F.min("node").alias("component"))
+    return labels.join(least, "to").select("node", "component")
+
+
+def bfs_levels(edges: DataFrame, root) -> DataFrame:
+    """Breadth-first level of every node reachable from ``root`` (the root has level 1).
+
+    A neighbour of one level lies on it, on the one before or on the next, so each round looks at two levels
+    only. Every level is written once.
+    """
     spark = edges.sparkSession
     und = checkpoint(undirected(edges))
     schema = "node " + dict(und.dtypes)["src"] + ", level int"
-    visited = spark.createDataFrame([(root, 1)], schema)
-    frontier = visited
-    level = 1
-    while level < max_rounds:
-        nxt = frontier.join(und, frontier["node"] == und["src"]).select(F.col("dst").alias("node")).distinct()
-        nxt = nxt.join(visited, "node", "left_anti").withColumn("level", F.lit(level + 1))
-        nxt = checkpoint(nxt)
-        if nxt.limit(1).count() == 0:
-            break
-        visited = checkpoint(visited.unionByName(nxt))
-        frontier = nxt
+    out = new_path(spark, "levels")
+    level, before = 1, spark.createDataFrame([], schema)
+    frontier = spark.createDataFrame([(root, 1)], schema)
+    while not frontier.isEmpty():
+        frontier.write.parquet(f"{out}/round={level}")
+        frontier = spark.read.schema(schema).parquet(f"{out}/round={level}")
         level += 1
-    return visited
+        near = frontier.join(und, frontier["node"] == und["src"]).select(F.col("dst").alias("node")).distinct()
+        found = near.join(frontier, "node", "left_anti").join(before, "node", "left_anti").withColumn("level", F.lit(level))
+        before, frontier = frontier, checkpoint(found)
+    return spark.read.schema(schema).parquet(*[f"{out}/round={k}" for k in range(1, level)])
 
 
-def tree_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def tree_paths(nodes: DataFrame) -> DataFrame:
     """Root and root-to-node path ('L'/'R' per step) of every node, by pointer jumping.
 
     ``nodes`` has (node, parent, side) with side 'L' or 'R'; a node whose parent is absent is a root.
@@ -52,9 +89,7 @@ def tree_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("__p").isNull(), F.col("node")).alias("root"),
         F.when(F.col("__p"), F.col("side")).otherwise(F.lit("")).alias("path"),
     ))
-    for _ in range(max_rounds):
-        if state.where(F.col("up").isNotNull()).limit(1).count() == 0:
-            break
+    while not state.where(F.col("up").isNotNull()).isEmpty():
         t = state.select(F.col("node").alias("up"), F.col("up").alias("t_up"), F.col("root").alias("t_root"), F.col("path").alias("t_path"))
         j = state.join(t, "up", "left")
         moving = F.col("up").isNotNull()
@@ -90,7 +125,7 @@ def tree_orders(nodes: DataFrame) -> DataFrame:
     return out.select("node", "root", "pre", "in_order", "post")
 
 
-def topological_layers(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def topological_layers(edges: DataFrame) -> DataFrame:
     """Kahn's algorithm in rounds: layer r holds the nodes left without incoming edges after r-1
     rounds of removal. Nodes never freed lie on or behind a cycle (layer null, in_cycle true).
 
@@ -104,7 +139,7 @@ def topological_layers(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame
     remaining, live = checkpoint(nodes), e
     out = new_path(spark, "topological-layers")
     layer = 1
-    while layer < max_rounds:
+    while True:
         indeg = live.select(F.col("dst").alias("node")).distinct()
         free = checkpoint(remaining.join(indeg, "node", "left_anti").withColumn("layer", F.lit(layer).cast("int")))
         if free.limit(1).count() == 0:

@@ -203,49 +203,48 @@ def histogram(df: DataFrame, cols: list[str], by: str, bins: int = 10) -> DataFr
 
 
 def pairwise_moments(df: DataFrame, cols: list[str]) -> dict[str, np.ndarray]:
-    """Pairwise-complete moments of every column pair in one pass.
+    """Pairwise-complete moments of every column pair: counts, sums, squares, products, least and largest values.
 
-    Per partition, NumPy forms p-by-p matrices of counts, sums and cross products over the rows
-    where both columns are present (null and NaN masked out); the driver adds up the partial
-    matrices, whose size depends on the number of columns only.
+    Entry (i, j) is over the rows where both columns are present (neither null nor NaN) and concerns column i.
+    Values are taken relative to the column's mean, so that squares don't cancel. Tasks form matrices with
+    NumPy, Spark adds them up; the driver gets one number per pair and moment, whatever the number of tasks.
     """
     ship_package(df.sparkSession)
     p = len(cols)
+    values = [F.when(present(col(c).cast("double")), col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)]
+    means = df.select(*values).agg(*[F.avg(f"c{i}") for i in range(p)]).first()
+    centred = df.select(*values).select(*[(F.col(f"c{i}") - F.lit(means[i] or 0.0)).alias(f"c{i}") for i in range(p)]).fillna(float("nan"))
 
     def part(batches):
-        acc = None
+        sums, low, high = np.zeros((4, p, p)), np.full((p, p), np.inf), np.full((p, p), -np.inf)
         for pdf in batches:
-            if pdf.empty:
-                continue
-            X = pdf.to_numpy(dtype=float)
-            M = ~np.isnan(X)
-            X0 = np.where(M, X, 0.0)
-            Mf = M.astype(float)
-            mats = [Mf.T @ Mf, X0.T @ Mf, (X0 * X0).T @ Mf, X0.T @ X0]
-            acc = mats if acc is None else [a + b for a, b in zip(acc, mats)]
-        if acc is not None:
-            yield pd.DataFrame({"m": [np.concatenate([a.ravel() for a in acc]).tolist()]})
-
-    values = df.select(*[F.when(present(col(c).cast("double")), col(c).cast("double")).alias(f"c{i}") for i, c in enumerate(cols)])
-    values = values.fillna(float("nan"))
-    rows = values.mapInPandas(part, "m array<double>").collect()
-    total = np.sum([np.array(r["m"]) for r in rows], axis=0) if rows else np.zeros(4 * p * p)
-    n, sx, sxx, sxy = (total[i * p * p:(i + 1) * p * p].reshape(p, p) for i in range(4))
-    return {"n": n, "sx": sx, "sxx": sxx, "sxy": sxy}
+            x = pdf.to_numpy(dtype=float)
+            there = ~np.isnan(x)
+            x0, one = np.where(there, x, 0.0), there.astype(float)
+            sums += [one.T @ one, x0.T @ one, (x0 * x0).T @ one, x0.T @ x0]
+            for j in range(p):
+                both = there & there[:, j : j + 1]
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
+        yield pd.DataFrame({"at": np.arange(6 * p * p), "v": np.concatenate([sums.ravel(), low.ravel(), high.ravel()])})
+
+    found = centred.mapInPandas(part, "at int, v double").groupBy("at").agg(F.sum("v").alias("sum"), F.min("v").alias("low"), F.max("v").alias("high"))
+    out = np.zeros(6 * p * p)
+    for r in found.collect():
+        out[r["at"]] = r["sum"] if r["at"] < 4 * p * p else r["low"] if r["at"] < 5 * p * p else r["high"]
+    return dict(zip(("n", "sx", "sxx", "sxy", "low", "high"), out.reshape(6, p, p)))
 
 
 def _pearson(m: dict, i: int, j: int) -> tuple[int, float | None]:
-    """(pairs, r) for columns i and j from pairwise moments; r is None when undefined."""
-    n = m["n"][i, j]
-    if n < 2:
-        return int(n), None
+    """(pairs, r) for columns i and j from pairwise moments; r is None for under two pairs or a constant column."""
+    n = int(m["n"][i, j])
+    if n < 2 or m["low"][i, j] == m["high"][i, j] or m["low"][j, i] == m["high"][j, i]:
+        return n, None
     mx, my = m["sx"][i, j] / n, m["sx"][j, i] / n
-    vx = m["sxx"][i, j] - n * mx * mx
-    vy = m["sxx"][j, i] - n * my * my
-    cxy = m["sxy"][i, j] - n * mx * my
+    vx, vy = m["sxx"][i, j] - n * mx * mx, m["sxx"][j, i] - n * my * my
     if vx <= 0 or vy <= 0:
-        return int(n), None
-    return int(n), float(max(-1.0, min(1.0, cxy / math.sqrt(vx * vy))))
+        return n, None
+    return n, float(max(-1.0, min(1.0, (m["sxy"][i, j] - n * mx * my) / math.sqrt(vx * vy))))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:

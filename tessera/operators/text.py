@@ -73,33 +73,37 @@ def count_vectors(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return tf.join(norms, id_col).select(id_col, "term", (F.col("count") / F.col("norm")).alias("weight"))
 
 
-# Comment normalisation for troll detection. The order of the steps is part of the meaning:
-# e-mails and URLs are masked first, then punctuation runs, stretched letters, symbol swearing and
-# emoticons become marker words, and finally only ASCII letters and white space are kept.
-NORMALIZE_STEPS = [
-    (r"[\w.+-]+@[\w-]+\.[\w.-]+", " EM "),
-    (r"(?:https?://|www\.)\S+", " U "),
-    (r"[\"'_\-\n\r]+", " "),
-    (r"\s{2,}", " "),
-    (r"\?{2,}", " BQ "),
-    (r"\.{2,}", " SS "),
-    (r"[?!]*(?:\?!|!\?)[?!]*", " BX "),
-    (r"\?", " Q "),
-    (r"!", " X "),
-    (r"(\p{L})\1{2,}", "$1$1"),
-    (r"[@#$%^&*]{3,}", " SW "),
-    (r"(?::|;|=)-?[)\]D]", " BS "),
-    (r"(?::|;|=)-?[(\[]", " S "),
-    (r"(?::|;|=)-?[pP]", " BF "),
-    (r"(?::|;|=)-?[oO]", " F "),
-]
+# What each marker word stands for. A marker is one term, so counts and classifiers see it as a word.
+MARKERS = {
+    "_url_": r"\b(?:[a-z][a-z0-9+.-]*://|www\.)[^\s<>\"]+",
+    "_email_": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "_happy_": r"(?<![\p{L}\p{N}])[:;=][-^']?[)\]D}]+(?![\p{L}\p{N}])",
+    "_sad_": r"(?<![\p{L}\p{N}])[:;=][-^']?[(\[{]+(?![\p{L}\p{N}])",
+    "_cheeky_": r"(?<![\p{L}\p{N}])[:;=][-^']?[pP](?![\p{L}\p{N}])",
+    "_surprised_": r"(?<![\p{L}\p{N}])[:;=][-^']?[oO](?![\p{L}\p{N}])",
+    "_swearing_": r"\p{L}*[@#$%&*]{3,}\p{L}*|\p{L}+[@#$%&*]{2,}\p{L}*",
+    "_puzzled_": r"(?=[?!]*\?!|[?!]*!\?)[?!]{2,}",
+    "_asking_": r"\?{2,}",
+    "_shouting_": r"!{2,}",
+    "_trailing_": r"\.{2,}|…",
+}
+#: Words with a letter three times or more in a row keep one of it and get this marker after them.
+STRETCHED = "_stretched_"
 
 
 def normalize_comment(text: Column, ascii_only: bool = True) -> Column:
-    """Apply the ordered rewrite chain; with ``ascii_only`` keep only ASCII letters and spaces."""
+    """A comment as words and marker words, one space apart.
+
+    Addresses are replaced by their marker, and emoticons, symbol swearing and runs of punctuation by what
+    they express. Other signs and digits go; with ``ascii_only`` so do letters beyond A to Z. A null comment
+    gives an empty text.
+    """
     out = F.coalesce(text, F.lit(""))
-    for pattern, repl in NORMALIZE_STEPS:
-        out = F.regexp_replace(out, F.lit("(?U)" + pattern), F.lit(repl))
-    if ascii_only:
-        out = F.regexp_replace(out, F.lit(r"[^A-Za-z\s]"), F.lit(""))
-    return F.trim(F.regexp_replace(out, F.lit(r"\s+"), F.lit(" ")))
+    for marker, pattern in MARKERS.items():
+        out = F.regexp_replace(out, F.lit(f"(?i){pattern}" if marker == "_url_" else pattern), F.lit(f" {marker} "))
+    stretched = r"(?<![\p{L}_])(?=\p{L}*(\p{L})\1\1)(\p{L}+)"
+    out = F.regexp_replace(out, stretched, f"$2 {STRETCHED} ")
+    out = F.regexp_replace(out, r"(\p{L})\1{2,}", "$1")
+    out = F.regexp_replace(out, r"[^A-Za-z_\s]" if ascii_only else r"[^\p{L}_\s]", "")
+    out = F.regexp_replace(out, r"(?<!\S)(_[a-z]+_)(?!\S)|_", "$1 ")  # underscores stay in markers only
+    return F.trim(F.regexp_replace(out, r"\s+", " "))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import replay
+from tessera.operators.graph import connected_components
 from tessera.session import new_path, write_table
 from tessera.sources.tables import read_table
 
@@ -30,10 +31,9 @@ def apply_changes(edits: DataFrame, base: DataFrame | None = None) -> DataFrame:
             F.lit(None).cast("string").alias("value"), "address", "email", "phone",
         )
         e = seeded.unionByName(e)
-    renames = e.where((F.col("action") == "modify_name") & F.col("value").isNotNull()).select(F.col("name").alias("src"), F.col("value").alias("dst"))
-    nodes = e.select(F.col("name").alias("node")).unionByName(renames.select(F.col("dst").alias("node"))).distinct()
-    comps = replay.unit_components(nodes, renames)
-    grouped = e.join(comps.select(F.col("node").alias("name"), F.col("comp").alias("grp")), "name")
+    renames = e.where((F.col("action") == "modify_name") & F.col("value").isNotNull()).select(F.col("name").alias("a"), F.col("value").alias("b"))
+    linked = connected_components(renames).withColumnRenamed("node", "name")
+    grouped = e.join(linked, "name", "left").withColumn("grp", F.coalesce("component", "name")).drop("component")
     out = replay.replay_book(grouped)
     if base is not None:
         # contacts carried over from the base keep their own last_edit_id
@@ -62,7 +62,7 @@ def _initial_caps(low):
 
 def cards(snapshot: DataFrame) -> DataFrame:
     """Display name, initials and the e-mail's user and provider parts."""
-    tidy = F.regexp_replace(F.trim(F.col("name")), r"\s+", " ")
+    tidy = F.trim(F.regexp_replace(F.col("name"), r"\s+", " "))
     at = F.locate("@", F.reverse(F.col("email")))
     has_at = F.col("email").isNotNull() & F.col("email").contains("@")
     user = F.substring(F.col("email"), F.lit(1), F.length("email") - at)

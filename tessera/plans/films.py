@@ -30,8 +30,13 @@ def credits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_list(c: Column, schema: str) -> Column:
-    """Parse JSON text holding a list of records; null unless the text is a valid JSON list."""
-    return F.when(F.ltrim(c).startswith("["), F.from_json(c, schema))
+    """Parse JSON text holding a list of records; null unless the whole text is one valid JSON list.
+
+    The parser stops after the first value, so the text is put into a list of its own: whatever follows the
+    value then makes the outer list invalid or longer than one.
+    """
+    whole = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{schema}>")
+    return F.when(F.ltrim(c).startswith("[") & (F.size(whole) == 1), whole[0])
 
 
 def release_year(c: Column) -> Column:
@@ -177,12 +182,18 @@ def json_fields(spark: SparkSession, root: str, old: str = "Science Fiction", ne
     """First genre, keyword count, and genres with one genre name rewritten."""
     f = films(spark, root)
     g = parse_list(F.col("genres"), NAMED)
-    rewritten = F.to_json(F.transform(g, lambda x: x.withField("name", F.when(x["name"] == old, F.lit(new)).otherwise(x["name"]))))
+    fields = parse_list(F.col("genres"), "array<map<string, variant>>")
+    renamed = F.parse_json(F.to_json(F.array(F.lit(new))))
+
+    def rename(record):
+        is_old = lambda key, value: (key == "name") & (F.try_variant_get(value, "$", "string") == old)
+        return F.transform_values(record, lambda key, value: F.when(is_old(key, value), F.variant_get(renamed, "$[0]", "variant")).otherwise(value))
+
     return f.select(
         "film_id",
         F.get(g, 0)["name"].alias("first_genre"),
         F.size(parse_list(F.col("keywords"), NAMED)).alias("keyword_count"),
-        F.when(g.isNotNull(), rewritten).otherwise(F.col("genres")).alias("genres_out"),
+        F.coalesce(F.to_json(F.transform(fields, rename), {"ignoreNullFields": "false"}), F.col("genres")).alias("genres_out"),
     )
 
 

@@ -71,18 +71,19 @@ def _contexts(state: DataFrame) -> DataFrame:
         "suffix2", F.lower(F.substring("word", -2, 2)))
 
 
-def learn_corrections(tagged: DataFrame, rounds: int = 5, min_net: int = 1) -> DataFrame:
+def learn_corrections(tagged: DataFrame, min_net: int = 1) -> DataFrame:
     """Transformation-based learning (Brill 1995): greedily add the rule with the most net fixes.
 
     Rules change tag a to b in a context: the previous predicted tag, or the word's last two letters.
     ``tagged`` has (sid, pos, word, gold, pred). Each round scores every candidate rule of both
     templates by fixes minus breaks with grouped passes, keeps the best (ties by template, a, b,
-    context) and applies it to all tokens at once.
+    context) and applies it to all tokens at once, until no rule has ``min_net`` net fixes. Each round mends
+    at least that many tokens, so learning ends.
     """
     spark = tagged.sparkSession
     state = checkpoint(tagged.select("sid", "pos", "word", "gold", "pred"))
     rules = []
-    for r in range(1, rounds + 1):
+    while True:
         ctx = _contexts(state)
         scored = None
         for t in TEMPLATES:
@@ -94,7 +95,7 @@ def learn_corrections(tagged: DataFrame, rounds: int = 5, min_net: int = 1) -> D
         best = scored.withColumn("net", F.col("fixes") - F.col("breaks")).orderBy(F.col("net").desc(), "template", "a", "b", "c").first()
         if best is None or best["net"] < min_net:
             break
-        rules.append((r, best["template"], best["a"], best["b"], best["c"], int(best["fixes"]), int(best["breaks"]), int(best["net"])))
+        rules.append((len(rules) + 1, best["template"], best["a"], best["b"], best["c"], int(best["fixes"]), int(best["breaks"]), int(best["net"])))
         hit = (F.col("pred") == best["a"]) & (F.col(best["template"]) == best["c"])
         state = checkpoint(ctx.select("sid", "pos", "word", "gold", F.when(hit, F.lit(best["b"])).otherwise(F.col("pred")).alias("pred")))
     return spark.createDataFrame(rules, "round int, template string, from_tag string, to_tag string, context string, fixes bigint, breaks bigint, net bigint")

@@ -33,9 +33,6 @@ from tessera.session import checkpoint, new_path, persist_table, scratch_dir, wr
 
 SEED = 42
 TEST_SIZE = 0.2
-# Random-start k-means stops when an iteration moves the centres by a squared distance of at most
-# this (the data are standardised, so it is relative to unit variance).
-KMEANS_TOL = 1e-4
 
 
 # ---------------------------------------------------------------- preparation
@@ -220,8 +217,13 @@ def mlp_classifier(spark: SparkSession, root: str, hidden: list[int] | None = No
     """Feed-forward network (sigmoid hidden layers, softmax output) with test-side probabilities."""
     hidden = hidden or [16, 8]
     z = _assembled(scaled_sides(spark, root))
-    mlp = MultilayerPerceptronClassifier(labelCol=LABEL, layers=[len(MEASURES), *hidden, 2], seed=SEED, maxIter=300)
-    model = mlp.fit(z.where(F.col("side") == "train"))
+    train = checkpoint(z.where(F.col("side") == "train").withColumn("held", uniform(SEED + 1, F.col("sample_id")) < 0.25))
+    network = lambda steps: MultilayerPerceptronClassifier(labelCol=LABEL, layers=[len(MEASURES), *hidden, 2], seed=SEED, maxIter=steps)
+    right = F.avg((F.col("prediction") == F.col(LABEL)).cast("double"))
+    scores = {steps: network(steps).fit(train.where("NOT held")).transform(train.where("held")).agg(right).first()[0] or 0.0 for steps in (10, 30, 100, 300)}
+    # fewer steps unless more are worth it beyond the noise of the held-out part
+    noise = 1 / max(train.where("held").count(), 1) ** 0.5 / 2
+    model = network(min(steps for steps in scores if scores[steps] >= max(scores.values()) - noise)).fit(train)
     pred = model.transform(z.where(F.col("side") == "test")).withColumn("pa", vector_to_array("probability"))
     return pred.select("sample_id", F.col("pa")[0].alias("p0"), F.col("pa")[1].alias("p1"),
                        F.when(F.col("pa")[1] > F.col("pa")[0], 1).otherwise(0).alias("prediction"))
@@ -242,9 +244,8 @@ def perceptron_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_perceptron(x: DataFrame, epochs: int = 10, rate: float = 1.0) -> DataFrame:
-    data = x.select(F.array("x1", "x2").alias("v"), "y")
-    p = learners.averaged_rounds(data, "v", "y", {"w": np.zeros(2), "b": np.zeros(1)}, learners.perceptron_local(1, rate), epochs)
-    w1, w2, b = float(p["w"][0]), float(p["w"][1]), float(p["b"][0])
+    w, b = learners.perceptron(x.select(F.array("x1", "x2").alias("v"), "y"), "v", "y", rate, epochs)
+    w1, w2 = map(float, w)
     pred = F.when(F.lit(w1) * F.col("x1") + F.lit(w2) * F.col("x2") + F.lit(b) > 0, 1.0).otherwise(-1.0)
     err = x.agg(F.avg((pred != F.col("y")).cast("double")).alias("error_rate"))
     return err.select(F.lit(w1).alias("w1"), F.lit(w2).alias("w2"), F.lit(b).alias("b"), "error_rate")
@@ -398,18 +399,18 @@ def kmeans_best(spark: SparkSession, root: str, k: int = 10, restarts: int = 10,
     """k-means with several random starts; the start with the lowest inertia is kept."""
     data = persist_table(complete_standardized(spark, root), "water-complete")
     starts = kmeans.random_starts(data, "sample_id", "v", k, [seed + r for r in range(restarts)])
-    fits = kmeans.lloyd(data, "v", {str(s): c for s, c in starts.items()}, max_iter=300, tol=KMEANS_TOL)
+    fits = kmeans.lloyd(data, "v", {str(s): c for s, c in starts.items()})
     costs = kmeans.final_cost(data, "v", {n: f["centres"] for n, f in fits.items()})
     best = min(costs, key=lambda n: (costs[n]["inertia"], int(n)))
     out = kmeans.assign(data, "v", fits[best]["centres"])
     return out.select("sample_id", F.col("cluster").cast("int"), F.lit(float(costs[best]["inertia"])).alias("inertia"))
 
 
-def kmeans_from_seeds(spark: SparkSession, root: str, k: int = 3, max_iter: int = 100) -> DataFrame:
+def kmeans_from_seeds(spark: SparkSession, root: str, k: int = 3, max_iter: int | None = None) -> DataFrame:
     """Lloyd k-means from the k samples with the smallest ids until no centre moves."""
     data = persist_table(complete_standardized(spark, root), "water-complete")
     seeds = np.array([r["v"] for r in data.orderBy("sample_id").limit(k).collect()])
-    fit = kmeans.lloyd(data, "v", {"seeds": seeds}, max_iter=max_iter, tol=0.0)["seeds"]
+    fit = kmeans.lloyd(data, "v", {"seeds": seeds}, max_iter=max_iter)["seeds"]
     out = kmeans.assign(data, "v", fit["centres"])
     return out.select("sample_id", F.col("cluster").cast("int"), F.lit(int(fit["rounds"])).alias("rounds"))
 
@@ -424,7 +425,7 @@ def elbow_curve(spark: SparkSession, root: str, ks=range(1, 20), restarts: int =
     for k in ks:
         for s, c in kmeans.random_starts(data, "sample_id", "v", k, [seed + r for r in range(restarts)]).items():
             configs[f"{k}:{s}"] = c
-    fits = kmeans.lloyd(data, "v", configs, max_iter=300, tol=KMEANS_TOL)
+    fits = kmeans.lloyd(data, "v", configs)
     costs = kmeans.final_cost(data, "v", {n: f["centres"] for n, f in fits.items()})
     rows = []
     for k in ks:
@@ -482,7 +483,7 @@ def shuffle_split_scores(spark: SparkSession, root: str, splits: int = 10, test_
         members[name] = f"fit{s}"
         init = data.where(F.col(f"fit{s}")).withColumn("__u", uniform(seed * 1000 + s, F.col("sample_id"))).orderBy("__u", "sample_id").limit(k)
         configs[name] = np.array([r["v"] for r in init.collect()])
-    fits = kmeans.lloyd(data, "v", configs, max_iter=300, tol=KMEANS_TOL, member_cols=members)
+    fits = kmeans.lloyd(data, "v", configs, member_cols=members)
     rows = []
     for s in range(1, splits + 1):
         hold = kmeans.assign(data.where(~F.col(f"fit{s}")), "v", fits[str(s)]["centres"])
@@ -527,12 +528,13 @@ def semi_supervised_input(spark: SparkSession, root: str, per_class: int = 100,
 def self_train(data: DataFrame, estimator_factory, threshold: float = 0.8, inclusive: bool = False, max_iter: int = 10) -> DataFrame:
     """Adopt confident predictions as labels for good, refit, stop when nothing qualifies.
 
-    ``data`` has sample_id, features, y (null when unlabelled). Returns sample_id, source, label, round.
+    ``estimator_factory`` gets the number of rows of each fit. ``data`` has sample_id, features, y (null when unlabelled). Returns sample_id, source, label, round.
     """
     state = checkpoint(data.select("sample_id", "features", F.col("y").cast("double").alias("y"),
                                    F.when(F.col("y").isNotNull(), F.lit(0)).alias("round")))
     for it in range(1, max_iter + 1):
-        model = estimator_factory().setLabelCol("y").fit(state.where(F.col("y").isNotNull()))
+        known = state.where(F.col("y").isNotNull())
+        model = estimator_factory(known.count()).setLabelCol("y").fit(known)
         scored = model.transform(state.where(F.col("y").isNull())).withColumn("pmax", F.array_max(vector_to_array("probability")))
         ok = F.col("pmax") >= threshold if inclusive else F.col("pmax") > threshold
         adopted = scored.where(ok).select("sample_id", F.col("prediction").alias("new_y"))
@@ -547,7 +549,7 @@ def self_train(data: DataFrame, estimator_factory, threshold: float = 0.8, inclu
         F.col("y").cast("int").alias("label"), F.col("round").cast("int").alias("round"))
 
 
-def _tree5():
+def _tree5(rows: int):
     return DecisionTreeClassifier(featuresCol="features", maxDepth=5, seed=SEED)
 
 
@@ -560,11 +562,11 @@ def self_training(spark: SparkSession, root: str, threshold: float = 0.8, inclus
 def relabel_train(data: DataFrame, test: DataFrame, factory, threshold: float = 0.5, rounds: int = 10) -> DataFrame:
     """Each round relabels every unlabelled row from the previous model's P(1); returns test probabilities."""
     labelled = data.where(F.col("y").isNotNull())
-    model = factory().setLabelCol("y").fit(labelled.withColumn("y", F.col("y").cast("double")))
+    model = factory(labelled.count()).setLabelCol("y").fit(labelled.withColumn("y", F.col("y").cast("double")))
     for _ in range(rounds - 1):
         relabelled = _p1(model.transform(data.where(F.col("y").isNull()))).withColumn("y", F.when(F.col("p1") >= threshold, 1.0).otherwise(0.0))
         full = checkpoint(labelled.withColumn("y", F.col("y").cast("double")).select("features", "y").unionByName(relabelled.select("features", "y")))
-        model = factory().setLabelCol("y").fit(full)
+        model = factory(full.count()).setLabelCol("y").fit(full)
     pred = _p1(model.transform(test))
     return pred.select("sample_id", F.col("p1").alias("probability"), F.when(F.col("p1") >= 0.5, 1).otherwise(0).alias("prediction"))
 
@@ -576,34 +578,42 @@ def _test_side(spark, root) -> DataFrame:
 def relabel_training(spark: SparkSession, root: str, threshold: float = 0.5, rounds: int = 10) -> DataFrame:
     """Semi-supervised logistic regression that relabels every unlabelled sample each round."""
     data = _assembled(semi_supervised_input(spark, root))
-    n = data.count()
-    return relabel_train(data, _test_side(spark, root), lambda: logistic_model(n=n), threshold, rounds)
+    return relabel_train(data, _test_side(spark, root), lambda n: logistic_model(n=n), threshold, rounds)
 
 
-def pessimistic_train(data: DataFrame, test: DataFrame, factory, rounds: int = 5, step: float = 0.5) -> DataFrame:
+def pessimistic_train(data: DataFrame, test: DataFrame, factory, step: float = 0.5, tolerance: float = 0.01) -> DataFrame:
     """Contrastive pessimistic likelihood training (after Loog 2016), as alternating steps.
 
-    Unlabelled rows carry soft labels q. Each round fits a weighted model where a soft label gives
-    class ``q >= 0.5`` with weight ``max(q, 1 - q)``, then moves q towards the labelling the model
-    finds least likely (the pessimistic choice), clipped to [0, 1].
+    The contrast is with the model fitted on labelled rows alone. Unlabelled rows carry soft labels q. Each
+    round fits a model on them, then moves every q against the gain in log-likelihood that class 1 has over
+    class 0 compared with the labelled-only model, so that the labels leave the least to be gained. Steps
+    shrink with the rounds, and training ends when labels move by less than ``tolerance`` on average.
     """
     labelled = data.where(F.col("y").isNotNull()).select("features", F.col("y").cast("double").alias("y"), F.lit(1.0).alias("w"))
-    soft = checkpoint(data.where(F.col("y").isNull()).select("sample_id", "features", F.lit(0.5).alias("q")))
-    model = factory().setLabelCol("y").setWeightCol("w").fit(labelled)
-    for _ in range(rounds):
-        scored = _p1(model.transform(soft)).withColumn("q", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("q") + F.lit(step) * (0.5 - F.col("p1")))))
-        soft = checkpoint(scored.select("sample_id", "features", "q"))
-        hard = soft.select("features", F.when(F.col("q") >= 0.5, 1.0).otherwise(0.0).alias("y"), F.greatest("q", 1 - F.col("q")).alias("w"))
-        model = factory().setLabelCol("y").setWeightCol("w").fit(labelled.unionByName(hard))
+    rows = data.count()
+    fit = lambda df, n: factory(n).setLabelCol("y").setWeightCol("w").fit(df)
+    log_odds = lambda p: F.log(F.greatest(p, F.lit(1e-12))) - F.log(F.greatest(1 - p, F.lit(1e-12)))
+    alone = fit(labelled, labelled.count())
+    soft = _p1(alone.transform(data.where(F.col("y").isNull()).select("sample_id", "features")))
+    soft = checkpoint(soft.select("sample_id", "features", log_odds(F.col("p1")).alias("alone"), F.col("p1").alias("q")))
+    model, rounds, moved = alone, 0, 1.0
+    while moved >= tolerance and not soft.isEmpty():
+        rounds += 1
+        both = soft.select("features", F.explode(F.array(F.struct(F.lit(1.0).alias("y"), F.col("q").alias("w")), F.struct(F.lit(0.0).alias("y"), (1 - F.col("q")).alias("w")))).alias("l"))
+        model = fit(labelled.unionByName(both.select("features", "l.y", "l.w").where("w > 0")), rows)
+        gain = log_odds(F.col("p1")) - F.col("alone")
+        new = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("q") - step / rounds * gain))
+        scored = checkpoint(_p1(model.transform(soft)).select("sample_id", "features", "alone", new.alias("q"), F.abs(new - F.col("q")).alias("moved")))
+        moved = scored.agg(F.avg("moved")).first()[0]
+        soft = scored.drop("moved")
     pred = _p1(model.transform(test))
     return pred.select("sample_id", F.col("p1").alias("probability"), F.when(F.col("p1") >= 0.5, 1).otherwise(0).alias("prediction"))
 
 
-def pessimistic_training(spark: SparkSession, root: str, rounds: int = 5) -> DataFrame:
+def pessimistic_training(spark: SparkSession, root: str) -> DataFrame:
     """Pessimistic semi-supervised logistic regression; test-side probabilities."""
     data = _assembled(semi_supervised_input(spark, root))
-    n = data.count()
-    return pessimistic_train(data, _test_side(spark, root), lambda: logistic_model(n=n), rounds)
+    return pessimistic_train(data, _test_side(spark, root), lambda n: logistic_model(n=n))
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -612,7 +622,6 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     train, test = imp.where(F.col("side") == "train"), imp.where(F.col("side") == "test")
     n_test = test.count()
     semi = _assembled(semi_supervised_input(spark, root))
-    n_semi = semi.count()
 
     def acc(pred: DataFrame) -> float:
         r = pred.agg(F.avg((F.col("prediction").cast("int") == F.col(LABEL)).cast("double"))).first()[0]
@@ -622,12 +631,13 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     for depth in (1, 30):
         m = DecisionTreeClassifier(labelCol=LABEL, maxDepth=depth, seed=SEED).fit(train)
         rows.append((f"tree_depth_{depth}", acc(m.transform(test))))
-    sup = logistic_model(n=100).setLabelCol("y").fit(semi.where(F.col("y").isNotNull()).withColumn("y", F.col("y").cast("double")))
+    given = semi.where(F.col("y").isNotNull()).withColumn("y", F.col("y").cast("double"))
+    sup = logistic_model(n=given.count()).setLabelCol("y").fit(given)
     rows.append(("logistic_supervised", acc(sup.transform(test))))
-    st = self_train(semi, lambda: logistic_model(n=n_semi))
+    st = self_train(semi, lambda n: logistic_model(n=n))
     st_train = semi.join(st.where(F.col("label").isNotNull()).select("sample_id", F.col("label").cast("double").alias("y2")), "sample_id")
-    st_model = logistic_model(n=n_semi).setLabelCol("y2").fit(st_train)
+    st_model = logistic_model(n=st_train.count()).setLabelCol("y2").fit(st_train)
     rows.append(("logistic_self_trained", acc(st_model.transform(test))))
-    rl = relabel_train(semi, test, lambda: logistic_model(n=n_semi)).join(test.select("sample_id", LABEL), "sample_id")
+    rl = relabel_train(semi, test, lambda n: logistic_model(n=n)).join(test.select("sample_id", LABEL), "sample_id")
     rows.append(("logistic_relabel", acc(rl)))
     return spark.createDataFrame([(c, a, n_test) for c, a in rows], "candidate string, accuracy double, n_test bigint")

@@ -83,7 +83,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -95,7 +95,7 @@ def ship_package(spark: SparkSession) -> None:
     is built in a private staging folder on the driver and uploaded with the Hadoop file system API.
     """
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     import shutil

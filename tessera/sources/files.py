@@ -16,12 +16,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
 
 def read_messy_csv(spark: SparkSession, path: str, names: list[str], na_tokens=("", "NA", "NULL", "#NA", "not available"),
                    sep: str = ",", header_line: str | None = None) -> DataFrame:
-    """Delimited text read as strings: lines before and including the header line (recognised by its
-    content, not its position) are dropped, and placeholder tokens become null. Cast with ``try_cast``."""
+    """Delimited text read as strings, placeholder tokens as null. Cast with ``try_cast``.
+
+    With ``header_line``, the first field of the header, each file's rows up to and including its first row that
+    begins with it are dropped; later rows of that content are data. A file without such a row is kept whole.
+    """
     raw = spark.read.option("sep", sep).option("escape", '"').schema(", ".join(f"`{n}` string" for n in names)).csv(path)
     if header_line is not None:
-        first = names[0]
-        raw = raw.where(F.col(f"`{first}`").isNull() | (F.trim(F.col(f"`{first}`")) != header_line))
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        raw = raw.select("*", F.col("_metadata.file_path").alias("__file"), place.alias("__at"))
+        header = raw.where(F.trim(F.col(f"`{names[0]}`")) == header_line).groupBy("__file").agg(F.min("__at").alias("__header"))
+        raw = raw.join(header, "__file", "left").where("__header IS NULL OR __at > __header")
     return raw.select(*[F.when(F.trim(F.col(f"`{n}`")).isin(list(na_tokens)), None).otherwise(F.col(f"`{n}`")).alias(n) for n in names])
 
 
