@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in runs of about this many bytes, which keeps the temporary arrays small.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -68,7 +68,7 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 * RUN_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 8 * RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches in slices of about ``size`` bytes of text, so that what is made from them stays small."""
     for batch in batches:
         _, at = text_buffers(batch.column(column))
@@ -77,6 +77,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             last = min(max(int(np.searchsorted(at, at[first] + size, side="right")) - 1, first + 1), len(batch))
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()  # the worker lives on and shares its machine with others
 
 
 def runs(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
