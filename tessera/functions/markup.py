@@ -15,6 +15,18 @@ from pyspark.sql.functions import pandas_udf
 
 SKIPPED = {"script", "style", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+# Elements whose start ends an open element of the first set, unless one of the second set lies between.
+_AFTER_P = (({"p"}, {"button", "table", "td", "th", "caption", "object"}),)
+IMPLIED_ENDS = {
+    **dict.fromkeys("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split(), _AFTER_P),
+    "li": (({"li"}, {"ul", "ol"}), *_AFTER_P),
+    "dt": (({"dt", "dd"}, {"dl"}), *_AFTER_P),
+    "dd": (({"dt", "dd"}, {"dl"}), *_AFTER_P),
+    "option": (({"option"}, {"select"}),),
+    "td": (({"td", "th"}, {"tr", "table"}),),
+    "th": (({"td", "th"}, {"tr", "table"}),),
+    "tr": (({"tr"}, {"table"}),),
+}
 _SPACE = re.compile(r"[\s ]+")
 
 
@@ -36,23 +48,25 @@ class _TextParser(HTMLParser):
         self.done = False
 
     def handle_starttag(self, tag, attrs):
+        for closed, bounds in IMPLIED_ENDS.get(tag, ()):
+            inner = next((t for t in reversed(self.stack) if t in closed or t in bounds), None)
+            if inner in closed:
+                self.handle_endtag(inner)
+        if self.css_class and not self.found and self.css_class in (dict(attrs).get("class") or "").split():
+            self.found = True
+            if tag in VOID:
+                self.done = True
+            else:
+                self.target_depth = len(self.stack) + 1
         if tag in VOID:
             return
         self.stack.append(tag)
         if tag in SKIPPED:
             self.skip_depth += 1
-        if self.css_class and not self.found:
-            classes = (dict(attrs).get("class") or "").split()
-            if self.css_class in classes:
-                self.found = True
-                self.target_depth = len(self.stack)
 
     def handle_startendtag(self, tag, attrs):
-        if self.css_class and not self.found:
-            classes = (dict(attrs).get("class") or "").split()
-            if self.css_class in classes:
-                self.found = True
-                self.done = True
+        # a slash before the bracket ends no HTML element
+        self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         if tag not in self.stack:
