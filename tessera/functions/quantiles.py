@@ -1,136 +1,83 @@
-"""Exact, linearly interpolated quantiles without holding a whole column in one task.
-
-Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer, and
-``percentile_approx`` returns a data value with a rank error. Here the rank is narrowed instead:
-``percentile_approx`` over a grid brackets each target rank, one counting job finds how many values
-lie below the bracket, and the loop repeats inside the bracket until it holds at most ``limit``
-distinct values. Only those small value histograms reach the driver. The answer is the exact
-quantile at 0-based position ``p * (n - 1)`` of the sorted non-null, non-NaN values.
+"""Exact, linearly interpolated quantiles of columns of any size, in a few passes.
+
+Approximate percentiles give up to a thousand values of a column that lie at even ranks. One counting pass then
+tells how many values equal each of them and how many lie in between. A rank that falls on one of the values is
+settled, however often it repeats; for the others the gap they fall into is refined in the same way, which
+leaves about a thousandth of the rows. All columns and probabilities share the passes, and the driver gets
+one number for each value and gap.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import ship_package
+
 _GRID = [i / 1000 for i in range(1001)]
 
 
-def _long_form(df: DataFrame, cols: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(i).alias("k"), F.col(f"`{c}`").cast("double").alias("v")) for i, c in enumerate(cols)])
-    return (
-        df.select(F.explode(pairs).alias("r"))
-        .select("r.k", "r.v")
-        .where(F.col("v").isNotNull() & ~F.isnan("v"))
-    )
-
-
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], limit: int = 10_000,
-                    max_rounds: int = 8) -> dict[str, list[float | None]]:
-    """Exact quantiles of each column at each probability; None for a column with no values."""
-    spark = df.sparkSession
-    long = _long_form(df, cols)
-    counts = long.groupBy("k").count().collect()
-    n_of = {r["k"]: r["count"] for r in counts}
-    targets = {}
-    for k in range(len(cols)):
-        n = n_of.get(k, 0)
-        for j, p in enumerate(probs):
-            if n == 0:
-                continue
-            pos = p * (n - 1)
-            r0 = int(math.floor(pos))
-            targets[(k, j)] = {"r0": r0, "r1": min(r0 + 1, n - 1), "frac": pos - r0,
-                               "lo": -math.inf, "hi": math.inf, "below": 0, "m": n}
-    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
-    for _ in range(max_rounds):
-        if not targets:
-            break
-        small = {t: s for t, s in targets.items() if s["m"] <= limit}
-        big = {t: s for t, s in targets.items() if s["m"] > limit}
-        if small:
-            _resolve(spark, long, small, result, cols)
-            for t in small:
-                targets.pop(t)
-        if big:
-            _narrow(spark, long, big)
-    if targets:
-        _resolve(spark, long, targets, result, cols)
-    return result
-
-
-def _brackets(spark, states: dict):
-    """One row per distinct (column, lo, hi) bracket; targets sharing a bracket share its data."""
-    order = list(states.items())
-    ids: dict = {}
-    target_bid = []
-    for (k, _j), s in order:
-        key = (k, float(s["lo"]), float(s["hi"]))
-        target_bid.append(ids.setdefault(key, len(ids)))
-    rows = [(bid, k, lo, hi) for (k, lo, hi), bid in ids.items()]
-    return spark.createDataFrame(rows, "tid int, k int, lo double, hi double"), order, target_bid
-
-
-def _resolve(spark, long: DataFrame, states: dict, result, cols) -> None:
-    brackets, order, target_bid = _brackets(spark, states)
-    hist = (
-        long.join(F.broadcast(brackets), "k")
-        .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy("tid", "v").count()
-        .collect()
-    )
-    by_tid: dict[int, list] = {}
-    for r in hist:
-        by_tid.setdefault(r["tid"], []).append((r["v"], r["count"]))
-    sorted_hist = {tid: sorted(vals) for tid, vals in by_tid.items()}
-    for ((k, j), s), bid in zip(order, target_bid):
-        values = sorted_hist.get(bid, [])
-        a = _value_at(values, s["r0"] - s["below"])
-        b = _value_at(values, s["r1"] - s["below"])
-        result[cols[k]][j] = a + (b - a) * s["frac"] if s["frac"] else a
-
-
-def _value_at(values, rank):
-    seen = 0
-    for v, c in values:
-        seen += c
-        if rank < seen:
-            return v
-    raise ValueError("rank outside the bracket")
-
-
-def _narrow(spark, long: DataFrame, states: dict) -> None:
-    brackets, order, target_bid = _brackets(spark, states)
-    inside = long.join(F.broadcast(brackets), "k").where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    grids = {r["tid"]: r["g"] for r in inside.groupBy("tid").agg(F.percentile_approx("v", _GRID, 10000).alias("g")).collect()}
-    for (_t, s), bid in zip(order, target_bid):
-        g = grids[bid]
-        f0 = (s["r0"] - s["below"]) / s["m"]
-        f1 = (s["r1"] - s["below"]) / s["m"]
-        i0 = max(0, int(math.floor(f0 * 1000)) - 3)
-        i1 = min(1000, int(math.ceil(f1 * 1000)) + 3)
-        s["new_lo"] = g[i0] if i0 > 0 else s["lo"]
-        s["new_hi"] = g[i1] if i1 < 1000 else s["hi"]
-    rows = [(tid, k, float(s["lo"]), float(s["new_lo"]), float(s["new_hi"])) for tid, ((k, _j), s) in enumerate(order)]
-    nb = spark.createDataFrame(rows, "tid int, k int, old_lo double, lo double, hi double")
-    stats = {
-        r["tid"]: r
-        for r in long.join(F.broadcast(nb), "k")
-        .groupBy("tid")
-        .agg(
-            F.count_if((F.col("v") >= F.col("old_lo")) & (F.col("v") < F.col("lo"))).alias("skip"),
-            F.count_if((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).alias("m"),
-        )
-        .collect()
-    }
-    for tid, (_t, s) in enumerate(order):
-        st = stats[tid]
-        below = s["below"] + st["skip"]
-        if below <= s["r0"] and s["r1"] < below + st["m"]:
-            s.update(lo=s["new_lo"], hi=s["new_hi"], below=below, m=st["m"])
-        # otherwise keep the old bracket; the next round resolves or narrows it again
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """The quantile at 0-based position ``p * (n - 1)`` of each column's sorted values, for each probability.
+
+    Null and NaN don't count; a column without values gives None.
+    """
+    ship_package(df.sparkSession)
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(f"c{k}") for k, c in enumerate(cols)])
+    known = [np.zeros(0) for _ in cols]  # values that split a column into places: gaps are even, values odd
+
+    def places(batches: Iterator[pa.RecordBatch], known: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for k, split in enumerate(known):
+                v = batch.column(k).drop_null().to_numpy(zero_copy_only=False)
+                v = v[~np.isnan(v)]
+                yield k, v, np.searchsorted(split, v, "left") + np.searchsorted(split, v, "right")
+
+    def count(known: list[np.ndarray]) -> list[np.ndarray]:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = [np.zeros(2 * len(split) + 1, np.int64) for split in known]
+            for k, _, place in places(batches, known):
+                totals[k] += np.bincount(place, minlength=len(totals[k]))
+            for k, total in enumerate(totals):
+                at = np.flatnonzero(total)
+                yield pa.RecordBatch.from_pydict({"k": pa.array(np.full(len(at), k, np.int32)), "place": pa.array(at), "n": pa.array(total[at])})
+
+        out = [np.zeros(2 * len(split) + 1, np.int64) for split in known]
+        for r in values.mapInArrow(read, "k int, place long, n long").groupBy("k", "place").agg(F.sum("n").alias("n")).collect():
+            out[r["k"]][r["place"]] = r["n"]
+        return out
+
+    def refine(gaps: set[tuple[int, int]], known: list[np.ndarray]) -> list[np.ndarray]:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for k, v, place in places(batches, known):
+                keep = np.isin(place, [gap for column, gap in gaps if column == k])
+                yield pa.RecordBatch.from_pydict({"k": pa.array(np.full(keep.sum(), k, np.int32)), "place": pa.array(place[keep].astype(np.int64)), "v": pa.array(v[keep])})
+
+        found = values.mapInArrow(read, "k int, place long, v double").groupBy("k", "place").agg(F.percentile_approx("v", _GRID, 10_000).alias("g")).collect()
+        return [np.unique(np.concatenate([split, *[r["g"] for r in found if r["k"] == k]])) for k, split in enumerate(known)]
+
+    gaps = {(k, 0) for k in range(len(cols))}
+    while gaps:
+        known = refine(gaps, known)
+        counts = count(known)
+        gaps, out = set(), {}
+        for k, (name, n) in enumerate(zip(cols, counts)):
+            total, ends, out[name] = int(n.sum()), np.cumsum(n), [None] * len(probs)
+            for j, p in enumerate(probs if total else []):
+                position = p * (total - 1)
+                low = int(np.floor(position))
+                both = np.searchsorted(ends, [low, min(low + 1, total - 1)], side="right")
+                if position == low:
+                    both[1] = both[0]
+                gaps |= {(k, int(place)) for place in both if place % 2 == 0}
+                if (both % 2).all():
+                    a, b = known[k][both // 2]
+                    out[name][j] = float(a + (b - a) * (position - low)) if a != b else float(a)
+    return out
 
 
 def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:

@@ -1,11 +1,10 @@
 """Exact nearest-neighbour and radius joins between a query table and a point table.
 
-Both sides are cut into hash blocks. Every (query block, point block) pair meets in one task
-(``cogroup`` + ``applyInPandas``), where NumPy computes the block's distance matrix in slices and
-keeps only each query's k best points (or, for a radius, the per-class counts in range). The
-shuffle moves each query row once per point block and each point row once per query block, and no
-task holds more than one block of each side, whatever the data size. The per-block winners are
-merged with a group limit. Results are exact: ties in distance go to the smaller point id.
+Points are dealt to cells by position: median splits along the widest feature, learned from a bounded sample.
+A query visits only the cells whose bounding box lies within its reach. For a radius that is the radius; for the
+k nearest it is the distance of the k-th point in the query's own cell. Cells with many rows are cut into blocks,
+so no task holds more than one block of each side. Inside a task NumPy computes distances in slices. Results are
+exact: ties in distance go to the smaller point id.
 """
 
 from __future__ import annotations
@@ -18,25 +17,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordered import top_k
-from tessera.session import ship_package
+from tessera.session import persist_table, ship_package
 
 QUERY_BLOCK = 4_000
 POINT_BLOCK = 20_000
 SLICE = 512
+#: Points that the splits are learned from, for each cell.
+SAMPLE_PER_CELL = 32
+
+
+class _Cells:
+    """A balanced tree of splits in heap order; its leaves are the cells."""
+
+    def __init__(self, sample: np.ndarray, depth: int):
+        self.depth = depth
+        self.features, self.values = np.zeros(2**depth - 1, np.int64), np.zeros(2**depth - 1)
+        parts = {0: sample}
+        for node in range(2**depth - 1):
+            rows = parts.pop(node)
+            if len(rows):
+                self.features[node] = np.argmax(rows.max(axis=0) - rows.min(axis=0))
+                self.values[node] = np.median(rows[:, self.features[node]])
+            above = rows[:, self.features[node]] > self.values[node]
+            parts[2 * node + 1], parts[2 * node + 2] = rows[~above], rows[above]
+
+    def of(self, x: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(x), np.int64)
+        for _ in range(self.depth):
+            node = 2 * node + 1 + (x[np.arange(len(x)), self.features[node]] > self.values[node])
+        return node - (2**self.depth - 1)
+
+
+def _placed(points: DataFrame, pid: str, features: list[str], label: str) -> tuple[DataFrame, _Cells]:
+    """Points with their cell, written."""
+    ship_package(points.sparkSession)
+    vec = F.array(*[F.col(f).cast("double") for f in features])
+    rows = points.select(F.col(pid).alias("pid"), vec.alias("pv"), F.col(label).cast("int").alias("plabel"))
+    depth = max(0, math.ceil(math.log2(max(1, rows.count()) / POINT_BLOCK)))
+    sample = rows.orderBy(F.xxhash64("pid")).limit(SAMPLE_PER_CELL * 2**depth).select("pv").toPandas()["pv"] if depth else []
+    cells = _Cells(np.stack(sample) if len(sample) else np.zeros((0, len(features))), depth)
+    return persist_table(_with_cell(rows, "pv", cells), "placed-points"), cells
 
 
-def _blocked(queries: DataFrame, points: DataFrame, qid: str, pid: str, features: list[str], label: str):
-    spark = queries.sparkSession
-    ship_package(spark)
-    nq, npts = queries.count(), points.count()
-    bq, bp = max(1, math.ceil(nq / QUERY_BLOCK)), max(1, math.ceil(npts / POINT_BLOCK))
-    vec = F.array(*[F.col(f).cast("double") for f in features])
-    q = queries.select(F.col(qid).alias("qid"), vec.alias("qv"), F.pmod(F.xxhash64(qid), F.lit(bq)).alias("qb"))
-    p = points.select(F.col(pid).alias("pid"), vec.alias("pv"), F.col(label).cast("int").alias("plabel"),
-                      F.pmod(F.xxhash64(pid), F.lit(bp)).alias("pb"))
-    q_rep = q.crossJoin(F.broadcast(spark.range(bp).select(F.col("id").alias("pb"))))
-    p_rep = p.crossJoin(F.broadcast(spark.range(bq).select(F.col("id").alias("qb"))))
-    return q_rep.groupBy("qb", "pb").cogroup(p_rep.groupBy("qb", "pb"))
+def _with_cell(rows: DataFrame, vector: str, cells: _Cells) -> DataFrame:
+    def place(batches):
+        for pdf in batches:
+            yield pdf.assign(cell=cells.of(np.stack(pdf[vector])) if len(pdf) else np.zeros(0, np.int64))
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    return rows.mapInPandas(place, f"{fields}, cell long")
+
+
+def _visits(queries: DataFrame, placed: DataFrame, n: int) -> DataFrame:
+    """A row for each query (qid, qv, reach, own cell) and other cell within its reach."""
+    corner = lambda f: F.array(*[f(F.col("pv")[i]) for i in range(n)])
+    boxes = placed.groupBy("cell").agg(corner(F.min).alias("low"), corner(F.max).alias("high")).toPandas()
+    shared = queries.sparkSession.sparkContext.broadcast((boxes["cell"].to_numpy(), np.array(boxes["low"].tolist()), np.array(boxes["high"].tolist())))
+
+    def visit(batches):
+        cell, low, high = shared.value
+        for pdf in batches:
+            for i in range(0, len(pdf) if len(cell) else 0, SLICE):
+                part = pdf.iloc[i : i + SLICE]
+                x = np.stack(part["qv"])[:, None, :]
+                away = np.sqrt((np.maximum(np.maximum(low - x, x - high), 0) ** 2).sum(axis=2))
+                q, c = np.nonzero((away <= part["reach"].to_numpy()[:, None] * (1 + 1e-9)) & (cell != part["cell"].to_numpy()[:, None]))
+                yield part.iloc[q][["qid", "qv"]].assign(cell=cell[c])
+
+    return queries.mapInPandas(visit, "qid long, qv array<double>, cell long")
+
+
+def _met(visits: DataFrame, placed: DataFrame):
+    """Queries and points of each cell, block by block."""
+    def cut(rows: DataFrame, size: int, key: str, own: str, blocks: str) -> tuple[DataFrame, DataFrame]:
+        sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(blocks))
+        return rows.join(sizes, "cell").withColumn(own, F.pmod(F.xxhash64(key), F.col(blocks))).drop(blocks), sizes
+
+    q, q_sizes = cut(visits, QUERY_BLOCK, "qid", "qb", "qn")
+    p, p_sizes = cut(placed, POINT_BLOCK, "pid", "pb", "pn")
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    q = q.join(p_sizes, "cell").withColumn("pb", each("pn")).drop("pn")
+    p = p.join(q_sizes, "cell").withColumn("qb", each("qn")).drop("qn")
+    return q.groupBy("cell", "qb", "pb").cogroup(p.groupBy("cell", "qb", "pb"))
 
 
 def _matrix(series) -> np.ndarray:
@@ -71,9 +133,17 @@ def knn_join(queries: DataFrame, points: DataFrame, qid: str, pid: str, features
                 out.extend(zip([qv] * len(sel), pids[sel], exact[order], labels[sel]))
         return pd.DataFrame(out, columns=cols)
 
-    cand = _blocked(queries, points, qid, pid, features, label).applyInPandas(
-        block, "qid long, pid long, distance double, plabel int")
-    ranked = top_k(cand, ["qid"], [F.col("distance").asc(), F.col("pid").asc()], k)
+    kind = "qid long, pid long, distance double, plabel int"
+    placed, cells = _placed(points, pid, features, label)
+    asked = queries.select(F.col(qid).alias("qid"), F.array(*[F.col(f).cast("double") for f in features]).alias("qv"))
+    asked = persist_table(_with_cell(asked, "qv", cells), "placed-queries")
+    near = persist_table(_met(asked, placed).applyInPandas(block, kind), "near-points")
+    if cells.depth:
+        best = top_k(near, ["qid"], [F.col("distance").asc(), F.col("pid").asc()], k).groupBy("qid")
+        reach = best.agg(F.when(F.count("*") == k, F.max("distance")).alias("reach"))
+        reach = asked.join(reach, "qid", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
+        near = near.union(_met(_visits(reach, placed, len(features)), placed).applyInPandas(block, kind))
+    ranked = top_k(near, ["qid"], [F.col("distance").asc(), F.col("pid").asc()], k)
     return ranked.select(F.col("qid").alias(qid), F.col("pid").alias("neighbor_id"), "distance", "plabel", "rank")
 
 
@@ -105,5 +175,7 @@ def radius_counts(queries: DataFrame, points: DataFrame, qid: str, pid: str, fea
                     out.append((qpdf["qid"].iat[s + i], int(c), int(n[i])))
         return pd.DataFrame(out, columns=cols)
 
-    counts = _blocked(queries, points, qid, pid, features, label).applyInPandas(block, "qid long, plabel int, n long")
+    placed, _ = _placed(points, pid, features, label)
+    asked = queries.select(F.col(qid).alias("qid"), F.array(*[F.col(f).cast("double") for f in features]).alias("qv"), F.lit(float(eps)).alias("reach"), F.lit(-1).cast("long").alias("cell"))
+    counts = _met(_visits(asked, placed, len(features)), placed).applyInPandas(block, "qid long, plabel int, n long")
     return counts.groupBy(F.col("qid").alias(qid), "plabel").agg(F.sum("n").alias("n"))

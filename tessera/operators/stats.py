@@ -176,7 +176,7 @@ def histogram(df: DataFrame, cols: list[str], by: str, bins: int = 10) -> DataFr
     )
     classes = clean.select("__by").distinct()
     grid = (
-        ranges.crossJoin(F.broadcast(classes))
+        classes.crossJoin(F.broadcast(ranges))
         .crossJoin(F.broadcast(df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))))
         .select(
             "measure",

@@ -97,16 +97,23 @@ def ballot_tally(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ballot_audit(spark: SparkSession, root: str) -> DataFrame:
-    """One row accounting for every ballot: rows, distinct ballots, repeats and each class."""
+    """One row accounting for every ballot: rows, distinct ballots, repeats and each class.
+
+    Ballots are read once: each carries its number of copies, and each name the sums of its ballots.
+    """
     signups, ballots = read_table(spark, root, "voter_signups"), read_table(spark, root, "ballots")
-    rows = ballots.agg(F.count(F.lit(1)).alias("rows"))
-    classes = classify_ballots(signups, ballots).agg(
-        F.count(F.lit(1)).alias("ballots"),
-        *[F.count_if(F.col("status") == s).alias(s) for s in ("unregistered", "invalid", "refused", "counted")],
-    )
-    return rows.crossJoin(classes).select(
-        "rows", "ballots", (F.col("rows") - F.col("ballots")).alias("repeats"), "unregistered", "invalid", "refused", "counted"
-    )
+    distinct = ballots.groupBy("ballot_id").agg(F.count("*").alias("rows"), F.first("username").alias("username"), F.first("choice").alias("choice"))
+    names = distinct.groupBy("username").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("ballots"), F.count_if(F.col("choice").isin(list(OPTIONS))).alias("valid"))
+    names = names.join(signups.select("username").distinct().withColumn("known", F.lit(True)), "username", "left")
+    total = lambda value, name: F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name)
+    of_known = lambda value: F.when(F.col("known"), value).otherwise(0)
+    return names.agg(
+        total("rows", "rows"), total("ballots", "ballots"), total(F.col("rows") - F.col("ballots"), "repeats"),
+        total(F.when(F.col("known").isNull(), F.col("ballots")), "unregistered"),
+        total(of_known(F.col("ballots") - F.col("valid")), "invalid"),
+        total(of_known(F.greatest(F.col("valid") - 1, F.lit(0))), "refused"),
+        total(of_known(F.least(F.col("valid"), F.lit(1))), "counted"))
 
 
 def poll_name_sets(spark: SparkSession, root: str) -> DataFrame:

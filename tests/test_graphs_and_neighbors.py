@@ -72,3 +72,20 @@ def test_radius_counts_match_brute_force(spark, monkeypatch):
         for c in (0, 1):
             n = int((inside & (labels == c)).sum())
             assert got.get((1000 + i, c), 0) == n
+
+
+@pytest.mark.parametrize("block", [20_000, 40])
+def test_neighbours_across_cells(spark, monkeypatch, block):
+    """A dense knot, repeated points and far ones, in one cell and in many."""
+    monkeypatch.setattr(neighbors, "POINT_BLOCK", block)
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=(300, 3)), np.repeat(rng.normal(size=(1, 3)), 90, axis=0), 50 + rng.normal(size=(30, 3))])
+    rows = [(k, *map(float, v), k % 2) for k, v in enumerate(x)]
+    points = spark.createDataFrame(rows, "id long, a double, b double, c double, y int")
+    asked = points.where("id % 7 = 0")
+    got = {(r.id, r["rank"]): r.neighbor_id for r in neighbors.knn_join(asked, points, "id", "id", ["a", "b", "c"], "y", 5).collect()}
+    near = {(r.id, r.plabel): r.n for r in neighbors.radius_counts(asked, points, "id", "id", ["a", "b", "c"], "y", 0.7).collect()}
+    for k in range(0, len(x), 7):
+        d = np.sqrt(((x - x[k]) ** 2).sum(axis=1))
+        assert [got[k, r] for r in range(1, 6)] == np.lexsort((np.arange(len(x)), d))[:5].tolist()
+        assert [near.get((k, y), 0) for y in (0, 1)] == [int((d[y::2] <= 0.7).sum()) for y in (0, 1)]

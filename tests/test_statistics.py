@@ -31,15 +31,14 @@ def test_even_median_interpolates(spark):
     assert clean.medians(df, ["x"])["x"] == 2.5
 
 
-@pytest.mark.parametrize("limit", [5, 50_000])
-def test_exact_quantiles_match_numpy_with_ties_nan_and_nulls(spark, limit):
+def test_exact_quantiles_match_numpy_with_ties_nan_and_nulls(spark):
     rng = np.random.default_rng(7)
     vals = np.round(rng.normal(size=3000), 2)
     vals[:900] = 0.25  # a third of the rows share one value
     rows = [(float(v),) for v in vals] + [(None,), (float("nan"),)]
     df = spark.createDataFrame(rows, "x double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.9, 0.999, 1.0]
-    got = exact_quantiles(df, ["x"], probs, limit=limit)["x"]
+    got = exact_quantiles(df, ["x"], probs)["x"]
     want = [float(np.quantile(vals, p)) for p in probs]
     assert got == pytest.approx(want, abs=1e-12)
 
