@@ -93,27 +93,6 @@ class TreeCodec:
         return self._encoding.decode_bytes(ids.tolist()).decode("utf-8", errors="replace")
 
 
-_CODECS: dict[int, TreeCodec] = {}
-
-
-def _codec(description) -> TreeCodec:
-    """One codec for each tokenizer and Python worker."""
-    if description.id not in _CODECS:
-        _CODECS[description.id] = TreeCodec(description.value)
-    return _CODECS[description.id]
-
-
-class _Shared:
-    """A broadcast tokenizer description with the id that workers know it by."""
-
-    def __init__(self, spark: SparkSession, text: str):
-        self._broadcast, self.id = spark.sparkContext.broadcast(text), hash(text)
-
-    @property
-    def value(self) -> str:
-        return self._broadcast.value
-
-
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -126,11 +105,11 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str
     counts as empty. Repeated rows are encoded each; other columns are ignored.
     """
     with open(tokenizer or tokenizer_file(), encoding="utf-8") as f:
-        shared = _Shared(docs.sparkSession, f.read())
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())
     ship_package(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shared)
+        codec = TreeCodec(shared.value)
         for batch in slices(batches):
             ids = [codec.encode(t or "") for t in batch.column("text").to_pylist()]
             columns = [batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())]

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.sketches import Members, semi_join_filter
+from tessera.llm.sketches import Members, unsigned
 from tessera.llm.words import mix, runs, shingle_hashes, slices, text_buffers, word_hashes
 from tessera.operators.graph import connected_components
 from tessera.session import persist_table, ship_package
@@ -190,13 +190,18 @@ def _links(left: _Tree, right: _Tree, share: Fraction) -> Iterator[tuple[int, in
 
 def _grove_links(texts: DataFrame, members: DataFrame, size: int, share: Fraction) -> DataFrame:
     """Links between different sets, enough to connect what all links connect: ``a``, ``b`` (set ids)."""
+    trees = members.groupBy("grove").agg(F.ceil(F.sum("n") / TREE_HASHES).cast("int").alias("trees"))
+    wanted = persist_table(members.join(trees, "grove").select("doc", "set_id", "grove", "trees"), "grove-members")
+    known = Members(wanted, "doc")
 
     def load(batches):
         for batch in slices(batches):
-            found = [(i, s) for i, s in _sets(batch, size) if _set_id(s) == batch.column("set_id")[i].as_py()]
-            rows = pa.array([i for i, _ in found], pa.int64())
-            kept = pa.RecordBatch.from_arrays([c.take(rows) for c in batch.columns], batch.schema.names).select(["grove", "trees", "set_id"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array([s.tobytes() for _, s in found], pa.binary())], ["grove", "trees", "set_id", "hashes"])
+            batch = batch.filter(pa.array(known(unsigned(batch.column("doc")))))
+            found = [(i, _set_id(s), s.tobytes()) for i, s in _sets(batch, size) if len(s)]
+            rows, ids, hashes = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc").take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()), pa.array(hashes, pa.binary())], ["doc", "set_id", "hashes"]
+            )
 
     def compare(table: pa.Table) -> pa.Table:
         trees: dict[int, dict[int, np.ndarray]] = {}
@@ -207,9 +212,7 @@ def _grove_links(texts: DataFrame, members: DataFrame, size: int, share: Fractio
         found = list(_links(built[0], built[-1], share)) if len(built) == 1 + pair else []
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    trees = members.groupBy("grove").agg(F.ceil(F.sum("n") / TREE_HASHES).cast("int").alias("trees"))
-    wanted = persist_table(members.join(trees, "grove").select("doc", "set_id", "grove", "trees"), "grove-members")
-    sets = semi_join_filter(texts, wanted, "doc").join(wanted, "doc").mapInArrow(load, "grove long, trees int, set_id long, hashes binary")
+    sets = texts.where("doc IS NOT NULL").mapInArrow(load, "doc long, set_id long, hashes binary").join(wanted, ["doc", "set_id"])
     tree = F.pmod(F.xxhash64("set_id"), F.col("trees")).cast("int")
     dealt = sets.withColumn("tree", tree).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)))
     dealt = dealt.select("grove", F.least("tree", "other").alias("i"), F.greatest("tree", "other").alias("j"), "tree", "set_id", "hashes")
@@ -222,7 +225,7 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents link when 100 * intersection >= ``percent`` * union of their sets of distinct ``size``-word
     shingles (a text with fewer words is one shingle). ``component_id`` is the smallest id reachable by
     links. Null, empty and blank texts have no shingles and stand alone. Repeated rows come back as often
-    as they came. Other columns are ignored.
+    as they came. Documents without an id link with equal texts only. Other columns are ignored.
     """
     ship_package(docs.sparkSession)
     share = Fraction(percent, 100)

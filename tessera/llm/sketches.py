@@ -9,7 +9,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tessera.llm.words import mix
 
@@ -21,7 +20,7 @@ class Members:
 
     def __init__(self, keys: DataFrame, key: str, bits: int = 22):
         self.bits = bits
-        at = lambda column: self._cells(_unsigned(column.drop_null()))
+        at = lambda column: self._cells(unsigned(column.drop_null()))
 
         def mark(batches):
             seen = np.zeros(1 << bits, bool)
@@ -52,17 +51,6 @@ class Members:
         return ((self._seen.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).astype(bool)
 
 
-def _unsigned(column: pa.Array) -> np.ndarray:
+def unsigned(column: pa.Array) -> np.ndarray:
+    """The values of a column of longs, read as unsigned."""
     return column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-
-
-def semi_join_filter(big: DataFrame, keys: DataFrame, key: str, bits: int = 22) -> DataFrame:
-    """Rows of ``big`` whose long ``key`` may be among ``keys``: a join with ``keys`` loses nothing, and
-    shuffles hardly more than the rows that match. Null keys go."""
-    members = Members(keys, key, bits)
-
-    def keep(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(members(_unsigned(batch.column(key)))))
-
-    return big.where(F.col(key).isNotNull()).mapInArrow(keep, big.schema)
