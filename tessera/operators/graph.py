@@ -129,25 +129,24 @@ def topological_layers(edges: DataFrame) -> DataFrame:
     """Kahn's algorithm in rounds: layer r holds the nodes left without incoming edges after r-1
     rounds of removal. Nodes never freed lie on or behind a cycle (layer null, in_cycle true).
 
-    Each round removes the freed nodes and their edges, so the work shrinks as layers are peeled.
-    Freed layers are appended to a table in the scratch folder and the remaining graph is
-    checkpointed every round, so the plan stays short however deep the graph is.
+    Every node keeps the number of its incoming edges, from which each round takes those of the nodes it frees.
+    Only this table is written again; the edges stay as they are.
     """
     spark = edges.sparkSession
     e = checkpoint(edges.select("src", "dst").distinct())
-    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-    remaining, live = checkpoint(nodes), e
-    out = new_path(spark, "topological-layers")
-    layer = 1
+    incoming = e.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("open"))
+    nodes = e.select(F.col("src").alias("node")).union(e.select("dst")).distinct()
+    waiting = checkpoint(nodes.join(incoming, "node", "left").select("node", F.coalesce("open", F.lit(0)).alias("open")))
+    out, layer = new_path(spark, "topological-layers"), 0
     while True:
-        indeg = live.select(F.col("dst").alias("node")).distinct()
-        free = checkpoint(remaining.join(indeg, "node", "left_anti").withColumn("layer", F.lit(layer).cast("int")))
-        if free.limit(1).count() == 0:
-            break
-        free.write.mode("append").parquet(out)
-        remaining = checkpoint(remaining.join(free.select("node"), "node", "left_anti"))
-        live = checkpoint(live.join(free.select(F.col("node").alias("src")), "src", "left_anti"))
         layer += 1
-    stuck = remaining.select("node", F.lit(None).cast("int").alias("layer"))
-    placed = spark.read.parquet(out) if layer > 1 else stuck.limit(0)
-    return placed.select("node", "layer").unionByName(stuck).withColumn("in_cycle", F.col("layer").isNull())
+        path = f"{out}/round={layer}"
+        waiting.where("open = 0").select("node", F.lit(layer).alias("layer")).write.parquet(path)
+        free = spark.read.schema(f"node {dict(nodes.dtypes)['node']}, layer int").parquet(path)
+        if free.isEmpty():
+            break
+        freed = e.join(free, e["src"] == free["node"]).groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("n"))
+        waiting = checkpoint(waiting.where("open > 0").join(freed, "node", "left").select("node", (F.col("open") - F.coalesce("n", F.lit(0))).alias("open")))
+    placed = spark.read.schema(free.schema).parquet(*[f"{out}/round={k}" for k in range(1, layer + 1)])
+    stuck = waiting.select("node", F.lit(None).cast("int").alias("layer"))
+    return placed.union(stuck).withColumn("in_cycle", F.col("layer").isNull())
