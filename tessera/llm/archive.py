@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.sampling import about
 from tessera.llm.words import slices
 from tessera.session import new_path, persist_table, ship_package
 from tessera.sources.tables import read_table
@@ -54,10 +55,10 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, f
     return "\r\n".join(fields).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def train_dictionary(pages: DataFrame, html_col: str = "html") -> bytes:
+def train_dictionary(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> bytes:
     """A dictionary from a bounded sample of pages, chosen by hash; empty if they are too few to train on."""
     html = F.col(html_col)
-    sample = pages.where(html.isNotNull() & F.octet_length(html).between(8, SAMPLE_BYTES)).select(html.alias("html"), F.xxhash64(html).alias("h"))
+    sample = pages.where(about(id_col, SAMPLE_RECORDS, pages.count()) & F.octet_length(html).between(8, SAMPLE_BYTES)).select(html.alias("html"), F.xxhash64(id_col, html).alias("h"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = [_record(i, f"https://{i}.example/", r["html"].encode(), "0" * 64, None, date) for i, r in enumerate(sample.orderBy("h").limit(SAMPLE_RECORDS).collect())]
     if sum(map(len, records)) < 8 * DICTIONARY_BYTES or len(set(records)) < 16:
@@ -77,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("html"), F.sha2(payload, 256).alias("digest"))
     shared = rows.where(F.octet_length("html") >= MIN_SHARED_BYTES).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     shared = persist_table(shared.drop("n"), "shared-payloads")
-    dictionary = pages.sparkSession.sparkContext.broadcast(train_dictionary(pages, html_col))
+    dictionary = pages.sparkSession.sparkContext.broadcast(train_dictionary(pages, id_col, html_col))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

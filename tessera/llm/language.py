@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.llm.sampling import about
 from tessera.llm.words import slices
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
@@ -47,7 +48,8 @@ def learn_dictionaries(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h")).where("lang IS NOT NULL AND text IS NOT NULL")
     counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    chosen = labelled.select("lang", "h").withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS)
+    shares = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair]) if counts else F.create_map(F.lit(""), F.lit(0))
+    chosen = labelled.select("lang", "h").where(about("h", SAMPLE_DOCUMENTS, shares[F.col("lang")])).withColumn("place", place).where(F.col("place") <= SAMPLE_DOCUMENTS)
     texts = labelled.join(F.broadcast(chosen.select("lang", "h").distinct()), ["lang", "h"])
 
     def join(table: pa.Table) -> pa.Table:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.llm.sampling import about
 from tessera.llm.words import mix, runs, slices, text_buffers, word_hashes
 from tessera.session import persist_table, ship_package
 from tessera.sources.tables import read_table
@@ -169,7 +170,9 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     posterior = dict(zip(codes.tolist(), good.tolist()))
 
     label = spark.createDataFrame([(int(k), float(v)) for k, v in posterior.items()], "pattern int, posterior double")
-    sure = voted.where("pattern > 0").join(F.broadcast(label), "pattern").where("abs(posterior - 0.5) > 0.4")
+    of_label = {side: sum(r["count"] for r in counted if r["pattern"] and (posterior[r["pattern"]] > 0.5) == side) for side in (True, False)}
+    rows = F.when(F.col("posterior") > 0.5, of_label[True]).otherwise(of_label[False])
+    sure = voted.where("pattern > 0").join(F.broadcast(label), "pattern").where("abs(posterior - 0.5) > 0.4").where(about("doc", SAMPLE_TEXTS, rows))
     place = F.row_number().over(Window.partitionBy(F.col("posterior") > 0.5).orderBy(F.xxhash64("doc"), "pattern"))
     chosen = sure.select("doc", "posterior", place.alias("place")).where(F.col("place") <= SAMPLE_TEXTS).groupBy("doc").agg(F.min("posterior").alias("posterior"))
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.sampling import about
 from tessera.operators.graph import connected_components
 from tessera.session import persist_table, ship_package
 from tessera.sources.tables import read_table
@@ -98,7 +99,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     entries = persist_table(entries, "vectors")
     total = entries.count()
     wanted = min(MAX_PIVOTS, max(NEAREST, int(4 * np.ceil(np.sqrt(total)))))
-    sample = entries.select("v", F.xxhash64("key").alias("h")).orderBy("h").limit(wanted).toArrow()
+    sample = entries.where(about("key", wanted, total)).select("v", F.xxhash64("key").alias("h")).orderBy("h").limit(wanted).toArrow()
     points = _apart(_matrix(sample["v"].combine_chunks())[0]) if total else np.zeros((1, 1))
     pivots, nearest = spark.sparkContext.broadcast(points), min(NEAREST, len(points))
 
