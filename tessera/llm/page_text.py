@@ -27,7 +27,7 @@ _WORDS = lambda text: frozenset(text.split())
 #: Elements whose text is read as it stands up to their end tag; none of it is part of a page's text.
 RAW = _WORDS("script style textarea title iframe noframes noembed xmp")
 #: Elements that are never part of the main text.
-APART = _WORDS("head nav footer aside form button select dialog menu template noscript svg math object audio video canvas")
+APART = _WORDS("head nav footer aside button select dialog menu template noscript svg math object audio video canvas")
 #: Elements that can hold the main text, and others that begin a block.
 CONTAINERS = _WORDS("body main article section div td center")
 BLOCKS = CONTAINERS | _WORDS(
@@ -43,8 +43,17 @@ CLOSES = {
 MARKS = _WORDS(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar menu nav navbar navigation breadcrumb breadcrumbs "
     "footer masthead cookie cookies consent gdpr notice notices popup modal overlay newsletter subscribe subscription signup login search share sharing "
-    "social related recommended comment comments respond disqus reply replies pagination pager toolbar widget complementary contentinfo"
+    "social related recommended pagination pager toolbar widget complementary contentinfo"
 )
+TALK = _WORDS("comment comments respond disqus reply replies")
+#: Words that follow a mark without changing what it says, and those before a mark that make it describe a layout.
+_TRAILING = _WORDS(
+    "box boxes wrapper wrap container area section block list item items inner outer bar button buttons link links form posts articles stories media "
+    "icons slot zone unit panel column col content body text top bottom left right primary secondary main"
+)
+_DESCRIBES = _WORDS("has have with no without hide show")
+#: Share of a page's unlinked text from which a marked element or a form is the page's wrapper.
+MOST = 0.8
 
 
 def _path_part(tag: str, names: dict[str, str]) -> str:
@@ -52,11 +61,44 @@ def _path_part(tag: str, names: dict[str, str]) -> str:
     return ".".join([tag, *sorted({c for c in classes if c})])
 
 
+def _marked(names: dict[str, str]) -> str:
+    """The mark that a class, id or role of an element names as a whole or in its main part; empty if none does."""
+    for name in " ".join(names.values()).lower().split():
+        words = _WORD.findall(name)
+        while len(words) > 1 and words[-1] in _TRAILING:
+            words.pop()
+        if words and words[0] not in _DESCRIBES and (words[-1] in MARKS or words[-1] in TALK):
+            return words[-1]
+    return ""
+
+
+def _unlinked(text: str, linked: int) -> int:
+    return max(0, len(text) - 2 * linked)
+
+
+def _kept(blocks: list[tuple[str, int, int, int]], parts: list[list]) -> list[tuple[str, int, int]]:
+    """The blocks outside marked elements and forms, except those that wrap the page's main text."""
+    sizes = [0] * len(parts)
+    for text, linked, _, part in blocks:
+        sizes[part] += _unlinked(text, linked)
+    for i in range(len(parts) - 1, 0, -1):
+        sizes[parts[i][0]] += sizes[i]
+        parts[parts[i][0]][3] |= parts[i][3] and not parts[i][1]
+    has_article = parts[0][2]
+    keep = [True] * len(parts)
+    for i, (parent, talk, article, main) in enumerate(parts[1:], 1):
+        most = sizes[i] >= (1 if talk else MOST) * sizes[0] > 0
+        keep[i] = keep[parent] and (main or not has_article and (most or article and not talk))
+    return [(text, linked, inside) for text, linked, inside, part in blocks if keep[part]]
+
+
 def read_page(html: str) -> tuple[list[tuple[str, int]], list[tuple[str, int, int]]]:
     """The containers of a page, as (path, parent), and its blocks of text outside parts that are set apart,
     as (text, characters in links, container)."""
     containers, blocks = [("", -1)], []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # open block elements: tag, container, set apart
+    #: Marked elements and forms: the one around, whether it holds comments, an article outside inner ones, a main element.
+    parts: list[list] = [[0, False, False, False]]
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # open block elements: tag, container, set apart, part
     text: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -65,7 +107,7 @@ def read_page(html: str) -> tuple[list[tuple[str, int]], list[tuple[str, int, in
         if text:
             found = " ".join(unescape("".join(text)).split())
             if found and not stack[-1][2]:
-                blocks.append((found, linked, stack[-1][1]))
+                blocks.append((found, linked, stack[-1][1], stack[-1][3]))
             text.clear()
         linked = 0
 
@@ -105,9 +147,9 @@ def read_page(html: str) -> tuple[list[tuple[str, int]], list[tuple[str, int, in
         names = {k.lower(): a or b or c for k, a, b, c in _NAMED.findall(m[3])} if "=" in m[3] else {}
         in_article = any(s[0] == "article" for s in stack)
         apart = tag in APART or tag == "header" and not in_article
-        if names and tag not in ("html", "body", "article", "main") and not apart:
-            apart = any(w in MARKS for w in _WORD.findall(" ".join(names.values()).lower()))
-        if tag in BLOCKS or apart:
+        mark = _marked(names) if names and tag not in ("html", "body", "article", "main") and not apart else ""
+        marked = not apart and (tag == "form" or mark != "")
+        if tag in BLOCKS or apart or marked:
             if tag in CLOSES:
                 closed, bounds = CLOSES[tag]
                 for i in range(len(stack) - 1, 0, -1):
@@ -125,11 +167,18 @@ def read_page(html: str) -> tuple[list[tuple[str, int]], list[tuple[str, int, in
             if tag in CONTAINERS and tag != "body":
                 containers.append((f"{containers[inside][0]}/{_path_part(tag, names)}", inside))
                 inside = len(containers) - 1
-            if apart and tag not in BLOCKS:
-                end_block() if tag in APART else None
-            stack.append((tag, inside, stack[-1][2] or apart))
+            if tag in APART or marked:
+                end_block()
+            part, hidden = stack[-1][3], stack[-1][2] or apart
+            if marked and not hidden:
+                parts.append([part, mark in TALK, False, False])
+                part = len(parts) - 1
+            elif tag in ("article", "main") and not hidden:
+                parts[part][2] = True
+                parts[part][3] |= tag == "main"
+            stack.append((tag, inside, hidden, part))
     end_block()
-    return containers, blocks
+    return containers, _kept(blocks, parts)
 
 
 def best_path(html: str) -> tuple[str, float]:

@@ -22,6 +22,20 @@ def test_odd_markup():
     assert page_text.text_at(deep, None) == "x"
 
 
+def test_wrappers_are_not_set_apart():
+    """Made-up pages whose wrappers have names or tags of things that are otherwise left out."""
+    text = "The article goes on for a while and says something."
+    comments = "<div id=comments><article>A comment that is longer than the article, as it goes on and on and on and on.</article></div>"
+    for before, after in [
+        ('<div class="layout has-sidebar">', "</div>"), ('<div class="ad-free">', "</div>"), ("<form action=/page.aspx>", "</form>"),
+        ('<div class="menu">', "</div>"), ("<form><div class=widget>", "</div></form>"),
+    ]:
+        for tag in ("article", "main", "div"):
+            page = f"<body>{before}<{tag}><p>{text}</p></{tag}><div class=sidebar>Side</div>{comments if tag != 'div' else ''}{after}</body>"
+            assert page_text.text_at(page, None) == text, page
+    assert page_text.text_at(f"<article>{text}</article><form>Send</form><div class=sidebar-right>{text * 9}</div>{comments}", None) == text
+
+
 def test_pages_of_a_host_agree(spark):
     """Made-up pages: one has less text in its article than in the box beside it."""
     page = lambda text, box: f"<body><div class=box>{box}</div><article><p>{text}</p></article></body>"
