@@ -1,7 +1,7 @@
 """Main text of web pages, found by agreement among the pages of a host.
 
-Every page scores its containers by the text that stands in them. Each gives its vote to the path of the best
-one, written as tags and classes without numbers. Spark counts the votes of a host, and all its pages are then
+Every page gives its vote to the path of the smallest container that holds its whole main text, written as tags
+and classes without numbers. Spark counts the votes of a host, and all its pages are then
 read again from the winning path, so that a page with little text of its own is still cut where the others are.
 """
 
@@ -54,6 +54,8 @@ _TRAILING = _WORDS(
 _DESCRIBES = _WORDS("has have with no without hide show")
 #: Share of a page's unlinked text from which a marked element or a form is the page's wrapper.
 MOST = 0.8
+#: Share of a page's unlinked text that its main container holds at least, and below which a host's path doesn't fit a page.
+NEARLY_ALL, LITTLE = 0.8, 0.05
 
 
 def _path_part(tag: str, names: dict[str, str]) -> str:
@@ -83,7 +85,9 @@ def _kept(blocks: list[tuple[str, int, int, int]], parts: list[list]) -> list[tu
         sizes[part] += _unlinked(text, linked)
     for i in range(len(parts) - 1, 0, -1):
         sizes[parts[i][0]] += sizes[i]
-        parts[parts[i][0]][3] |= parts[i][3] and not parts[i][1]
+        if parts[i][0] and not parts[i][1]:
+            parts[parts[i][0]][2] |= parts[i][2]
+            parts[parts[i][0]][3] |= parts[i][3]
     has_article = parts[0][2]
     keep = [True] * len(parts)
     for i, (parent, talk, article, main) in enumerate(parts[1:], 1):
@@ -181,29 +185,64 @@ def read_page(html: str) -> tuple[list[tuple[str, int]], list[tuple[str, int, in
     return containers, _kept(blocks, parts)
 
 
+def _main_container(containers: list[tuple[str, int]], blocks: list[tuple[str, int, int]]) -> tuple[int, list[int]]:
+    """The smallest container with nearly all unlinked text and what belongs to it, and the unlinked text in each.
+
+    The article around it belongs to it, or the main element, and so does text beside it in the container around, as
+    titles and leads often stand there. Text beside it in the page's body only does if it stands before it.
+    """
+    held, direct, first = [0] * len(containers), [0] * len(containers), [len(blocks)] * len(containers)
+    early = len(blocks)  # the first unlinked block that stands in the body itself
+    for k, (text, linked, inside) in enumerate(blocks):
+        size = _unlinked(text, linked)
+        direct[inside] += size
+        first[inside] = min(first[inside], k)
+        if size and not inside:
+            early = min(early, k)
+    for i in range(len(containers) - 1, -1, -1):
+        held[i] += direct[i]
+        if i:
+            parent = containers[i][1]
+            held[parent] += held[i]
+            first[parent] = min(first[parent], first[i])
+    best = max((i for i, size in enumerate(held) if size >= NEARLY_ALL * held[0] > 0), default=0)
+    around, above = [], best
+    while above > 0:
+        around.append(above)
+        above = containers[above][1]
+    of = lambda tag: [i for i in reversed(around) if containers[i][0].rsplit("/", 1)[-1].split(".")[0] == tag]
+    semantic = [i for i in of("main") if direct[i]] + of("article") + of("main")
+    if semantic:
+        return semantic[0], held
+    for i in around:
+        parent = containers[i][1]
+        if direct[parent] if parent else early < first[i]:
+            best = parent
+    return best, held
+
+
 def best_path(html: str) -> tuple[str, float]:
-    """Path and score of the container that holds most text: all that stands in it directly and half of what
-    stands one level below, links not counted."""
+    """Path of the container that holds a page's main text, and the length of its text without links."""
     containers, blocks = read_page(html)
-    scores = [0.0] * len(containers)
-    for text, linked, inside in blocks:
-        own = max(0, len(text) - 2 * linked)
-        scores[inside] += own
-        if containers[inside][1] >= 0:
-            scores[containers[inside][1]] += own / 2
-    best = max(range(len(scores)), key=lambda i: (scores[i], -i))
-    return containers[best][0], scores[best]
+    best, held = _main_container(containers, blocks)
+    return containers[best][0], float(held[best])
 
 
 def text_at(html: str, path: str | None) -> str:
-    """The text of all containers at ``path``; of the page's own best one if it has none there."""
+    """The text of all containers at ``path``; of the page's own main one if those hold little or none of its text."""
     containers, blocks = read_page(html)
-    inside = [False] * len(containers)
-    if path is None or all(p != path for p, _ in containers):
-        path = best_path(html)[0]
-    for i, (own, parent) in enumerate(containers):
-        inside[i] = own == path or parent >= 0 and inside[parent]
-    return " ".join(text for text, _, at in blocks if inside[at])
+
+    def within(path: str | None) -> list[tuple[str, int, int]]:
+        inside = [False] * len(containers)
+        for i, (own, parent) in enumerate(containers):
+            inside[i] = own == path or parent >= 0 and inside[parent]
+        return [block for block in blocks if inside[block[2]]]
+
+    found = within(path)
+    size = lambda some: sum(_unlinked(text, linked) for text, linked, _ in some)
+    if not found or size(found) < LITTLE * size(blocks):
+        found = within(containers[_main_container(containers, blocks)[0]][0])
+    return " ".join(text for text, _, _ in found)
 
 
 def host_of(url: str) -> Column:

@@ -36,6 +36,24 @@ def test_wrappers_are_not_set_apart():
     assert page_text.text_at(f"<article>{text}</article><form>Send</form><div class=sidebar-right>{text * 9}</div>{comments}", None) == text
 
 
+def test_all_parts_of_an_article_are_kept():
+    """Made-up articles in several containers, and a page that has hardly any text at its host's path."""
+    long = "long text " * 40
+    whole = " ".join(f"Title Lead {long}".split())
+    for page in [
+        "<article><h1>Title</h1><p>Lead</p><div class=body>{}</div></article>",
+        "<main><h1>Title</h1><article><p>Lead</p><div class=body>{}</div></article></main>",
+        "<div class=post><h1>Title</h1><p>Lead</p><div class=body>{}</div></div>",
+        "<h1>Title</h1><p>Lead</p><div class=body>{}</div>",
+        "<article><div class=top>Title</div><div class=lead>Lead</div><div class=body>{}</div></article>",
+    ]:
+        page = f"<body><nav>Menu</nav>{page.format(long)}<footer>Foot</footer></body>"
+        assert page_text.text_at(page, page_text.best_path(page)[0]) == whole, page
+    halves = f"<article><div class=a>{long}</div><div class=b>{long}</div></article>"
+    assert page_text.text_at(halves, page_text.best_path(halves)[0]) == (long * 2).strip()
+    assert page_text.text_at(f"<div class=story>x</div><article>{long}</article>", "/div.story") == long.strip()
+
+
 def test_pages_of_a_host_agree(spark):
     """Made-up pages: one has less text in its article than in the box beside it."""
     page = lambda text, box: f"<body><div class=box>{box}</div><article><p>{text}</p></article></body>"
