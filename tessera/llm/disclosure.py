@@ -18,15 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.sketches import Members
-from tessera.llm.words import TERMS, runs, slices, text_buffers, word_hashes
+from tessera.llm.words import TERMS, mix, runs, slices, text_buffers, word_hashes
 from tessera.session import persist_table, ship_package
 from tessera.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 #: Terms to either side of an entity that count as near it.
 WINDOW = 8
-#: Different surroundings in which a term must stand near an entity; copies of one passage count once.
+#: Different surroundings in which a term must stand near an entity; copies of one text count once.
 MIN_CONTEXTS = 3
+#: Terms to either side of an entity that tell copies of one text from a signature or header in different texts.
+WIDE = 100
 #: Share of an entity's information from which a term is generalised, and from which it is removed.
 GENERALISE_AT, REMOVE_AT = 0.75, 0.9
 
@@ -74,11 +76,15 @@ def _hashes(terms: list[str]) -> np.ndarray:
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """A row for each document, entity and near term, with one of the entity's surroundings there."""
+    """A row for each document, entity and near term, with one of the entity's surroundings there.
+
+    ``around`` is the word on either side. ``wide`` is the least hash of all word pairs in the wider text, which
+    near copies mostly share and different texts mostly don't, even if both hold the same signature.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            entities, terms, around = [], [], []
+            entities, terms, around, wide = [], [], [], []
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 spans = personal_data(text)
@@ -90,20 +96,24 @@ def _mentions(texts: DataFrame) -> DataFrame:
                 edges = [np.searchsorted(starts, (a, b)) for a, _, b in spans]
                 for first, last in edges:
                     covered[first:last] = True
-                near: dict[tuple[str, str], str] = {}
+                hashes = _hashes([w for _, w in words])
+                pairs = mix(hashes[:-1]) + hashes[1:]
+                near: dict[tuple[str, str], tuple[str, int]] = {}
                 for (a, kind, b), (first, last) in zip(spans, edges):
                     entity = f"{kind}:{text[a:b].lower()}" if kind < 2 else f"{kind}:{re.sub('[^0-9]', '', text[a:b])}"
                     sides = [*range(max(0, first - WINDOW), first), *range(last, min(len(words), last + WINDOW))]
                     context = " ".join(words[i][1] for i in sides if first - 1 <= i <= last)
+                    least = int(mix(pairs[max(0, first - WIDE) : last + WIDE]).min(initial=np.uint64(2**64 - 1)).view(np.int64))
                     for i in sides:
                         if not covered[i]:
-                            near.setdefault((entity, words[i][1]), context)
+                            near.setdefault((entity, words[i][1]), (context, least))
                 entities += [f"e{e}" for e, _ in near]
                 terms += [t for _, t in near]
-                around += list(near.values())
-            yield pa.RecordBatch.from_pydict({"entity": pa.array(entities, pa.string()), "term": pa.array(_hashes(terms).view(np.int64)), "around": pa.array(around, pa.string())})
+                around += [context for context, _ in near.values()]
+                wide += [least for _, least in near.values()]
+            yield pa.RecordBatch.from_pydict({"entity": pa.array(entities, pa.string()), "term": pa.array(_hashes(terms).view(np.int64)), "around": pa.array(around, pa.string()), "wide": pa.array(wide, pa.int64())})
 
-    return texts.mapInArrow(read, "entity string, term long, around string").select(F.xxhash64("entity").alias("entity"), "term", F.xxhash64("around").alias("around"))
+    return texts.mapInArrow(read, "entity string, term long, around string, wide long").select(F.xxhash64("entity").alias("entity"), "term", F.xxhash64("around").alias("around"), "wide")
 
 
 def _terms_in(texts: DataFrame, members: Members, each: bool) -> DataFrame:
@@ -132,7 +142,7 @@ def _terms_in(texts: DataFrame, members: Members, each: bool) -> DataFrame:
 def revealing_terms(texts: DataFrame) -> DataFrame:
     """Terms of the corpus that reveal an entity: ``term`` (a hash), ``revealed`` (the largest share), ``remove``."""
     mentions = persist_table(_mentions(texts), "mentions")
-    near = mentions.groupBy("entity", "term").agg(F.count("*").alias("both"), F.countDistinct("around").alias("contexts"))
+    near = mentions.groupBy("entity", "term").agg(F.count("*").alias("both"), F.greatest(F.countDistinct("around"), F.countDistinct("wide")).alias("contexts"))
     near = near.where(F.col("contexts") >= MIN_CONTEXTS)
     held = mentions.groupBy("entity", "term").count().groupBy("entity").agg(F.max("count").alias("n"))
     near = persist_table(near.join(held, "entity"), "near-terms")

@@ -58,6 +58,19 @@ def test_a_name_always_near_one_address_is_removed(spark):
     assert disclosure.sanitise(docs.limit(0)).count() == 0
 
 
+def test_a_name_in_a_constant_signature_is_removed(spark):
+    """Made-up people: one signs different texts in the same words, one stands in copies of a single text."""
+    rng = random.Random(2)
+    some = lambda n: " ".join(rng.choice("alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron".split()) for _ in range(n))
+    header = "From the desk of our dear colleague Jane Quillon <jane@mail.example> wrote to all of us on that day"
+    copied = f"{some(30)} Tamsin Orrery <tam@mail.example> said {some(30)}"
+    texts = [f"{some(40)} {header} {some(40)}" for _ in range(8)] + [copied] * 8 + [some(60) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    assert all("Quillon" not in got[k] for k in range(8))
+    assert all("Tamsin Orrery" in got[k] for k in range(8, 16))
+
+
 def test_document_personal_data(spark, sf):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf}/documents.parquet").collect()}
     got = disclosure.document_personal_data(spark, sf).collect()
