@@ -6,11 +6,14 @@ applied as literals, so the apply step is a narrow projection with no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.core import col, present, uniform
 from tessera.functions.quantiles import exact_quantiles
+from tessera.session import checkpoint
 
 
 def medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
@@ -114,3 +117,29 @@ def stratified_sample(df: DataFrame, key: str, label: str, per_class: int, seed:
     if kept is None:
         return df.limit(0)
     return kept.drop("__u", "__r")
+
+
+def stratified_share(df: DataFrame, key: str, label: str, share: float = 0.1, seed: int = 42, name: str = "chosen") -> DataFrame:
+    """Mark ``share`` of the rows of every class, to the nearest row: those with the smallest seeded hash.
+
+    The hash up to which a class is chosen comes from counts. Each round splits the part of the hash range that
+    holds it into 65,536 and counts the rows of all classes at once, so no class is ranked or passes through one
+    task. 64-bit keys that differ have different hashes, hence the shares are exact for them. Rows whose label is
+    null are a class of their own.
+    """
+    rows = df.withColumn("__h", F.xxhash64(F.lit(seed), col(key)))
+    keyed = rows.select(col(label).alias("__class"), "__h")
+    wanted = keyed.groupBy(F.col("__class").alias("__of")).agg(F.round(F.count("*") * F.lit(share)).cast("long").alias("wanted"))
+    within, inside, ends = checkpoint(wanted.where("wanted > 0")), F.lit(True), []
+    for bits in (48, 32, 16, 0):
+        counts = keyed.join(within, F.col("__class").eqNullSafe(F.col("__of")) & inside).groupBy("__of", F.shiftright("__h", bits).alias("upto")).agg(F.count("*").alias("n"), F.first("wanted").alias("wanted"))
+        counts = counts.withColumn("after", F.sum("n").over(Window.partitionBy("__of").orderBy("upto")))
+        reached = checkpoint(counts.where("after >= wanted AND after - n < wanted"))
+        ends.append(reached.where("after = wanted").select("__of", "upto", F.lit(bits).alias("bits")))
+        within = reached.where("after > wanted").select("__of", (F.col("wanted") - F.col("after") + F.col("n")).alias("wanted"), F.col("upto").alias("part"))
+        inside = F.shiftright("__h", bits) == F.col("part")
+        if within.isEmpty():
+            break
+    marked = rows.join(reduce(DataFrame.union, ends), col(label).eqNullSafe(F.col("__of")), "left")
+    chosen = F.coalesce(F.expr("shiftright(__h, bits)") <= F.col("upto"), F.lit(False))
+    return marked.select(*[col(c) for c in df.columns], chosen.alias(name))

@@ -21,6 +21,18 @@ def undirected(edges: DataFrame) -> DataFrame:
     return e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+def directed_summary(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Outgoing and incoming edges and the summed outgoing weight of every node, 0 where there are none.
+
+    ``nodes`` has each ``node`` once, ``edges`` each (``src``, ``dst``) once with its ``weight``.
+    """
+    one, none = F.lit(1), F.lit(0)
+    ends = edges.select(F.col("src").alias("node"), one.alias("o"), none.alias("i"), F.col("weight").alias("w")).union(
+        edges.select("dst", none, one, none))
+    sums = ends.groupBy("node").agg(F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"), F.sum("w").alias("out_weight"))
+    return nodes.join(sums, "node", "left").fillna(0)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of ``edges`` (``a``, ``b``, of one type): ``node`` and ``component``.
 

@@ -7,8 +7,6 @@ unlabelled comments. The holdout for evaluation is the labelled comments whose i
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,45 +58,51 @@ def _is_holdout(c: Column) -> Column:
     return F.pmod(c, F.lit(5)) == 0
 
 
-def naive_bayes(df: DataFrame) -> DataFrame:
-    """Multinomial naive Bayes with add-one smoothing: train on labelled non-holdout comments, score the rest.
+def fit_naive_bayes(counts: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Multinomial naive Bayes with add-one smoothing, fitted on labelled comments.
 
-    Training reduces to per-(term, class) count sums and the scoring to a join of each comment's
-    term counts with per-term log probabilities, summed per comment: no model leaves the cluster.
+    ``counts`` has (comment_id, term, count), ``labels`` (comment_id, y) of the comments to learn from. Returns the
+    log probabilities of each term and, as one row, those of the two classes; a class without comments has minus
+    infinity. Fitting is a sum of counts by term and class: no model leaves the cluster.
     """
-    counts = text.term_counts(df, "comment_id", "comment")
-    labels = df.select("comment_id", F.col("is_troll").alias("y"))
-    is_train = F.col("y").isNotNull() & ~_is_holdout(F.col("comment_id"))
-    train_ids = labels.where(is_train)
-    priors = train_ids.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("y") == 0).alias("n0"), F.count_if(F.col("y") == 1).alias("n1")
-    ).first()
-    train_counts = counts.join(train_ids, "comment_id")
-    per_term = train_counts.groupBy("term").agg(
+    priors = labels.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("y") == 0).alias("n0"), F.count_if(F.col("y") == 1).alias("n1"))
+    share = lambda n: F.when(F.col(n) > 0, F.log(F.try_divide(n, "n"))).otherwise(float("-inf"))
+    per_term = counts.join(labels, "comment_id").groupBy("term").agg(
         F.sum(F.when(F.col("y") == 0, F.col("count")).otherwise(0)).alias("c0"),
         F.sum(F.when(F.col("y") == 1, F.col("count")).otherwise(0)).alias("c1"),
     )
     totals = per_term.agg(F.count(F.lit(1)).alias("v"), F.sum("c0").alias("t0"), F.sum("c1").alias("t1")).first()
     v, t0, t1 = totals["v"], totals["t0"] or 0, totals["t1"] or 0
-    logp = per_term.select(
+    terms = per_term.select(
         "term",
         F.log((F.col("c0") + 1) / F.lit(float(t0 + v))).alias("lp0"),
         F.log((F.col("c1") + 1) / F.lit(float(t1 + v))).alias("lp1"),
     )
-    prior0 = math.log(priors["n0"] / priors["n"]) if priors["n0"] else float("-inf")
-    prior1 = math.log(priors["n1"] / priors["n"]) if priors["n1"] else float("-inf")
-    scored_ids = labels.where(~is_train).select("comment_id")
-    sums = counts.join(scored_ids, "comment_id").join(logp, "term").groupBy("comment_id").agg(
+    return terms, priors.select(share("n0").alias("prior0"), share("n1").alias("prior1"))
+
+
+def score_naive_bayes(counts: DataFrame, ids: DataFrame, terms: DataFrame, priors: DataFrame) -> DataFrame:
+    """Scores and prediction of each comment in ``ids``; terms the model doesn't know count for nothing."""
+    p = priors.first()
+    sums = counts.join(ids, "comment_id").join(terms, "term").groupBy("comment_id").agg(
         F.sum(F.col("count") * F.col("lp0")).alias("s0"), F.sum(F.col("count") * F.col("lp1")).alias("s1")
     )
-    out = scored_ids.join(sums, "comment_id", "left").select(
+    out = ids.join(sums, "comment_id", "left").select(
         "comment_id",
-        (F.lit(prior0) + F.coalesce("s0", F.lit(0.0))).alias("score_0"),
-        (F.lit(prior1) + F.coalesce("s1", F.lit(0.0))).alias("score_1"),
+        (F.lit(p["prior0"]) + F.coalesce("s0", F.lit(0.0))).alias("score_0"),
+        (F.lit(p["prior1"]) + F.coalesce("s1", F.lit(0.0))).alias("score_1"),
     )
     return out.withColumn("prediction", F.when(F.col("score_1") > F.col("score_0"), 1).otherwise(0))
 
 
+def naive_bayes(df: DataFrame) -> DataFrame:
+    """Learn from the labelled comments outside the holdout and score all others."""
+    counts = text.term_counts(df, "comment_id", "comment")
+    labels = df.select("comment_id", F.col("is_troll").alias("y"))
+    is_train = F.col("y").isNotNull() & ~_is_holdout(F.col("comment_id"))
+    return score_naive_bayes(counts, labels.where(~is_train).select("comment_id"), *fit_naive_bayes(counts, labels.where(is_train)))
+
+
 def troll_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     """Naive Bayes troll scores and predictions for every comment not used in training."""
     return naive_bayes(comments(spark, root))

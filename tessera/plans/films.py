@@ -120,6 +120,14 @@ def distinct_directors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def director_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Number and mean rating of each director's films; a film counts for all of its directors."""
+    names = F.transform(F.filter(parse_list(F.col("crew"), CREW), lambda x: x["job"] == "Director"), lambda x: x["name"])
+    directed = credits(spark, root).select("film_id", F.explode(F.array_distinct(names)).alias("director")).where("director IS NOT NULL")
+    rated = directed.join(films(spark, root).select("film_id", "vote_average"), "film_id")
+    return rated.groupBy("director").agg(F.count("*").alias("films"), F.avg("vote_average").alias("mean_rating"))
+
+
 def genre_counts(spark: SparkSession, root: str) -> DataFrame:
     """Number of films carrying each genre."""
     g = films(spark, root).select(
@@ -263,6 +271,14 @@ SELECT f.film_id, f.title AS title_x, c.title AS title_y, f.overview, f.genres,
 FROM films f JOIN (SELECT DISTINCT film_id, title, "cast", crew FROM film_credits) c USING (film_id)
 """
 
+DIRECTOR_RATINGS_SQL = """
+WITH c AS (SELECT DISTINCT film_id, crew FROM film_credits WHERE json_valid(crew) AND json_type(crew) = 'ARRAY'),
+e AS (SELECT film_id, unnest(CAST(json_extract(crew, '$[*]') AS JSON[])) AS x FROM c),
+d AS (SELECT DISTINCT film_id, json_extract_string(x, '$.name') AS director FROM e WHERE json_extract_string(x, '$.job') = 'Director')
+SELECT director, count(*) AS films, avg(vote_average) AS mean_rating
+FROM d JOIN films USING (film_id) WHERE director IS NOT NULL GROUP BY director
+"""
+
 GENRE_COUNTS_SQL = """
 SELECT genre, count(DISTINCT film_id) AS films FROM (
   SELECT film_id, unnest(CAST(json_extract_string(genres, '$[*].name') AS VARCHAR[])) AS genre

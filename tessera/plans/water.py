@@ -122,6 +122,13 @@ def stratified_sample(spark: SparkSession, root: str, per_class: int = 100, seed
     return clean.stratified_sample(df, "sample_id", LABEL, per_class, seed)
 
 
+def label_split(spark: SparkSession, root: str, share: float = 0.1, seed: int = 42) -> DataFrame:
+    """Labelled samples of which ``share`` of each class keep their label; the others get -1, as hidden."""
+    df = distinct_samples(spark, root).where(F.col(LABEL).isin(0, 1)).select("sample_id", F.col(LABEL).cast("int").alias(LABEL))
+    marked = clean.stratified_share(df, "sample_id", LABEL, share, seed, "kept")
+    return marked.select("sample_id", LABEL, F.when(F.col("kept"), F.col(LABEL)).otherwise(-1).alias("label"))
+
+
 def conform_rules() -> list:
     rules = [(f"missing_{m}", ~present(col(m))) for m in MEASURES]
     rules.append(("ph_out_of_range", present(F.col("ph")) & ((F.col("ph") < 0) | (F.col("ph") > 14))))

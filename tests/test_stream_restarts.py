@@ -79,3 +79,31 @@ def test_reply_log_and_scoring_streams_survive_restart(spark, odd, tmp_path):
     batch = water_models.potability_scoring(spark, odd)
     assert streamed.count() == streamed.select("sample_id").distinct().count()
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*streamed.columns).collect()))
+
+
+def test_moderation_survives_restart(spark, odd, tmp_path):
+    from tessera.plans.comments import comments
+    from tessera.streaming import moderation
+
+    every = comments(spark, odd)
+    staged, src = str(tmp_path / "staged"), str(tmp_path / "src")
+    os.makedirs(src)
+    _stage(spark, every, "comment_id", staged, 2)
+    model = moderation.save_classifier(every, str(tmp_path / "model"))
+    out, ck = str(tmp_path / "flagged"), str(tmp_path / "ck")
+    for p in (0, 1):
+        _release(staged, src, p)
+        run_available(moderation.start(spark, src, model, out, ck, max_files_per_trigger=1))
+    got = sorted(map(tuple, moderation.flagged(spark, out).collect()))
+    assert [g[0] for g in got] == sorted(r.comment_id for r in every.where("is_troll IS NULL").collect())
+    assert got == sorted(map(tuple, moderation.comment_moderation_stream(spark, odd).collect()))
+
+
+def test_moderation_by_hand(spark, tmp_path):
+    """Made-up comments: 'bad' speaks for trolling, unknown words leave it to the larger class."""
+    from tessera.streaming import moderation
+
+    rows = [(1, "bad bad", 1), (2, "good day", 0), (3, "good night", 0), (4, "BAD", None), (5, "unheard", None), (6, "", None)]
+    root = str(tmp_path / "tables")
+    spark.createDataFrame(rows, "comment_id long, comment string, is_troll int").write.parquet(f"{root}/comments.parquet")
+    assert sorted(map(tuple, moderation.comment_moderation_stream(spark, root).collect())) == [(4, 1), (5, 0), (6, 0)]
