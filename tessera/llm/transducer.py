@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -26,8 +27,9 @@ from tessera.llm.words import slices
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
-#: States, tested pairs of tokens and encoded words that are kept at most; others are made again when needed.
-MAX_STATES, MAX_PAIRS, MAX_WORDS = 1 << 16, 1 << 19, 1 << 17
+#: States, tested pairs of tokens and encoded words that are kept at most; others are made again when needed. All of it
+#: takes some 400 MB of a worker.
+MAX_STATES, MAX_PAIRS, MAX_WORDS = 1 << 18, 1 << 19, 1 << 19
 
 
 def read_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
@@ -60,27 +62,28 @@ class MergeTransducer:
         self._bytes = {rank: token for token, rank in ranks.items()}
         self._length = {rank: len(token) for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
-        self._branch: dict[int, int] = {}  # node * 256 + byte: the node below it; the root is 0
-        self._token: dict[int, int] = {}  # node: the token that ends there
-        self._inner = {0}  # nodes within longer tokens
-        self._depth = [0]
-        nodes = 1
+        below: dict[int, int] = {}  # node * 256 + byte: the next node of the tree; the root is 0
+        token_at, inner, self._depth = {}, set(), [0]
         for token, rank in ranks.items():
             at = 0
             for byte in token:
-                self._inner.add(at)
-                below = self._branch.setdefault(at * 256 + byte, nodes)
-                if below == nodes:
-                    nodes += 1
+                inner.add(at)
+                if at * 256 + byte not in below:
+                    below[at * 256 + byte] = len(self._depth)
                     self._depth.append(self._depth[at] + 1)
-                at = below
-            self._token[at] = rank
-        self._fits: dict[tuple[int, int], bool] = {}
+                at = below[at * 256 + byte]
+            token_at[at] = rank
+        #: node * 256 + byte: the next node (0 if it ends every token) and the token that ends there (-1 if none)
+        self._branch = {k: (node if node in inner else 0, token_at.get(node, -1)) for k, node in below.items()}
+        self._fits: dict[int, bool] = {}  # by the left token * 2^32 + the right one
         self._word = lru_cache(MAX_WORDS)(self._encoded)
+        self._states: dict[tuple, _State] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self._states: dict[tuple, _State] = {}
+        for state in self._states.values():
+            state.clear()  # states name each other; apart, they are freed at once
+        self._states.clear()
         self._start = _State(((-1, 0),), self)
 
     def _merged(self, text: bytes) -> list[bytes]:
@@ -100,21 +103,21 @@ class MergeTransducer:
         pair = [self._bytes[t] for t in (left, right) if t >= 0]
         if len(self._fits) >= MAX_PAIRS:
             self._fits.clear()
-        self._fits[left, right] = fits = self._merged(b"".join(pair)) == pair
+        self._fits[left << 32 | right] = fits = self._merged(b"".join(pair)) == pair
         return fits
 
     def step(self, paths: tuple, byte: int) -> tuple[_State, int]:
         """The state after one more byte, and the token that ends with it."""
-        below, ends = [], -1
+        below, ends, branch = [], -1, self._branch
         for before, node in paths:
-            node = self._branch.get(node * 256 + byte)
-            if node is None:
+            found = branch.get(node << 8 | byte)
+            if found is None:
                 continue
-            if node in self._inner:
+            node, token = found
+            if node:
                 below.append((before, node))
-            if ends < 0 and node in self._token:
-                token = self._token[node]
-                fits = self._fits.get((before, token))
+            if ends < 0 <= token:
+                fits = self._fits.get(before << 32 | token)
                 if self._may_follow(before, token) if fits is None else fits:
                     ends = token
         if ends < 0:
@@ -202,12 +205,16 @@ def encode_documents(docs: DataFrame, ranks: str | None = None, id_col: str = "d
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = _shared_machine(shared.value)
-        for batch in slices(batches):
-            ids = [machine.encode(t or "") for t in batch.column("text").to_pylist()]
-            columns = [batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array(ids, pa.list_(pa.int32()))]
-            if decoded:
-                columns.append(pa.array(["".join(machine.decode(x)) for x in ids], pa.string()))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"][: len(columns)])
+        gc.disable()  # it would search the many states again and again, although they are freed without it
+        try:
+            for batch in slices(batches):
+                ids = [machine.encode(t or "") for t in batch.column("text").to_pylist()]
+                columns = [batch.column("doc_id"), pa.array([len(x) for x in ids], pa.int64()), pa.array(ids, pa.list_(pa.int32()))]
+                if decoded:
+                    columns.append(pa.array(["".join(machine.decode(x)) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"][: len(columns)])
+        finally:
+            gc.enable()
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids array<int>" + ", decoded string" * decoded)
