@@ -28,6 +28,8 @@ _WORDS = lambda text: frozenset(text.split())
 RAW = _WORDS("script style textarea title iframe noframes noembed xmp")
 #: Elements that are never part of the main text.
 APART = _WORDS("head nav footer aside button select dialog menu template noscript svg math object audio video canvas")
+#: Elements without an end tag: nothing is inside them.
+EMPTY = _WORDS("area base br col embed hr img input link meta param source track wbr")
 #: Elements that can hold the main text, and others that begin a block.
 CONTAINERS = _WORDS("body main article section div td center")
 BLOCKS = CONTAINERS | _WORDS(
@@ -135,7 +137,9 @@ def read_page(html: str) -> tuple[list[tuple[str, int]], list[tuple[str, int, in
             if tag == "a":
                 in_link = False
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth and (tag in BLOCKS or tag in APART or not any(s[0] in BLOCKS for s in stack[depth + 1 :])):
+            if depth == len(stack) - 1 and tag not in BLOCKS and stack[depth][1:] == stack[depth - 1][1:]:
+                stack.pop()  # an inner element that changed nothing
+            elif depth and (tag in BLOCKS or tag in APART or not any(s[0] in BLOCKS for s in stack[depth + 1 :])):
                 close(depth)
             elif tag in BLOCKS:
                 end_block()
@@ -148,6 +152,8 @@ def read_page(html: str) -> tuple[list[tuple[str, int]], list[tuple[str, int, in
             text.append(" ")
         elif tag == "a":
             in_link = True
+        if tag in EMPTY and tag != "hr":
+            continue
         names = {k.lower(): a or b or c for k, a, b, c in _NAMED.findall(m[3])} if "=" in m[3] else {}
         in_article = any(s[0] == "article" for s in stack)
         apart = tag in APART or tag == "header" and not in_article
@@ -181,6 +187,8 @@ def read_page(html: str) -> tuple[list[tuple[str, int]], list[tuple[str, int, in
                 parts[part][2] = True
                 parts[part][3] |= tag == "main"
             stack.append((tag, inside, hidden, part))
+        elif not m[3].endswith("/") and any(s[0] == tag for s in stack):
+            stack.append((tag, *stack[-1][1:]))  # so that its end tag doesn't close the one around it
     end_block()
     return containers, _kept(blocks, parts)
 

@@ -1,3 +1,6 @@
+import re
+from html import unescape
+
 from tessera.llm import page_text
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="<p>no</p>";</script></head><body class="has-sidebar">
@@ -70,3 +73,31 @@ def test_page_main_text(spark, sf):
     got = page_text.page_main_text(spark, sf).collect()
     assert len(got) == spark.read.parquet(f"{sf}/pages.parquet").count()
     assert all(r.n_chars == len(r.text) > 0 and "©" not in r.text and "track(" not in r.text for r in got)
+
+
+def test_marked_elements_end_where_they_should():
+    """Made-up articles with marked elements that have no end tag, and with inner elements of the same name."""
+    text = "long text " * 9
+    for part, want in [
+        ('<img class="banner" src=x>', ""), ('<input class="search">', ""), ("<link rel=x class=widget>", ""), ('<img class="banner"/>', ""),
+        ('<span class="share">share <span>this</span> page</span>', ""), ('<span class="share">a <span>b <span>c</span></span> d</span>', ""),
+        ("<span>x<span>y</span>z</span>", "xyz"), ('<b class="ad">Buy <b>now</b>!</b>', ""), ('<span class="share">a</span><span>b</span>', "b"),
+    ]:
+        for tag in ("article", "div"):
+            page = f"<body><{tag}><h1>Title</h1>{part}<p>{text}</p>End</{tag}></body>"
+            assert page_text.text_at(page, None) == " ".join(f"Title {want} {text} End".split()), page
+
+
+def test_given_pages_equal_a_plain_reading(spark, sf):
+    """Where a page has one article, its text is what stands between the tags."""
+    plain = 0
+    for page in spark.read.parquet(f"{sf}/pages.parquet").collect():
+        parts = re.findall(r"<article>(.*?)</article>", page.html, re.S)
+        if len(parts) != 1 or re.search(r"<(form|aside|nav|footer|script|button)\b|class=|id=", parts[0]):
+            continue
+        cut = re.sub(r"<!--.*?-->", "", parts[0], flags=re.S)
+        cut = re.sub(r"</?(p|h1|h2|h3|ul|ol|li|table|tr|td|th|div|section|br|blockquote|pre)\b[^>]*>", " ", cut)
+        want = " ".join(unescape(re.sub(r"</?[a-z][^>]*>", "", cut)).split())
+        assert page_text.text_at(page.html, page_text.best_path(page.html)[0]) == want
+        plain += 1
+    assert plain > 20
