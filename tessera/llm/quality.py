@@ -182,7 +182,8 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         if len(set(labels)) == 2:
             yield pa.RecordBatch.from_pydict({"weights": pa.array([_fit(table["text"].combine_chunks().cast(pa.large_string()), labels).tobytes()], pa.binary())})
 
-    sample = texts.join(F.broadcast(chosen), "doc").select("text", "posterior")
+    # written first, so that all documents are read by many tasks and only the sample by one
+    sample = persist_table(texts.join(F.broadcast(chosen), "doc").select("text", "posterior"), "labelled-sample")
     fitted = sample.coalesce(1).mapInArrow(fit, "weights binary").collect()
     shared = spark.sparkContext.broadcast((np.frombuffer(fitted[0]["weights"]) if fitted else None, posterior))
 
