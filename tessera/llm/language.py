@@ -35,7 +35,10 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 def letters_of(text: str | None) -> bytes:
     """Lower-case words of letters only, one space apart."""
-    return " ".join(_LETTERS.findall((text or "").lower())).encode()
+    words = _LETTERS.findall((text or "").lower())
+    if not all(map(str.isalpha, words)):  # number signs such as fractions
+        words = [w for w in ("".join(filter(str.isalpha, w)) for w in words) if w]
+    return " ".join(words).encode()
 
 
 def learn_dictionaries(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
@@ -85,16 +88,18 @@ def _verdict(text: bytes, compressors: dict[str, zstandard.ZstdCompressor]) -> t
     return best, 1 - sizes[best] / min(others) if others else 1.0
 
 
-def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text",
+                       names: tuple[str, str, str] = ("lang_pred", "score", "rejected")) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``rejected`` to all rows; columns of these names are replaced.
 
+    Other ``names`` can be given for them; case doesn't tell names apart.
+
     A text that is null or has no letter is ``und`` with score 0 and rejected, as all are when
     ``dictionaries`` is empty. Others get the best language, and are rejected if the margin is narrow.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
-    names = ["lang_pred", "score", "rejected"]
-    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in names])
+    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in {n.lower() for n in names}])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = _compressors(shared.value)
@@ -107,7 +112,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text_col
             yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, *names])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
-    return kept.mapInArrow(label, f"{fields}, lang_pred string, score double, rejected boolean")
+    return kept.mapInArrow(label, f"{fields}, `{names[0]}` string, `{names[1]}` double, `{names[2]}` boolean")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

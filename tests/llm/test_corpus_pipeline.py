@@ -31,7 +31,7 @@ def test_odd_rows(spark, sf):
     """Made-up rows: nulls in every column, an empty and a repeated text, repeated ids, more columns."""
     text = "the and of this with from that are was for not you have " * 3
     rows = [(1, text, "en", None, 3, "a"), (1, text, "en", None, 3, "a"), (2, text, "en", "s", None, "b"), (None, text, None, "s", 1, None), (3, None, "en", "s", 0, "c"), (4, "", "en", "s", 0, "c"), (5, "el la de que los por con una para", "es", "s", 0, "c")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, count string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, Score string")
     for data in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             data = stage(spark, data, sf)
