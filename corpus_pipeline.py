@@ -17,7 +17,8 @@ from tessera.sources.tables import read_table
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear; those without letters or with two likely languages go."""
     known = language.learn_dictionaries(docs)
-    return language.identify_languages(docs, known).where("NOT rejected").select(*docs.columns)
+    found = language.identify_languages(docs, known, names=("__lang", "__margin", "__rejected"))
+    return found.where("NOT __rejected").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
