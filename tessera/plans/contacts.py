@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import replay
 from tessera.operators.graph import connected_components
-from tessera.session import new_path, write_table
+from tessera.session import latest_version, new_path, publish_version
 from tessera.sources.tables import read_table
 
 SNAPSHOT_SCHEMA = "name string, address string, email string, phone string, last_edit_id bigint"
@@ -41,15 +41,13 @@ def apply_changes(edits: DataFrame, base: DataFrame | None = None) -> DataFrame:
     return out
 
 
-def contact_book_snapshot(spark: SparkSession, root: str, base_path: str | None = None, out_path: str | None = None) -> DataFrame:
-    """Apply the change log to the previous snapshot (default empty) and write the new snapshot.
+def contact_book_snapshot(spark: SparkSession, root: str, book: str | None = None) -> DataFrame:
+    """Apply the change log to the last snapshot of ``book`` and publish the result as its new one in one step.
 
-    The new snapshot goes to a fresh folder, so the previous one stays readable until the caller
-    switches to the new path in one step.
+    ``book`` is the folder of an address book, by default a new and empty one.
     """
-    edits = read_table(spark, root, "contact_edits")
-    base = spark.read.parquet(base_path) if base_path else None
-    return write_table(apply_changes(edits, base), out_path or new_path(spark, "contact-book"))
+    book = book or new_path(spark, "contact-book")
+    return publish_version(apply_changes(read_table(spark, root, "contact_edits"), latest_version(spark, book)[1]), book)
 
 
 def _initial_caps(low):

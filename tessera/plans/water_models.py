@@ -229,10 +229,9 @@ def mlp_classifier(spark: SparkSession, root: str, hidden: list[int] | None = No
                        F.when(F.col("pa")[1] > F.col("pa")[0], 1).otherwise(0).alias("prediction"))
 
 
-def perceptron(spark: SparkSession, root: str, epochs: int = 10, rate: float = 1.0) -> DataFrame:
+def perceptron(spark: SparkSession, root: str, patience: int = 10, rate: float = 1.0) -> DataFrame:
     """Perceptron on standardised Solids and Chloramines, y = +1 for drinkable; weights and error rate."""
-    x = perceptron_inputs(spark, root)
-    return train_perceptron(x, epochs, rate)
+    return train_perceptron(perceptron_inputs(spark, root), patience, rate)
 
 
 def perceptron_inputs(spark: SparkSession, root: str) -> DataFrame:
@@ -243,8 +242,8 @@ def perceptron_inputs(spark: SparkSession, root: str) -> DataFrame:
                     F.when(F.col(LABEL) == 1, 1.0).otherwise(-1.0).alias("y"))
 
 
-def train_perceptron(x: DataFrame, epochs: int = 10, rate: float = 1.0) -> DataFrame:
-    w, b = learners.perceptron(x.select(F.array("x1", "x2").alias("v"), "y"), "v", "y", rate, epochs)
+def train_perceptron(x: DataFrame, patience: int = 10, rate: float = 1.0) -> DataFrame:
+    w, b = learners.perceptron(x.select(F.array("x1", "x2").alias("v"), "y"), "v", "y", rate, patience)
     w1, w2 = map(float, w)
     pred = F.when(F.lit(w1) * F.col("x1") + F.lit(w2) * F.col("x2") + F.lit(b) > 0, 1.0).otherwise(-1.0)
     err = x.agg(F.avg((pred != F.col("y")).cast("double")).alias("error_rate"))
@@ -406,8 +405,8 @@ def kmeans_best(spark: SparkSession, root: str, k: int = 10, restarts: int = 10,
     return out.select("sample_id", F.col("cluster").cast("int"), F.lit(float(costs[best]["inertia"])).alias("inertia"))
 
 
-def kmeans_from_seeds(spark: SparkSession, root: str, k: int = 3, max_iter: int | None = None) -> DataFrame:
-    """Lloyd k-means from the k samples with the smallest ids until no centre moves."""
+def kmeans_from_seeds(spark: SparkSession, root: str, k: int = 3, max_iter: int | None = 100) -> DataFrame:
+    """Lloyd k-means from the k samples with the smallest ids until no centre moves, or for ``max_iter`` rounds."""
     data = persist_table(complete_standardized(spark, root), "water-complete")
     seeds = np.array([r["v"] for r in data.orderBy("sample_id").limit(k).collect()])
     fit = kmeans.lloyd(data, "v", {"seeds": seeds}, max_iter=max_iter)["seeds"]

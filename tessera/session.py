@@ -77,6 +77,24 @@ def persist_table(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_path(df.sparkSession, name))
 
 
+def latest_version(spark: SparkSession, store: str) -> tuple[int, DataFrame | None]:
+    """Number and table of the last complete version in a folder of versions; 0 and None if there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/version=*/_SUCCESS")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    last = max((int(f.getPath().getParent().getName().split("=")[1]) for f in files), default=0)
+    return last, spark.read.parquet(f"{store}/version={last}") if last else None
+
+
+def publish_version(df: DataFrame, store: str) -> DataFrame:
+    """Write ``df`` as the next version in ``store`` and return it read back.
+
+    A version counts once its ``_SUCCESS`` file is there, which Spark writes last. So readers go from the old
+    version to the new one in a single step, and a job that fails half-way changes nothing for them.
+    """
+    number = latest_version(df.sparkSession, store)[0] + 1
+    return write_table(df, f"{store}/version={number}")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint to the shared folder: survives executor loss, cuts lineage."""
     scratch_dir(df.sparkSession)

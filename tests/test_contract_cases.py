@@ -3,12 +3,14 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.markup import extract_text
-from tessera.operators import evaluate, graph, learners, stats, text
-from tessera.plans import accounts, contacts, films, ratings
+from tessera.operators import evaluate, graph, learners, linalg, stats, text
+from tessera.plans import accounts, contacts, films, ratings, vectors, water_models
+from tessera.session import latest_version, publish_version
 from tessera.sources.files import read_messy_csv
 
 
@@ -60,6 +62,69 @@ def test_perceptron_separates_rows_in_any_partitions(spark, parts):
     assert all((w @ x + b > 0) == (y > 0) for x, y in rows)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_perceptron_ends_without_errors_on_separable_rows(spark, seed):
+    """Made-up rows on both sides of a line, some very close to it."""
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(60, 2)) * [1, 30]
+    side = x @ [3.0, 0.2] - 0.5
+    rows = [(a.tolist(), float(np.sign(s))) for a, s in zip(x, side) if abs(s) > 1e-3]
+    w, b = learners.perceptron(spark.createDataFrame(rows, "x array<double>, y double").repartition(2), "x", "y", patience=2)
+    assert all((w @ a + b > 0) == (y > 0) for a, y in rows)
+
+
+def test_lines_between_hulls():
+    square = np.array([[0.0, 0], [0, 1], [1, 0], [1, 1], [0.5, 0.5], [0.5, 0]])
+    assert sorted(map(tuple, learners.convex_hull(square))) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    for other, apart in [([[2.0, 2.0]], True), ([[0.5, 0.5]], False), ([[1.0, 1.0]], False), ([[1.5, 0.0], [0.0, 1.6]], False), ([[2.1, 0.0], [0.0, 2.1]], True)]:
+        assert (learners.separating_line(learners.convex_hull(square), learners.convex_hull(np.array(other))) is not None) == apart, other
+
+
+def test_least_squares_of_features_in_small_units(spark):
+    rng = np.random.default_rng(0)
+    a, b = rng.normal(size=(2, 200))
+    rows = [(float(x), float(y * 1e-6), float(2 * x + 3 * y + 1)) for x, y in zip(a, b)]
+    fit = linalg.least_squares(spark.createDataFrame(rows, "a double, b double, y double"), ["a", "b"], "y")
+    assert fit["coef"] == pytest.approx([2, 3e6], rel=1e-6) and fit["intercept"] == pytest.approx(1)
+
+
+def test_seeded_kmeans_stops_at_the_given_round(spark, sf):
+    rounds = lambda **more: water_models.kmeans_from_seeds(spark, sf, **more).first().rounds
+    assert rounds(max_iter=2) == 2 and rounds() <= 100
+
+
+def test_readers_see_whole_versions_only(spark, tmp_path):
+    store = str(tmp_path / "book")
+    assert latest_version(spark, store) == (0, None)
+    publish_version(spark.range(3), store)
+    failing = spark.range(5).select(F.assert_true(F.col("id") < 4).isNull().alias("id"))
+    with pytest.raises(Exception):
+        publish_version(failing, store)
+    assert latest_version(spark, store)[1].count() == 3
+    publish_version(spark.range(7), store)
+    assert latest_version(spark, store)[0] == 2 and latest_version(spark, store)[1].count() == 7
+
+
+def test_contact_book_goes_on_from_its_last_snapshot(spark, tmp_path):
+    """Made-up edits in two parts give the same book as all at once."""
+    edits = [(1, "add", "Ann", None, ("a", "b", "c")), (2, "modify_email", "Ann", "x", None), (3, "modify_name", "Ann", "Bea", None), (4, "modify_phone", "Bea", "1", None), (5, "add", "Cy", None, (None, None, None))]
+    schema = "edit_id long, action string, name string, value string, details struct<address:string,email:string,phone:string>"
+    for name, part in (("all", edits), ("one", edits[:2]), ("two", edits[2:])):
+        spark.createDataFrame(part, schema).write.parquet(f"{tmp_path}/{name}/contact_edits.parquet")
+    book = f"{tmp_path}/book"
+    contacts.contact_book_snapshot(spark, f"{tmp_path}/one", book)
+    later = contacts.contact_book_snapshot(spark, f"{tmp_path}/two", book)
+    want = [("Bea", "a", "x", "1", 4), ("Cy", None, None, None, 5)]
+    assert sorted(map(tuple, later.collect())) == want == sorted(map(tuple, contacts.contact_book_snapshot(spark, f"{tmp_path}/all").collect()))
+
+
+def test_images_are_scored_by_a_classifier_that_did_not_see_them(spark, odd):
+    images = spark.read.parquet(f"{odd}/embeddings.parquet").where("embedding IS NOT NULL")
+    got = vectors.image_class_scores(spark, odd).collect()
+    assert sorted(r.vec_id for r in got) == sorted(r.vec_id for r in images.collect())
+    assert all(abs(sum(r.scores) - 1) < 1e-9 and r.class_name in vectors.IMAGE_CLASSES for r in got)
+
+
 def test_expected_mutual_information_against_the_full_sum():
     from math import comb, log
 

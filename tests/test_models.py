@@ -9,7 +9,7 @@ from tessera.plans import water, water_models
 def test_perceptron_separable_golden(spark):
     x = spark.createDataFrame([(1, 2.0, 3.0, 1.0), (2, 3.0, 4.0, 1.0), (3, 1.0, 1.0, -1.0), (4, 2.0, 1.0, -1.0)],
                               "sample_id long, x1 double, x2 double, y double").coalesce(1)
-    r = water_models.train_perceptron(x, epochs=10).first()
+    r = water_models.train_perceptron(x).first()
     assert r["error_rate"] == 0.0
 
 
