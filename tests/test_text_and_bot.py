@@ -81,6 +81,13 @@ def test_nearest_reply_matches_brute_force(spark):
     assert got == want
 
 
+def test_nearest_reply_over_several_blocks(spark, odd, monkeypatch):
+    monkeypatch.setattr("tessera.operators.similarity.BLOCK_ROWS", 120)
+    rows = [tuple(r) for r in bot.turns(spark, odd).select("turn_id", "user_input", "bot_response").collect()]
+    got = {r["turn_id"]: (r["matched_turn_id"], round(r["score"], 9), r["reply"]) for r in bot.nearest_reply_job(spark, odd).collect()}
+    assert got == {k: (v[0], round(v[1], 9), v[2]) for k, v in _brute_nearest(rows).items()}
+
+
 def test_page_text_and_class_text():
     # made-up page for the test
     html = ("<html><head><title>T &amp; co</title><style>p{}</style></head><body><!-- hidden -->"
