@@ -5,10 +5,10 @@ Two documents link when the Jaccard similarity of their sets of distinct shingle
 1. The space of hashes is cut into more parts than two linked sets of that size can have differences. So
    linked sets agree on all hashes of some parts, even among the fullest ones, which other sets hardly share.
    Sets that share such a part form *groves*; no link leaves one.
-2. Each grove's sets are dealt to signature trees of bounded size. A tree's nodes hold a range of set sizes
-   and a bitmap that combines the tokens below them with OR.
-3. Every pair of a grove's trees is traversed together; nodes whose sizes or bitmaps can't give the
-   overlap that the threshold needs are dropped. Sets that remain are compared exactly.
+2. Each grove's sets are dealt to signature trees of bounded size. The nodes of all levels hold a range of set
+   sizes and a bitmap that combines the tokens below them with OR.
+3. Every pair of a grove's trees is traversed together from the roots; pairs of nodes whose sizes or bitmaps can't
+   give the overlap that the threshold needs are dropped. Sets that remain are compared exactly.
 
 Equal sets are one node of the search, whatever their number.
 """
@@ -132,12 +132,16 @@ def _groves(texts: DataFrame, size: int, share: Fraction) -> DataFrame:
 
 
 class _Tree:
-    """Sets by size, their token bitmaps, and nodes that stand for FAN neighbours each."""
+    """Sets in an order that puts similar ones side by side, below levels of nodes with FAN children each.
+
+    A node holds the range of the sizes below it, their token bitmaps combined with OR, and the most hashes that a set
+    has beyond one for each of its bits. ``levels`` begins with the nodes right above the sets and ends with the root.
+    """
 
     FAN = 16
 
     def __init__(self, sets: dict[int, np.ndarray]):
-        ids = sorted(sets, key=lambda k: (len(sets[k]), k))
+        ids = sorted(sets, key=lambda k: (len(sets[k]).bit_length(), int(sets[k][0]), len(sets[k]), k))
         self.ids = np.array(ids, np.int64)
         self.sets = [sets[k] for k in ids]
         self.sizes = np.array([len(s) for s in self.sets], np.int64)
@@ -145,20 +149,53 @@ class _Tree:
         for row, s in zip(bits, self.sets):
             row[(s & np.uint64(BITMAP_BITS - 1)).astype(np.int64)] = True
         self.bits = np.packbits(bits, axis=1).view(np.uint64)
-        self.first = np.arange(0, len(ids), self.FAN)
-        self.any = np.bitwise_or.reduceat(self.bits, self.first, axis=0)
-        self.low, self.high = self.sizes[self.first], np.maximum.reduceat(self.sizes, self.first)
-
-    def near(self, bits: np.ndarray, n: int, share: Fraction) -> np.ndarray:
-        """Sets below the nodes that can hold one similar to a set of ``n`` hashes with these token bits."""
-        fit = np.flatnonzero((share.numerator * self.low <= share.denominator * n) & (share.numerator * n <= share.denominator * self.high))
+        node = self.bits, self.sizes, self.sizes, self.sizes - bits.sum(axis=1)
+        self.levels: list[tuple[np.ndarray, ...]] = []
+        while not self.levels or len(node[0]) > 1:
+            first = np.arange(0, len(node[0]), self.FAN)
+            combine = np.bitwise_or, np.minimum, np.maximum, np.maximum
+            node = tuple(how.reduceat(part, first, axis=0) for how, part in zip(combine, node))
+            self.levels.append(node)
+
+    def near(self, nodes: np.ndarray, bits: np.ndarray, n: int, share: Fraction) -> np.ndarray:
+        """Sets below those of the ``nodes`` that can hold one similar to a set of ``n`` hashes with these token bits."""
+        any_, low, high, _ = (part[nodes] for part in self.levels[0])
         # a bit that the node lacks stands for a hash that no set below it has
-        most = n - np.bitwise_count(bits & ~self.any[fit]).sum(axis=1, dtype=np.int64)
-        fit = fit[most >= _least(n, self.low[fit], share)]
-        at = (self.first[fit, None] + np.arange(self.FAN)).reshape(-1)
+        most = n - np.bitwise_count(bits & ~any_).sum(axis=1, dtype=np.int64)
+        fit = (share.numerator * low <= share.denominator * n) & (share.numerator * n <= share.denominator * high) & (most >= _least(n, low, share))
+        at = (nodes[fit, None] * self.FAN + np.arange(self.FAN)).reshape(-1)
         return at[at < len(self.ids)]
 
 
+def _node_pairs(left: _Tree, right: _Tree, share: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of lowest nodes that can hold links, found by going down both trees together.
+
+    Of the hashes that two sets share, each has its bit in both bitmaps. So there are no more of them than common
+    bits and the hashes beyond one a bit. A pair of nodes whose sizes or common bits can't give the overlap that the
+    threshold asks for is dropped with all that is below it. Within one tree each pair comes once.
+    """
+    i = j = np.zeros(1, np.int64)
+    for k in range(max(len(left.levels), len(right.levels)) - 1, -1, -1):
+        kept = []
+        for first in range(0, len(i), 4_096):
+            a, b = i[first : first + 4_096], j[first : first + 4_096]
+            (a_bits, a_low, a_high, a_more), (b_bits, b_low, b_high, b_more) = ([part[at] for part in tree.levels[min(k, len(tree.levels) - 1)]] for tree, at in ((left, a), (right, b)))
+            most = np.bitwise_count(a_bits & b_bits).sum(axis=1, dtype=np.int64) + np.minimum(a_more, b_more)
+            sizes = (share.numerator * a_low <= share.denominator * b_high) & (share.numerator * b_low <= share.denominator * a_high)
+            kept.append(first + np.flatnonzero(sizes & (most >= _least(a_low, b_low, share))))
+        i, j = (at[np.concatenate(kept)] for at in (i, j))
+        if k:
+            # a tree that is lower than the other stays at its root for a while
+            wide = [_Tree.FAN if k < len(tree.levels) else 1 for tree in (left, right)]
+            i = i[:, None, None] * wide[0] + np.arange(wide[0])[:, None]
+            j = j[:, None, None] * wide[1] + np.arange(wide[1])
+            i, j = (x.reshape(-1) for x in np.broadcast_arrays(i, j))
+            ends = [len(tree.levels[min(k, len(tree.levels)) - 1][0]) for tree in (left, right)]
+            real = (i < ends[0]) & (j < ends[1]) & ((i <= j) | (left is not right))
+            i, j = i[real], j[real]
+    return i, j
+
+
 def _least(a, b, share: Fraction):
     """The overlap that sets of sizes a and b need: the least i with i / (a + b - i) >= share."""
     return -(-(share.numerator * (a + b)) // (share.numerator + share.denominator))
@@ -169,9 +206,12 @@ def _links(left: _Tree, right: _Tree, share: Fraction) -> Iterator[tuple[int, in
     same = left is right
     shift = 0 if same else len(left.ids)
     root = np.arange(len(left.ids) if same else shift + len(right.ids))
+    of, partner = _node_pairs(left, right, share)
+    order = np.argsort(of, kind="stable")
+    partner, starts = partner[order], np.searchsorted(of[order], np.arange(len(left.levels[0][0]) + 1))
     for i, own in enumerate(left.sets):
-        n, bits = len(own), left.bits[i]
-        near = right.near(bits, n, share)
+        n, bits, node = len(own), left.bits[i], i // _Tree.FAN
+        near = right.near(partner[starts[node] : starts[node + 1]], bits, n, share)
         near = near[root[near + shift] != root[i]]
         if not len(near):
             continue

@@ -1,6 +1,8 @@
 import random
 import re
+from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from tessera.llm import ngram_join
@@ -53,6 +55,36 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch, size, percent, tree)
     assert got == _classes(rows, size, percent)
 
 
+@pytest.mark.parametrize("sizes", [(3_000, 3_000), (3_000, 40), (10, 900), (700, None)])
+def test_traversal_drops_pairs_of_nodes_without_losing_links(sizes):
+    """Made-up sets in groups of near copies; trees of equal and of different heights, and one tree with itself."""
+    rng = np.random.default_rng(4)
+    bases = [rng.integers(1 << 62, size=rng.integers(20, 300), dtype=np.int64) for _ in range(100)]
+
+    def tree(n, first):
+        sets = {}
+        for k in range(n):
+            s = bases[k % 100].copy()
+            s[: len(s) // 20] = rng.integers(1 << 62, size=len(s) // 20, dtype=np.int64)
+            sets[first + k] = np.unique(s.astype(np.uint64))
+        return ngram_join._Tree(sets)
+
+    left = tree(sizes[0], 0)
+    right = tree(sizes[1], 10_000) if sizes[1] else left
+    share = Fraction(4, 5)
+    i, j = ngram_join._node_pairs(left, right, share)
+    found = set(zip(i.tolist(), j.tolist()))
+    assert len(found) == len(i) and (len(left.levels) > 2 or sizes[0] < 200)
+    for a in range(0, len(left.ids), max(1, len(left.ids) // 60)):
+        for b, other in enumerate(right.sets):
+            both = len(np.intersect1d(left.sets[a], other, assume_unique=True)) if left.ids[a] % 100 == right.ids[b] % 100 else 0
+            if both and both >= share * (len(left.sets[a]) + len(other) - both):
+                pair = a // 16, b // 16
+                assert pair in found or left is right and pair[::-1] in found
+    every = len(left.levels[0][0]) * len(right.levels[0][0])
+    assert len(found) < every / 3 or min(len(left.ids), len(right.ids)) < 100  # few sets have little in common
+
+
 def test_repeated_rows_and_no_rows(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(4, text), (4, text), (2, text), (None, text), (None, None), (9, "other words")], "doc_id long, text string")
