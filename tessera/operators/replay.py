@@ -1,7 +1,6 @@
 """Ordered replay of per-key event logs whose outcome depends on the state so far.
 
-A refused withdrawal changes nothing, so a balance is not a window sum; an address-book rename
-moves a contact to another key. Such rules are replayed in order. Rows are hash-partitioned by key
+A refused withdrawal changes nothing, so a balance is not a window sum. Such rules are replayed in order. Rows are hash-partitioned by key
 and sorted by (key, order) on the executors; ``mapInPandas`` then streams each partition's Arrow
 batches through the rule, carrying only the current key's state from one batch to the next. Memory
 stays bounded by the batch size even when one key holds a large share of the rows.
@@ -68,53 +67,3 @@ def replay_ledger(ops: DataFrame) -> DataFrame:
     distinct = ops.dropDuplicates(["op_id"]).select("op_id", "account_no", "kind", "amount")
     ordered = sorted_by_key(distinct, "account_no", ["op_id"])
     return ordered.mapInPandas(_ledger_batches, "op_id bigint, account_no bigint, applied boolean, balance_after decimal(18,2)")
-
-
-CONTACT_FIELDS = ("address", "email", "phone")
-
-
-def _book_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replay address-book edits of one rename-connected group of names at a time."""
-    group, book = None, {}
-
-    def flush():
-        rows = [(name, *[c.get(f) for f in CONTACT_FIELDS], c["last"]) for name, c in book.items()]
-        return pd.DataFrame(rows, columns=["name", *CONTACT_FIELDS, "last_edit_id"])
-
-    for pdf in batches:
-        outs = []
-        for g, edit_id, action, name, value, addr, email, phone in zip(
-            pdf["grp"], pdf["edit_id"], pdf["action"], pdf["name"], pdf["value"],
-            pdf["address"], pdf["email"], pdf["phone"]
-        ):
-            if g != group:
-                if book:
-                    outs.append(flush())
-                group, book = g, {}
-            if action == "add":
-                book[name] = {"address": addr, "email": email, "phone": phone, "last": edit_id}
-            elif action in ("modify_address", "modify_email", "modify_phone"):
-                if name in book:
-                    book[name][action.split("_", 1)[1]] = value
-                    book[name]["last"] = edit_id
-            elif action == "modify_name":
-                if name in book and value is not None:
-                    moved = book.pop(name)
-                    moved["last"] = edit_id
-                    book[value] = moved
-            elif action == "delete":
-                book.pop(name, None)
-        if outs:
-            yield pd.concat(outs, ignore_index=True)
-    if book:
-        yield flush()
-
-
-def replay_book(edits: DataFrame) -> DataFrame:
-    """Final contacts after replaying edits; ``edits`` carries ``grp``, a rename-connected group id.
-
-    A base snapshot enters as 'add' edits ordered before every real edit.
-    """
-    cols = ["grp", "edit_id", "action", "name", "value", "address", "email", "phone"]
-    ordered = sorted_by_key(edits.select(*cols), "grp", ["edit_id"])
-    return ordered.mapInPandas(_book_batches, "name string, address string, email string, phone string, last_edit_id bigint")

@@ -26,12 +26,13 @@ def _in_ranges(rows: DataFrame, by: list[str], order: list[str]) -> DataFrame:
     return persist_table(rows.repartitionByRange(*by, *order).withColumn("__range", F.spark_partition_id()), "ranges")
 
 
-def _with_earlier(ranged: DataFrame, by: list[str], parts: list[Column], fold: list[Column]) -> DataFrame:
+def _with_earlier(ranged: DataFrame, by: list[str], parts: list[Column], fold: list[Column], later: bool = False) -> DataFrame:
     """Each row with what the earlier ranges of its group come to; null in the first range of a group.
 
-    ``parts`` sums up a range of a group, and ``fold`` sums up the parts of the ranges before it.
+    ``parts`` sums up a range of a group, and ``fold`` sums up the parts of the ranges before it, or after it (``later``).
     """
-    earlier = Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    frame = (1, Window.unboundedFollowing) if later else (Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy("__range").rowsBetween(*frame)
     carried = ranged.groupBy(*by, "__range").agg(*parts).select(
         *[F.col(c).alias(f"__by{k}") for k, c in enumerate(by)], F.col("__range").alias("__at"),
         *[c.over(earlier).alias(f"__earlier{k}") for k, c in enumerate(fold)], F.count("*").over(earlier).alias("__ranges"),
@@ -46,7 +47,7 @@ def running_totals(rows: DataFrame, by: list[str], order: list[str], totals: dic
     """Add running totals of each group in ``order``, the row itself included.
 
     ``totals`` names each new column with its kind (``sum``, ``max`` or ``bit_xor``) and the values, which aren't
-    null. ``order`` should leave no ties; nulls come first.
+    null except for ``max``, which passes over nulls. ``order`` should leave no ties; nulls come first.
     """
     ranged = _in_ranges(rows, by, order)
     values = [F.expr(v) if isinstance(v, str) else v for _, v in totals.values()]
@@ -70,3 +71,12 @@ def with_previous(rows: DataFrame, by: list[str], order: list[str], columns: lis
     carried = _with_earlier(ranged, by, [F.max_by(row, F.struct(*order)).alias("__last")], [F.last("__last")])
     here = Window.partitionBy("__range", *by).orderBy(*order)
     return carried.withColumn(name, F.coalesce(F.lag(row).over(here), F.col("__earlier0"))).drop("__range", "__earlier0")
+
+
+def with_following(rows: DataFrame, by: list[str], order: list[str], columns: list[str], name: str = "following") -> DataFrame:
+    """Add a struct of ``columns`` of the row after in its group; null in the last row of each group."""
+    ranged = _in_ranges(rows, by, order)
+    row = F.struct(*columns)
+    carried = _with_earlier(ranged, by, [F.min_by(row, F.struct(*order)).alias("__first")], [F.first("__first")], later=True)
+    here = Window.partitionBy("__range", *by).orderBy(*order)
+    return carried.withColumn(name, F.coalesce(F.lead(row).over(here), F.col("__earlier0"))).drop("__range", "__earlier0")

@@ -1,8 +1,6 @@
-"""Address book: apply the change log to the previous snapshot, and format contacts for display.
+"""Address book: apply the change log to the previous snapshot, keep its history, and format contacts for display.
 
-Edits apply in ``edit_id`` order and compare names exactly. A rename moves a contact to another
-name, so names linked by renames form groups that are replayed together; groups are independent
-and run in parallel.
+Edits apply in ``edit_id`` order and compare names exactly. A rename moves a contact to another name.
 """
 
 from __future__ import annotations
@@ -10,35 +8,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import replay
-from tessera.operators.graph import connected_components
+from tessera.operators.versions import record_versions
 from tessera.session import latest_version, new_path, publish_version
 from tessera.sources.tables import read_table
 
+FIELDS = ["address", "email", "phone"]
 SNAPSHOT_SCHEMA = "name string, address string, email string, phone string, last_edit_id bigint"
+#: Contacts of an earlier snapshot enter as edits before all others, with so much taken off their edit ids.
+_EARLIER = 1 << 62
+
+
+def _changes(edits: DataFrame, *carry: str) -> DataFrame:
+    """The log with general actions, and each field as a struct that is null where an edit leaves it as it is."""
+    action = F.col("action")
+    general = F.when(action == "modify_name", "rename").when(action.isin(*[f"modify_{f}" for f in FIELDS]), "set").otherwise(action)
+    new = lambda f: F.when(action == "add", F.struct(F.col(f"details.{f}").alias("value"))).when(action == f"modify_{f}", F.struct("value"))
+    known = F.when(general.isin("add", "set", "rename", "delete") & ~action.isin("set", "rename"), general)
+    return edits.select("edit_id", "name", known.alias("action"), "value", *[new(f).alias(f) for f in FIELDS], *carry)
 
 
 def apply_changes(edits: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """The new snapshot: the base contacts with every edit applied, the last edit winning."""
-    spark = edits.sparkSession
-    e = edits.select(
-        "edit_id", "action", "name", "value",
-        F.col("details.address").alias("address"), F.col("details.email").alias("email"), F.col("details.phone").alias("phone"),
-    )
-    if base is not None:
-        seeded = base.select(
-            (F.col("last_edit_id") - F.lit(1 << 62)).alias("edit_id"), F.lit("add").alias("action"), "name",
-            F.lit(None).cast("string").alias("value"), "address", "email", "phone",
-        )
-        e = seeded.unionByName(e)
-    renames = e.where((F.col("action") == "modify_name") & F.col("value").isNotNull()).select(F.col("name").alias("a"), F.col("value").alias("b"))
-    linked = connected_components(renames).withColumnRenamed("node", "name")
-    grouped = e.join(linked, "name", "left").withColumn("grp", F.coalesce("component", "name")).drop("component")
-    out = replay.replay_book(grouped)
+    changes = _changes(edits)
     if base is not None:
-        # contacts carried over from the base keep their own last_edit_id
-        out = out.withColumn("last_edit_id", F.when(F.col("last_edit_id") < 0, F.col("last_edit_id") + F.lit(1 << 62)).otherwise(F.col("last_edit_id")))
-    return out
+        kept = [F.struct(F.col(f).alias("value")).alias(f) for f in FIELDS]
+        changes = changes.unionByName(base.select(
+            (F.col("last_edit_id") - F.lit(_EARLIER)).alias("edit_id"), "name", F.lit("add").alias("action"), F.lit(None).cast("string").alias("value"), *kept))
+    last = F.when(F.col("edit_id") < 0, F.col("edit_id") + F.lit(_EARLIER)).otherwise(F.col("edit_id"))
+    return record_versions(changes, FIELDS).where("following IS NULL").select("name", *FIELDS, last.alias("last_edit_id"))
+
+
+def contact_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every version of every contact, published as the next version of the table in ``store``, by default a new one.
+
+    The book after edit ``e`` is the rows with ``from_edit_id <= e`` and ``to_edit_id`` null or greater than ``e``.
+    """
+    versions = record_versions(_changes(read_table(spark, root, "contact_edits"), "edited_at"), FIELDS, ["edited_at"])
+    history = versions.select(
+        F.col("edit_id").alias("from_edit_id"), F.col("following.edit_id").alias("to_edit_id"),
+        F.col("edited_at").alias("valid_from"), F.col("following.edited_at").alias("valid_to"), "name", *FIELDS)
+    return publish_version(history, store or new_path(spark, "contact-history"))
 
 
 def contact_book_snapshot(spark: SparkSession, root: str, book: str | None = None) -> DataFrame:

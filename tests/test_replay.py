@@ -2,9 +2,12 @@
 
 import glob
 import os
+import random
 import shutil
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -73,6 +76,68 @@ def test_contact_book_matches_python_replay(spark, odd, sf):
         assert got == _python_book(edits)
 
 
+def _python_history(edits):
+    """Replay edit by edit and note when each version of a contact begins and ends."""
+    book, versions = {}, {}
+
+    def end(name, e):
+        if name in book:
+            versions[book.pop(name)][0] = e["edit_id"], e["edited_at"]
+
+    def begin(name, e, fields):
+        end(name, e)
+        versions[e["edit_id"]] = [(None, None), e["edited_at"], name, fields]
+        book[name] = e["edit_id"]
+
+    for e in sorted(edits, key=lambda r: r["edit_id"]):
+        action, name, value = e["action"], e["name"], e["value"]
+        fields = dict(versions[book[name]][3]) if name in book else None
+        if action == "add":
+            begin(name, e, {f: e["details"] and e["details"][f] for f in ("address", "email", "phone")})
+        elif action == "delete":
+            end(name, e)
+        elif fields and action in ("modify_address", "modify_email", "modify_phone"):
+            begin(name, e, fields | {action.split("_")[1]: value})
+        elif fields and action == "modify_name" and value is not None:
+            end(name, e)
+            begin(value, e, fields)
+    return sorted(((k, to[0], since, to[1], name, *fields.values()) for k, (to, since, name, fields) in versions.items()), key=lambda r: r[0])
+
+
+def _edits(spark, seed, size, names, renames):
+    """A made-up log over few names, so that renames meet names in use, free names and each other."""
+    rng = random.Random(seed)
+    rows = []
+    for k in range(size):
+        action = "modify_name" if rng.random() < renames else rng.choice(["add", "delete", "modify_email", "modify_phone", "modify_address", "call"])
+        value = rng.choice([*names, None]) if action == "modify_name" else rng.choice(["x", "", None, str(k)])
+        details = (f"s{k}", None, f"p{k}") if action == "add" and k % 5 else None
+        rows.append((k, datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(minutes=rng.randrange(900)), action, rng.choice(names), value, details))
+    return spark.createDataFrame(rows, "edit_id long, edited_at timestamp, action string, name string, value string, details struct<address: string, email: string, phone: string>")
+
+
+@pytest.mark.parametrize("seed, size, names, renames", [(1, 900, "abcdefgh", 0.8), (2, 600, "ab", 0.5), (3, 900, "abcdefghijklmnopqrstuvwxyz", 0.95), (4, 0, "a", 0)])
+def test_history_of_entangled_renames(spark, tmp_path, seed, size, names, renames):
+    edits = _edits(spark, seed, size, names, renames)
+    edits.write.parquet(f"{tmp_path}/contact_edits.parquet")
+    assert sorted(map(tuple, contacts.contact_history(spark, str(tmp_path)).collect())) == _python_history(edits.collect())
+
+
+def test_history_gives_the_snapshot(spark, odd):
+    edits = read_table(spark, odd, "contact_edits").collect()
+    history = contacts.contact_history(spark, odd)
+    assert sorted(map(tuple, history.collect()), key=repr) == sorted(_python_history(edits), key=repr)
+    now = history.where("to_edit_id IS NULL").selectExpr("name", "address", "email", "phone", "from_edit_id")
+    assert sorted(map(tuple, now.collect()), key=repr) == sorted(map(tuple, contacts.contact_book_snapshot(spark, odd).collect()), key=repr)
+
+
+def test_a_snapshot_continues_an_earlier_one(spark):
+    edits = _edits(spark, 5, 400, "abcdef", 0.5)
+    first = contacts.apply_changes(edits.where("edit_id < 200"))
+    got = contacts.apply_changes(edits.where("edit_id >= 200"), first)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, contacts.apply_changes(edits).collect()), key=repr)
+
+
 def test_contact_cards_formatting(spark):
     # made-up contact for the test
     snap = spark.createDataFrame([("  ana-maria   o'neil ", "Ana.M@Example.ORG")], "name string, email string")

@@ -39,6 +39,9 @@ def test_running_totals_cross_ranges(spark):
         before = running.with_previous(df, ["g"], ["k"], ["v"]).select("g", "k", "previous.v")
         want = [(g, k, members[n - 1][1] if n else None) for g, members in _groups(rows).items() for n, (k, _) in enumerate(members)]
         assert sorted(map(tuple, before.collect()), key=repr) == sorted(want, key=repr)
+        after = running.with_following(df, ["g"], ["k"], ["v"]).select("g", "k", "following.v")
+        want = [(g, k, members[n + 1][1] if n + 1 < len(members) else None) for g, members in _groups(rows).items() for n, (k, _) in enumerate(members)]
+        assert sorted(map(tuple, after.collect()), key=repr) == sorted(want, key=repr)
         ranges = running._in_ranges(df, ["g"], ["k"]).groupBy("__range").count().collect()
         assert len(ranges) > 4 and max(r["count"] for r in ranges) < 400
     finally:
