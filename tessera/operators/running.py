@@ -21,9 +21,13 @@ _KINDS: dict[str, tuple[Callable, Callable]] = {
 }
 
 
-def _in_ranges(rows: DataFrame, by: list[str], order: list[str]) -> DataFrame:
-    """The rows sorted into ranges by group and order. They are written, so that a range never changes."""
-    return persist_table(rows.repartitionByRange(*by, *order).withColumn("__range", F.spark_partition_id()), "ranges")
+def in_ranges(rows: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """The rows sorted into ranges by group and order. They are written, so that a range never changes.
+
+    The functions below sort their rows themselves. Those that get rows from here, all or some, use these ranges and
+    keep their column ``__range``, so that several can follow one another without another shuffle of that kind.
+    """
+    return rows if "__range" in rows.columns else persist_table(rows.repartitionByRange(*by, *order).withColumn("__range", F.spark_partition_id()), "ranges")
 
 
 def _with_earlier(ranged: DataFrame, by: list[str], parts: list[Column], fold: list[Column], later: bool = False) -> DataFrame:
@@ -49,7 +53,7 @@ def running_totals(rows: DataFrame, by: list[str], order: list[str], totals: dic
     ``totals`` names each new column with its kind (``sum``, ``max`` or ``bit_xor``) and the values, which aren't
     null except for ``max``, which passes over nulls. ``order`` should leave no ties; nulls come first.
     """
-    ranged = _in_ranges(rows, by, order)
+    ranged = in_ranges(rows, by, order)
     values = [F.expr(v) if isinstance(v, str) else v for _, v in totals.values()]
     kinds = [_KINDS[kind] for kind, _ in totals.values()]
     carried = _with_earlier(
@@ -61,22 +65,22 @@ def running_totals(rows: DataFrame, by: list[str], order: list[str], totals: dic
     for k, (name, (total, join), v) in enumerate(zip(totals, kinds, values)):
         own = total(v).over(here)
         carried = carried.withColumn(name, F.coalesce(join(F.col(f"__earlier{k}"), own), own))
-    return carried.drop("__range", *[f"__earlier{k}" for k in range(len(totals))])
+    return carried.select(*rows.columns, *totals)
 
 
 def with_previous(rows: DataFrame, by: list[str], order: list[str], columns: list[str], name: str = "previous") -> DataFrame:
     """Add a struct of ``columns`` of the row before in its group; null in the first row of each group."""
-    ranged = _in_ranges(rows, by, order)
+    ranged = in_ranges(rows, by, order)
     row = F.struct(*columns)
     carried = _with_earlier(ranged, by, [F.max_by(row, F.struct(*order)).alias("__last")], [F.last("__last")])
     here = Window.partitionBy("__range", *by).orderBy(*order)
-    return carried.withColumn(name, F.coalesce(F.lag(row).over(here), F.col("__earlier0"))).drop("__range", "__earlier0")
+    return carried.withColumn(name, F.coalesce(F.lag(row).over(here), F.col("__earlier0"))).select(*rows.columns, name)
 
 
 def with_following(rows: DataFrame, by: list[str], order: list[str], columns: list[str], name: str = "following") -> DataFrame:
     """Add a struct of ``columns`` of the row after in its group; null in the last row of each group."""
-    ranged = _in_ranges(rows, by, order)
+    ranged = in_ranges(rows, by, order)
     row = F.struct(*columns)
     carried = _with_earlier(ranged, by, [F.min_by(row, F.struct(*order)).alias("__first")], [F.first("__first")], later=True)
     here = Window.partitionBy("__range", *by).orderBy(*order)
-    return carried.withColumn(name, F.coalesce(F.lead(row).over(here), F.col("__earlier0"))).drop("__range", "__earlier0")
+    return carried.withColumn(name, F.coalesce(F.lead(row).over(here), F.col("__earlier0"))).select(*rows.columns, name)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.core import col, present
 from tessera.functions.quantiles import exact_quantiles
+from tessera.operators.running import running_totals
 from tessera.session import ship_package
 
 
@@ -274,3 +275,34 @@ def group_stats(df: DataFrame, by: str, value: str) -> DataFrame:
 
 def inverse_normal(p: float) -> float:
     return NormalDist().inv_cdf(p) if 0 < p < 1 else math.copysign(math.inf, p - 0.5)
+
+
+def distribution_shift(df: DataFrame, cols: list[str], period: str) -> DataFrame:
+    """How far the values of each period are from all earlier ones: a row per column and period except the first.
+
+    ``distance`` is the exact Kolmogorov-Smirnov distance, the largest gap between the two shares of values up to any
+    number; null if either side has no values. ``present`` and ``earlier`` count values, ``missing_share`` is that of
+    the period's rows without one. Equal values are counted first, then summed along ranges of values, so neither a
+    frequent value nor a long column ends up in one task. Periods become columns, so there should be hundreds at most.
+    """
+    periods = [r[0] for r in df.select(period).where(F.col(period).isNotNull()).distinct().orderBy(period).collect()]
+    names = ["measure", "period", "present", "earlier", "missing_share", "distance"]
+    kind = df.schema[period].dataType.simpleString()
+    if len(periods) < 2:
+        return df.sparkSession.createDataFrame([], f"measure string, period {kind}, present long, earlier long, missing_share double, distance double")
+    long = df.select(period, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot([period], cols, "measure", "value")
+    up_to = [F.col(period) <= F.lit(p) for p in periods]
+    totals = long.groupBy("measure").agg(
+        *[F.count_if(c & F.col("value").isNotNull()).alias(f"all{k}") for k, c in enumerate(up_to)], *[F.count_if(c).alias(f"rows{k}") for k, c in enumerate(up_to)])
+    counts = long.where("value IS NOT NULL").groupBy("measure", "value").agg(*[F.count_if(c).alias(f"n{k}") for k, c in enumerate(up_to)])
+    summed = running_totals(counts, ["measure"], ["value"], {f"sum{k}": ("sum", f"n{k}") for k in range(len(periods))})
+
+    def within(prefix: str, k: int):
+        return F.col(f"{prefix}{k}") - F.col(f"{prefix}{k - 1}")
+
+    later = range(1, len(periods))
+    gaps = [F.abs(F.try_divide(within("sum", k), within("all", k)) - F.try_divide(F.col(f"sum{k - 1}"), F.col(f"all{k - 1}"))) for k in later]
+    largest = summed.join(F.broadcast(totals), "measure").groupBy("measure").agg(*[F.max(g).alias(f"gap{k}") for k, g in zip(later, gaps)])
+    rows = [F.struct(F.lit(periods[k]).alias("period"), within("all", k).alias("present"), F.col(f"all{k - 1}").alias("earlier"),
+                     (1 - within("all", k) / within("rows", k)).alias("missing_share"), F.col(f"gap{k}").alias("distance")) for k in later]
+    return totals.join(largest, "measure", "left").select("measure", F.inline(F.array(*rows))).select(*names)

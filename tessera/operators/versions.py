@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.running import running_totals, with_following, with_previous
+from tessera.operators.running import in_ranges, running_totals, with_following, with_previous
 from tessera.session import persist_table
 
 
@@ -37,7 +37,7 @@ def _found(events: DataFrame) -> DataFrame:
     questions are answered by an earlier event on the same name: no record if there is none or one left or was
     deleted, a record if one was added, and after another rename the answer is that rename's.
     """
-    before = with_previous(events.where("what <> 'set'").select("name", "edit_id", "what"), ["name"], ["edit_id"], ["edit_id", "what"])
+    before = with_previous(events.where("what <> 'set'").select("name", "edit_id", "what", "__range"), ["name"], ["edit_id"], ["edit_id", "what"])
     at = lambda what: F.max(F.when(F.col("what") == what, F.col("previous")))
     renames = before.where("what IN ('leave', 'arrive')").groupBy("edit_id").agg(at("leave").alias("old"), at("arrive").alias("new"))
     pointer = lambda side: F.when(F.col(f"{side}.what") == "arrive", F.col(f"{side}.edit_id"))
@@ -83,9 +83,9 @@ def record_versions(edits: DataFrame, fields: list[str], carry: list[str] | None
     exist change nothing.
     """
     carry = carry or []
-    events = persist_table(_events(edits, fields, carry), "events")
-    found = persist_table(_found(events), "found")
-    events = events.where("what <> 'arrive'").unionByName(events.where("what = 'arrive'").join(found, "edit_id", "left_semi"))
+    events = in_ranges(_events(edits, fields, carry), ["name"], ["edit_id"])
+    found = _found(events)
+    events = events.where("what <> 'arrive'").unionByName(events.where("what = 'arrive'").join(found, "edit_id", "left_semi").select(events.columns))
     events = with_following(events, ["name"], ["edit_id"], ["edit_id", *carry])
 
     last = lambda condition, *columns: ("max", F.when(condition, F.struct("edit_id", *columns)))

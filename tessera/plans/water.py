@@ -89,6 +89,12 @@ def site_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per measure and month, how far the samples are from all earlier months', and how many lack the measure."""
+    df = distinct_samples(spark, root).select(F.trunc("sampled_at", "month").alias("month"), *MEASURES)
+    return stats.distribution_shift(df, MEASURES, "month").withColumnRenamed("period", "month")
+
+
 def standardized(spark: SparkSession, root: str) -> DataFrame:
     """Z-scored measures (population deviation) per distinct sample."""
     df = distinct_samples(spark, root).select("sample_id", *MEASURES)
@@ -245,3 +251,16 @@ SAMPLE_CONFORM_SQL = "SELECT sample_id, len(r) = 0 AS ok, r AS reasons FROM (SEL
     + [f"CASE WHEN NOT {_nan_sql(m)} AND \"{m}\" < 0 THEN 'negative_{m}' END" for m in MEASURES if m != "ph"]
     + [f"CASE WHEN {LABEL} IS NULL THEN 'missing_label' END", f"CASE WHEN {LABEL} NOT IN (0, 1) THEN 'bad_label' END"]
 ) + "], lambda x: x IS NOT NULL) AS r FROM water_samples)"
+
+DRIFT_REPORT_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (sample_id) * FROM water_samples),
+v AS ({" UNION ALL ".join(f"SELECT '{m}' AS measure, CAST(date_trunc('month', sampled_at) AS DATE) AS month, CASE WHEN NOT isnan({m}) THEN {m} END AS x FROM s" for m in MEASURES)}),
+months AS (SELECT month, measure, count(*) AS n, count(x) AS present FROM v GROUP BY month, measure),
+m AS (SELECT *, sum(present) OVER w AS earlier FROM months WINDOW w AS (PARTITION BY measure ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+c AS (SELECT m.measure, m.month, v.x, count(*) FILTER (v.month = m.month) AS own, count(*) FILTER (v.month < m.month) AS old
+      FROM m JOIN v ON v.measure = m.measure AND v.month <= m.month WHERE x IS NOT NULL AND earlier IS NOT NULL GROUP BY m.measure, m.month, v.x),
+r AS (SELECT measure, month, sum(own) OVER w AS own, sum(old) OVER w AS old FROM c WINDOW w AS (PARTITION BY measure, month ORDER BY x)),
+d AS (SELECT r.measure, r.month, max(abs(own / nullif(present, 0) - old / nullif(earlier, 0))) AS distance FROM r JOIN m USING (measure, month) GROUP BY ALL)
+SELECT measure, month, present, CAST(earlier AS BIGINT) AS earlier, 1 - present / n AS missing_share, distance
+FROM m LEFT JOIN d USING (measure, month) WHERE earlier IS NOT NULL
+"""

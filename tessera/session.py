@@ -69,7 +69,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read if partition_by else df.sparkSession.read.schema(df.schema)  # known, so no job reads it from the files
+    return reader.parquet(path)
 
 
 def persist_table(df: DataFrame, name: str) -> DataFrame:

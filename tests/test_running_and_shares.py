@@ -42,7 +42,7 @@ def test_running_totals_cross_ranges(spark):
         after = running.with_following(df, ["g"], ["k"], ["v"]).select("g", "k", "following.v")
         want = [(g, k, members[n + 1][1] if n + 1 < len(members) else None) for g, members in _groups(rows).items() for n, (k, _) in enumerate(members)]
         assert sorted(map(tuple, after.collect()), key=repr) == sorted(want, key=repr)
-        ranges = running._in_ranges(df, ["g"], ["k"]).groupBy("__range").count().collect()
+        ranges = running.in_ranges(df, ["g"], ["k"]).groupBy("__range").count().collect()
         assert len(ranges) > 4 and max(r["count"] for r in ranges) < 400
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -104,3 +104,35 @@ def test_films_with_two_directors_count_for_both(spark, tmp_path):
     rows = [(1, crew), (1, crew), (2, '[{"job":"Director","name":"B"}]'), (3, crew), (4, "not json")]
     spark.createDataFrame(rows, "film_id long, crew string").write.parquet(f"{root}/film_credits.parquet")
     assert sorted(map(tuple, films.director_ratings(spark, root).collect())) == [("A", 1, 8.0), ("B", 2, 4.0)]
+
+
+def test_film_lists_against_a_plain_fill(spark, odd):
+    """Each list holds the viewer's suggestions, then the best films of the chart that they haven't rated."""
+    rated, offered = {}, {}
+    for r in ratings.rating_latest(spark, odd).collect():
+        rated.setdefault(r.user_id, set()).add(r.film_id)
+    for r in sorted(ratings.film_suggestions(spark, odd).collect(), key=lambda r: r.rank):
+        offered.setdefault(r.user_id, []).append(r.film_id)
+    chart = [r.film_id for r in sorted(films.weighted_chart(spark, odd).collect(), key=lambda r: r["rank"])]
+    catalogue = {r.film_id for r in spark.read.parquet(f"{odd}/films.parquet").collect()}
+    lists = {}
+    for r in sorted(ratings.film_lists(spark, odd).collect(), key=lambda r: r["rank"]):
+        lists.setdefault(r.user_id, []).append((r["rank"], r.film_id, r.source))
+    viewers = {r.user_id for r in spark.read.parquet(f"{odd}/viewers.parquet").collect()}
+    assert set(lists) <= viewers and len(chart) < 10 or set(lists) == viewers
+    for user in viewers:
+        got = lists.get(user, [])
+        first = [f for _, f, s in got if s == "group"] if user not in rated else offered.get(user, [])
+        assert set(first) <= catalogue
+        rest = [f for f in chart if f not in first and f not in rated.get(user, ())][: 10 - len(first)]
+        assert [f for _, f, _ in got] == first + rest
+        assert [n for n, _, _ in got] == list(range(1, len(got) + 1))
+
+
+def test_filling_passes_over_taken_places(spark):
+    chart = spark.createDataFrame([(p, 100 + p) for p in range(1, 9)], "place long, film_id long")
+    rated = spark.createDataFrame([(1, 101), (1, 102), (1, 104), (2, 108), (2, 5), *((3, 100 + p) for p in range(1, 8))], "user_id long, film_id long")
+    lists = spark.createDataFrame([(1, 105), (2, 7), (2, 8), (2, 9)], "user_id long, film_id long")
+    viewers = spark.createDataFrame([(k,) for k in range(1, 5)], "user_id long")
+    got = sorted(map(tuple, ratings.fill_from_chart(lists, viewers, rated, chart, 3).collect()))
+    assert got == [(1, 2, 103), (1, 3, 106), (3, 1, 108), (4, 1, 101), (4, 2, 102), (4, 3, 103)]
