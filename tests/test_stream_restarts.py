@@ -47,6 +47,18 @@ def test_fan_out_and_presence_streams_equal_batch_across_restart(spark, odd, tmp
     assert sorted(map(tuple, pres.collect())) == sorted(map(tuple, chat.presence(spark, odd).collect()))
 
 
+def test_late_frames_correct_only_what_they_change(spark):
+    """Made-up frames: b turns out to have left before the second message, and c to have been there for the first."""
+    def frames(*rows):
+        df = spark.createDataFrame(list(rows), "frame_id long, client_id string, channel string, kind string, seq long, at long")
+        return df.withColumn("sent_at", F.timestamp_micros("at")).drop("at")
+
+    earlier = frames((1, "a", "x", "connect", 1, 0), (2, "b", "x", "connect", 1, 1), (3, "a", "x", "message", 2, 5), (4, "a", "x", "message", 3, 9), (5, "d", "x", "connect", 1, 2))
+    late = frames((6, "b", "x", "disconnect", 2, 7), (7, "c", "x", "connect", 1, 4), (8, "c", "x", "disconnect", 2, 6), (9, "d", "x", "message", 2, 10))
+    got = sorted((r.frame_id, r.recipient, r.delivered) for r in chat_stream.delivery_changes(earlier, late).collect())
+    assert got == [(3, "c", True), (4, "b", False), (9, "a", True)]
+
+
 def test_reply_log_and_scoring_streams_survive_restart(spark, odd, tmp_path):
     from tessera.plans import bot, water_models
     from tessera.streaming import replies, scoring
