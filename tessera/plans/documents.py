@@ -8,13 +8,14 @@ pandas functions; everything else is built-in Spark expressions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import markup
-from tessera.session import ship_package
+from tessera.session import persist_table, ship_package
 from tessera.sources.tables import read_table
 
 
@@ -72,17 +73,38 @@ def mail_attachments(messages: DataFrame) -> DataFrame:
     )
 
 
+def _visible(name: str) -> bool:
+    return not name.startswith((".", "_"))
+
+
+def _list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The entries of local folders (``root``, ``folder``), in bounded pieces."""
+    import os
+    from itertools import islice
+
+    columns = ["path", "folder", "name", "bytes", "is_folder"]
+    for pdf in batches:
+        for root, folder in zip(pdf["root"], pdf["folder"]):
+            with os.scandir(os.path.join(root, folder)) as entries:
+                while piece := list(islice(entries, 10_000)):
+                    yield pd.DataFrame([(f"{folder}/{e.name}" if folder else e.name, folder, e.name, e.stat().st_size, e.is_dir())
+                                        for e in piece if e.is_dir() or _visible(e.name)], columns=columns)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (recursively) as (path relative to root, folder, name, bytes).
 
-    Listing is file-system metadata only (no contents are read), done through the Hadoop file
-    system API as Spark's own file index does; unlike a ``binaryFile`` scan it also sees empty
-    files. Hidden files (names starting with '.' or '_') are skipped.
+    Listing is file-system metadata only (no contents are read); unlike a ``binaryFile`` scan it also sees empty
+    files. Hidden files (names starting with '.' or '_') are skipped. Tasks list the folders of a shared file
+    system, level by level, so that only names of folders pass through the driver. Other stores are listed through
+    the Hadoop file system API.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(conf)
+    if fs.getUri().getScheme() == "file" and fs.getFileStatus(base).isDirectory():
+        return _list_shared(spark, base.toUri().getPath())
     prefix = fs.makeQualified(base).toString().rstrip("/") + "/"
     it = fs.listFiles(base, True)
     rows = []
@@ -91,13 +113,24 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         full = st.getPath().toString()
         rel = full[len(prefix):] if full.startswith(prefix) else st.getPath().getName()
         name = st.getPath().getName()
-        if name.startswith(".") or name.startswith("_"):
+        if not _visible(name):
             continue
         folder = rel.rsplit("/", 1)[0] if "/" in rel else ""
         rows.append((rel, folder, name, int(st.getLen())))
     return spark.createDataFrame(rows, "path string, folder string, name string, bytes bigint")
 
 
+def _list_shared(spark: SparkSession, root: str) -> DataFrame:
+    ship_package(spark)
+    levels, folders = [], [""]
+    while folders:
+        asked = spark.createDataFrame([(root, f) for f in folders], "root string, folder string").repartition(min(len(folders), 1_000), "folder")
+        level = persist_table(asked.mapInPandas(_list_folders, "path string, folder string, name string, bytes bigint, is_folder boolean"), "listed-files")
+        levels.append(level.where("NOT is_folder").drop("is_folder"))
+        folders = [r["path"] for r in level.where("is_folder").select("path").toLocalIterator()]
+    return reduce(DataFrame.union, levels)
+
+
 def inventory(files: DataFrame, name_contains: str | None = None) -> DataFrame:
     """Files and bytes per folder, plus one row with folder null for the whole tree."""
     if name_contains:
