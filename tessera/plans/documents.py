@@ -177,7 +177,8 @@ def copy_by_category(spark: SparkSession, root: str, target: str) -> DataFrame:
         F.concat(F.lit(base + "/"), F.col("path")).alias("src"),
         F.concat(F.lit(tgt + "/"), F.col("category"), F.lit("/"), F.col("name")).alias("dst"),
     )
-    copied = plan.select("path", "src", "dst").mapInPandas(_copy_rows, "path string, copied boolean")
+    spread = plan.select("path", "src", "dst").repartition(spark.sparkContext.defaultParallelism * 4, "path")  # a folder's files lie together
+    copied = spread.mapInPandas(_copy_rows, "path string, copied boolean")
     return cat.join(copied.where("copied"), "path", "left_semi").select("path", "category")
 
 
