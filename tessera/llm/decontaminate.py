@@ -1,8 +1,8 @@
 """Documents that hold benchmark passages, also reworded ones, found by latent semantic retrieval.
 
 1. All documents give the weights (TF-IDF) of the terms that occur in the benchmark.
-2. A randomised singular value decomposition, summed over the tasks of a bounded sample of passages and over
-   all benchmark items, gives a latent space in which terms used together lie close.
+2. A randomised singular value decomposition, summed over the passages of all documents and over all benchmark
+   items, gives a latent space in which terms used together lie close.
 3. Every document is searched whole, in overlapping passages, for items with a high cosine in that space.
 4. Candidates go where too few of the item's words stand around the passage. The others count if the longest common subsequence of words covers most of the item, or half of it and
    the item's answer stands there as well.
@@ -19,15 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.sampling import about
 from tessera.llm.words import TERMS, runs, slices, text_buffers, word_hashes
-from tessera.session import persist_table, ship_package
+from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
 #: Items searched for in one pass over the documents, which bounds what is broadcast.
 BLOCK_ITEMS = 256
-#: Documents whose passages the latent space is fitted on, besides the benchmark.
-SAMPLE_DOCUMENTS = 2_000
+#: Parts that the sums over all passages are added up in, so that no task adds up all of them.
+SUM_PARTS = 16
+#: The most frequent terms, which are multiplied as columns of a matrix; the others are added up one by one.
+COMMON_TERMS = 256
 #: A passage is two steps of so many words long; the next begins a step later.
 STEP = 20
 #: Range of a term's weight. Within it, the words that are left of a changed passage count for something, however
@@ -122,6 +123,7 @@ class _Items:
         return at[same], number[same]
 
     def weigh(self, documents: np.ndarray, total: int) -> None:
+        self.common = np.argsort(-documents, kind="stable")[:COMMON_TERMS]
         self.weights = np.clip(np.log((total + 2) / (documents + 1)), LEAST_WEIGHT, MOST_WEIGHT).astype(np.float32)
         self.least = min(float((self.weights[self.known(w)[1]] ** 2).sum()) for w in self.words)
 
@@ -207,50 +209,67 @@ def _document_counts(texts: DataFrame, items: _Items) -> np.ndarray:
     return out
 
 
-def _latent_basis(sample: DataFrame, items: _Items) -> np.ndarray:
-    """The leading right singular vectors of the sampled passages and the items, a row per term.
+def _latent_basis(texts: DataFrame, items: _Items) -> np.ndarray:
+    """The leading right singular vectors of the passages of all documents and of the items, a row per term.
 
-    Items weigh as much as all sampled passages together, so that the space tells them apart.
+    Items weigh as much as all passages together, so that the space tells them apart. One pass over the documents
+    multiplies x'x, summed over all rows x, by random directions; the vectors follow from that product (Nystrom).
     """
-    rank, size = len(items.ids) + 8, len(items.vocabulary)
-    rng = np.random.default_rng(0)
-
-    def through(basis: np.ndarray, final: bool) -> np.ndarray:
-        """Sum over all rows x of x' (x basis), or of (x basis)' (x basis)."""
-
-        def part(numbers, group, groups):
-            rows = items.embed(basis, numbers, group, groups)
-            lengths = np.sqrt(np.maximum(np.bincount(group, items.weights[numbers] ** 2, minlength=groups), 1e-12)).astype(np.float32)
-            rows /= lengths[:, None]
-            if final:
-                return rows.T @ rows
-            out = np.zeros((size, basis.shape[1]), np.float32)
+    size = len(items.vocabulary)
+    start = np.linalg.qr(np.random.default_rng(0).standard_normal((size, min(len(items.ids) + 8, size))))[0].astype(np.float32)
+    cuts = np.linspace(0, size, SUM_PARTS + 1).astype(int)
+
+    column = np.full(size, -1)
+    column[items.common] = np.arange(len(items.common))
+    weighted = start * items.weights[:, None]
+
+    def product(numbers: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+        """Sum of x' (x start) over rows x of unit length, given by the numbers of their words."""
+        squares = np.bincount(group, items.weights[numbers] ** 2, minlength=groups)
+        often = column[numbers] >= 0
+        width = len(items.common)
+        table = np.bincount(group[often] * width + column[numbers[often]], minlength=groups * width).reshape(groups, width).astype(np.float32)
+        numbers, group = numbers[~often], group[~often]
+        rows = table @ weighted[items.common] + _sums(weighted, numbers, group, groups)
+        rows /= np.maximum(squares, 1e-12).astype(np.float32)[:, None]
+        out = np.zeros(start.shape, np.float32)
+        out[items.common] = table.T @ rows
+        if len(numbers):
             order = np.argsort(numbers, kind="stable")
-            first = np.flatnonzero(np.concatenate([[True], np.diff(numbers[order]) > 0])) if len(order) else order
-            if len(first):
-                values = rows[group[order]] * (items.weights[numbers] / lengths[group])[order, None]
-                out[numbers[order][first]] = np.add.reduceat(values, first, axis=0)
-            return out
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, passages = 0, 0
-            for batch in slices(batches):
-                raw, offsets = text_buffers(pc.utf8_lower(batch.column("text")))
-                for first, last in runs(offsets):
-                    _, _, numbers, step, ends = _steps(raw, offsets[first : last + 1], items)
-                    total, passages = total + part(numbers, step // 2, int(ends[-1]) // 2 + 1), passages + int(ends[-1]) // 2 + 1
-            if passages:
-                yield pa.RecordBatch.from_pydict({"sums": pa.array([total.astype(np.float32).tobytes()], pa.binary()), "n": pa.array([passages], pa.int64())})
-
-        numbers = [items.known(w)[1] for w in items.words]
-        own = part(np.concatenate(numbers), np.repeat(np.arange(len(numbers)), [len(n) for n in numbers]), len(numbers))
-        found = sample.mapInArrow(add, "sums binary, n long").collect()
-        share = max(1.0, sum(r["n"] for r in found))
-        return own + sum(np.frombuffer(r["sums"], np.float32).reshape(own.shape) for r in found) / share
-
-    basis = np.linalg.qr(through(rng.standard_normal((size, min(rank, size)), np.float32), False))[0]
-    values, turn = np.linalg.eigh(through(basis, True))
-    return (basis @ turn[:, values > values.max() * 1e-6]).astype(np.float32)
+            first = np.flatnonzero(np.concatenate([[True], np.diff(numbers[order]) > 0]))
+            out[numbers[order][first]] = np.add.reduceat(rows[group[order]], first, axis=0)
+        return out * items.weights[:, None]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, passages = np.zeros(start.shape), 0
+        for batch in slices(batches):
+            raw, offsets = text_buffers(pc.utf8_lower(batch.column("text")))
+            for first, last in runs(offsets):
+                _, _, numbers, step, ends = _steps(raw, offsets[first : last + 1], items)
+                groups = int(ends[-1]) // 2 + 1
+                total, passages = total + product(numbers, step // 2, groups), passages + groups
+        if passages:
+            sums = [total[a:b].astype(np.float32).tobytes() for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_pydict({"part": np.arange(SUM_PARTS, dtype=np.int32), "sums": pa.array(sums, pa.binary()), "n": np.full(SUM_PARTS, passages)})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, list] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                of = totals.setdefault(row["part"], [0.0, 0])
+                of[0], of[1] = of[0] + np.frombuffer(row["sums"], np.float32).astype(np.float64), of[1] + row["n"]
+        yield pa.RecordBatch.from_pydict({"part": pa.array(totals, pa.int32()), "sums": pa.array([t.tobytes() for t, _ in totals.values()], pa.binary()),
+                                          "n": pa.array([n for _, n in totals.values()], pa.int64())})
+
+    numbers = [items.known(w)[1] for w in items.words]
+    found = product(np.concatenate(numbers), np.repeat(np.arange(len(numbers)), [len(n) for n in numbers]), len(numbers)).astype(np.float64)
+    kind = "part int, sums binary, n long"
+    for row in texts.select("text").mapInArrow(add, kind).repartition(SUM_PARTS, "part").mapInArrow(add_up, kind).collect():
+        found[cuts[row["part"]] : cuts[row["part"] + 1]] += np.frombuffer(row["sums"]).reshape(-1, found.shape[1]) / row["n"]
+    middle, turn = np.linalg.eigh((start.T @ found + found.T @ start) / 2)
+    some = middle > middle.max() * 1e-6
+    vectors, lengths, _ = np.linalg.svd(found @ turn[:, some] / np.sqrt(middle[some]), full_matrices=False)
+    return vectors[:, lengths**2 > lengths.max() ** 2 * 1e-6].astype(np.float32)
 
 
 def _search(texts: DataFrame, items: _Items, basis: np.ndarray) -> DataFrame:
@@ -330,17 +349,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     answer = F.col(answer_col) if answer_col else F.lit(None)
     rows = benchmark.select(F.col(item_col).cast("long").alias("i"), F.col(item_text_col).alias("t"), answer.cast("string").alias("a")).where("t IS NOT NULL").distinct().orderBy("i", "t").toLocalIterator()
     found = spark.createDataFrame([], "doc_id long, item_id long, common_share double, cosine double")
-    total = sample = None
+    total = None
     while block := list(islice(rows, BLOCK_ITEMS)):
         items = _Items([tuple(r) for r in block])
         if not items.ids:
             continue
         if total is None:
             total = texts.count()
-            chosen = texts.select("doc").where(about("doc", SAMPLE_DOCUMENTS, total)).orderBy(F.xxhash64("doc"), "doc").limit(SAMPLE_DOCUMENTS).distinct()
-            sample = persist_table(texts.join(F.broadcast(chosen), "doc").select("text"), "sampled-documents").coalesce(4)
         items.weigh(_document_counts(texts, items), total)
-        found = found.union(_search(texts, items, _latent_basis(sample, items)))
+        found = found.union(_search(texts, items, _latent_basis(texts, items)))
     return found
 
 

@@ -80,3 +80,29 @@ def test_candidates_come_from_the_latent_space(spark, monkeypatch):
     fit = decontaminate._latent_basis
     monkeypatch.setattr(decontaminate, "_latent_basis", lambda sample, items: 0 * fit(sample, items))
     assert found() == []
+
+
+def test_latent_space_is_fitted_on_all_documents(spark, monkeypatch):
+    """Made-up documents: five of 6,000 hold two words together that no other text does, and the space tells so."""
+    items = [[f"word{'abcdefgh'[k]}{c}" for c in "abcd"] for k in range(8)]
+    pairs = [(items[k][0], items[k + 1][1]) for k in range(5)]
+    texts = [" ".join(items[7][:2])] * 6_000
+    for k, pair in enumerate(pairs):
+        texts[1_100 * k + 7] = " ".join(pair)
+    fit, fitted = decontaminate._latent_basis, []
+
+    def keep(texts, items):
+        fitted.append((items, fit(texts, items)))
+        return fitted[-1][1]
+
+    monkeypatch.setattr(decontaminate, "_latent_basis", keep)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    decontaminate.find_contamination(docs, benchmark).collect()
+    known, basis = fitted[0]
+    assert np.allclose(basis.T @ basis, np.eye(basis.shape[1]), atol=1e-4) and basis.shape[1] < len(basis)
+    for pair in pairs:
+        row = np.zeros(len(basis))
+        numbers = known.known(np.concatenate(decontaminate._terms(list(pair))))[1]
+        row[numbers] = known.weights[numbers]
+        assert np.linalg.norm(row @ basis) > 0.99 * np.linalg.norm(row)
