@@ -22,6 +22,8 @@ from tessera.session import persist_table, ship_package
 QUERY_BLOCK = 4_000
 POINT_BLOCK = 20_000
 SLICE = 512
+#: Distances to points that are held at once.
+CELLS = 400_000
 #: Points that the splits are learned from, for each cell.
 SAMPLE_PER_CELL = 32
 
@@ -69,7 +71,7 @@ def _with_cell(rows: DataFrame, vector: str, cells: _Cells) -> DataFrame:
 
 
 def _visits(queries: DataFrame, placed: DataFrame, n: int) -> DataFrame:
-    """A row for each query (qid, qv, reach, own cell) and other cell within its reach."""
+    """A row for each query (qid, qv, reach, own cell) and other cell within its reach, with that cell."""
     corner = lambda f: F.array(*[f(F.col("pv")[i]) for i in range(n)])
     boxes = placed.groupBy("cell").agg(corner(F.min).alias("low"), corner(F.max).alias("high")).toPandas()
     shared = queries.sparkSession.sparkContext.broadcast((boxes["cell"].to_numpy(), np.array(boxes["low"].tolist()), np.array(boxes["high"].tolist())))
@@ -82,9 +84,9 @@ def _visits(queries: DataFrame, placed: DataFrame, n: int) -> DataFrame:
                 x = np.stack(part["qv"])[:, None, :]
                 away = np.sqrt((np.maximum(np.maximum(low - x, x - high), 0) ** 2).sum(axis=2))
                 q, c = np.nonzero((away <= part["reach"].to_numpy()[:, None] * (1 + 1e-9)) & (cell != part["cell"].to_numpy()[:, None]))
-                yield part.iloc[q][["qid", "qv"]].assign(cell=cell[c])
+                yield part.iloc[q][["qid", "qv", "reach"]].assign(cell=cell[c])
 
-    return queries.mapInPandas(visit, "qid long, qv array<double>, cell long")
+    return queries.mapInPandas(visit, "qid long, qv array<double>, reach double, cell long")
 
 
 def _met(visits: DataFrame, placed: DataFrame):
@@ -107,41 +109,52 @@ def _matrix(series) -> np.ndarray:
     return np.stack(series.to_numpy()).astype(np.float64)
 
 
+def _within(Q: np.ndarray, P: np.ndarray, pids: np.ndarray, reach2: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places (query, point) and distances of each query's k nearest points within its squared reach."""
+    k = min(k, len(P))
+    places, distances = [], []
+    # one product gives the squared distance without the query's own square; a slice fits a processor's cache
+    points = np.vstack([P.T, (P * P).sum(1)])
+    size = max(1, CELLS // len(P))
+    away = np.empty((size, len(P)))
+    for s in range(0, len(Q), size):
+        qs = Q[s : s + size]
+        d2 = np.matmul(np.column_stack([-2 * qs, np.ones(len(qs))]), points, out=away[: len(qs)])
+        own = (qs * qs).sum(1)
+        limit = reach2[s : s + size] - own
+        free = np.flatnonzero(np.isinf(limit))
+        if len(free):
+            limit[free] = np.partition(d2[free], k - 1, axis=1)[:, k - 1]
+        # products round, so points a little further are looked at as well; exact distances decide
+        i, j = np.divmod(np.flatnonzero(d2 <= (limit + 1e-9 * (1 + own + np.abs(limit)))[:, None]), len(P))
+        exact = np.sqrt(((P[j] - qs[i]) ** 2).sum(1))
+        order = np.lexsort((pids[j], exact, i))
+        i, j, exact = i[order], j[order], exact[order]
+        best = np.arange(len(i)) - np.searchsorted(i, i) < k
+        places.append(np.stack([i[best] + s, j[best]]))
+        distances.append(exact[best])
+    return np.concatenate(places, axis=1), np.concatenate(distances)
+
+
 def knn_join(queries: DataFrame, points: DataFrame, qid: str, pid: str, features: list[str], label: str, k: int) -> DataFrame:
     """The k nearest points of every query: (qid, pid, distance, plabel, rank)."""
 
     def block(qpdf: pd.DataFrame, ppdf: pd.DataFrame) -> pd.DataFrame:
-        cols = ["qid", "pid", "distance", "plabel"]
         if qpdf.empty or ppdf.empty:
-            return pd.DataFrame(columns=cols)
+            return pd.DataFrame(columns=["qid", "pid", "distance", "plabel"])
         Q, P = _matrix(qpdf["qv"]), _matrix(ppdf["pv"])
-        pids, labels = ppdf["pid"].to_numpy(), ppdf["plabel"].to_numpy()
-        kk = min(k, len(pids))
-        out = []
-        pp = (P * P).sum(1)
-        for s in range(0, len(Q), SLICE):
-            qs = Q[s:s + SLICE]
-            d2 = np.maximum((qs * qs).sum(1)[:, None] - 2 * qs @ P.T + pp[None, :], 0.0)
-            # exact distances for the candidates: every point within the k-th distance (ties kept)
-            kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1]
-            for i in range(len(qs)):
-                cand = np.nonzero(d2[i] <= kth[i] * (1 + 1e-9) + 1e-12)[0]
-                exact = np.sqrt(((P[cand] - qs[i]) ** 2).sum(1))
-                order = np.lexsort((pids[cand], exact))[:kk]
-                sel = cand[order]
-                qv = qpdf["qid"].iat[s + i]
-                out.extend(zip([qv] * len(sel), pids[sel], exact[order], labels[sel]))
-        return pd.DataFrame(out, columns=cols)
+        at, exact = _within(Q, P, ppdf["pid"].to_numpy(), qpdf["reach"].to_numpy() ** 2, k)
+        return pd.DataFrame({"qid": qpdf["qid"].to_numpy()[at[0]], "pid": ppdf["pid"].to_numpy()[at[1]], "distance": exact, "plabel": ppdf["plabel"].to_numpy()[at[1]]})
 
     kind = "qid long, pid long, distance double, plabel int"
     placed, cells = _placed(points, pid, features, label)
-    asked = queries.select(F.col(qid).alias("qid"), F.array(*[F.col(f).cast("double") for f in features]).alias("qv"))
+    asked = queries.select(F.col(qid).alias("qid"), F.array(*[F.col(f).cast("double") for f in features]).alias("qv"), F.lit(math.inf).alias("reach"))
     asked = persist_table(_with_cell(asked, "qv", cells), "placed-queries")
     near = persist_table(_met(asked, placed).applyInPandas(block, kind), "near-points")
     if cells.depth:
         best = top_k(near, ["qid"], [F.col("distance").asc(), F.col("pid").asc()], k).groupBy("qid")
         reach = best.agg(F.when(F.count("*") == k, F.max("distance")).alias("reach"))
-        reach = asked.join(reach, "qid", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
+        reach = asked.drop("reach").join(reach, "qid", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
         near = near.union(_met(_visits(reach, placed, len(features)), placed).applyInPandas(block, kind))
     ranked = top_k(near, ["qid"], [F.col("distance").asc(), F.col("pid").asc()], k)
     return ranked.select(F.col("qid").alias(qid), F.col("pid").alias("neighbor_id"), "distance", "plabel", "rank")
