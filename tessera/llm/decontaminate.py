@@ -216,7 +216,7 @@ def _latent_basis(texts: DataFrame, items: _Items) -> np.ndarray:
     multiplies x'x, summed over all rows x, by random directions; the vectors follow from that product (Nystrom).
     """
     size = len(items.vocabulary)
-    start = np.linalg.qr(np.random.default_rng(0).standard_normal((size, min(len(items.ids) + 8, size))))[0].astype(np.float32)
+    start = np.linalg.qr(np.random.default_rng(0).standard_normal((size, min(len(items.ids) + 8, size)), np.float32))[0]
     cuts = np.linspace(0, size, SUM_PARTS + 1).astype(int)
 
     column = np.full(size, -1)
