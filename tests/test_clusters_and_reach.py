@@ -22,6 +22,28 @@ def test_cluster_sums_of_several_configurations():
     assert got.tolist() == want
 
 
+def test_late_rounds_need_few_passes_over_all_rows(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 2))
+    rows = [(i, v.tolist(), bool(i % 3)) for i, v in enumerate(x)]
+    df = spark.createDataFrame(rows, "id int, v array<double>, fit boolean").repartition(4)
+    want = {}
+    for name, own in (("all", x), ("some", x[np.arange(3000) % 3 > 0])):
+        old, centres, rounds = None, x[:6], 0
+        while old is None or (centres != old).any():
+            nearest = ((own[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            old, centres, rounds = centres, np.array([own[nearest == c].mean(axis=0) for c in range(6)]), rounds + 1
+        want[name] = centres, rounds
+    passes = []
+    broadcast = type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: passes.append(1) or broadcast(self, value))
+    monkeypatch.setattr(kmeans, "BORDER_ROWS", 1000)
+    fits = kmeans.lloyd(df, "v", {"all": x[:6], "some": x[:6]}, member_cols={"some": "fit"})
+    for name, (centres, rounds) in want.items():
+        assert fits[name]["rounds"] == rounds and np.allclose(fits[name]["centres"], centres, atol=1e-12)
+    assert len(passes) < max(rounds for _, rounds in want.values()) * 0.7
+
+
 def test_elbow_curve_draws_its_starts_once(spark, sf, monkeypatch):
     draw, drawn = kmeans.random_starts, []
     monkeypatch.setattr(kmeans, "random_starts", lambda *a: drawn.append(a[3]) or draw(*a))
