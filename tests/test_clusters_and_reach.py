@@ -44,6 +44,15 @@ def test_late_rounds_need_few_passes_over_all_rows(spark, monkeypatch):
     assert len(passes) < max(rounds for _, rounds in want.values()) * 0.7
 
 
+def test_held_out_rows_of_all_configurations_are_counted_in_one_table(spark):
+    rows = [([0.0], 0, True, False), ([1.0], 1, False, False), ([9.0], 1, False, True), ([5.0], 0, False, False)]
+    df = spark.createDataFrame(rows, "v array<double>, label int, a boolean, b boolean")
+    centres = {"x": np.array([[0.0], [10.0]]), "y": np.array([[8.0], [2.0]])}
+    cells = kmeans.held_out_cells(df, "v", "label", centres, {"x": "a", "y": "b"})
+    # 5 is as far from both centres, in either configuration, and goes to the first
+    assert {name: sorted(found) for name, found in cells.items()} == {"x": [(0, 0, 1), (0, 1, 1), (1, 1, 1)], "y": [(0, 0, 1), (1, 0, 1), (1, 1, 1)]}
+
+
 def test_elbow_curve_draws_its_starts_once(spark, sf, monkeypatch):
     draw, drawn = kmeans.random_starts, []
     monkeypatch.setattr(kmeans, "random_starts", lambda *a: drawn.append(a[3]) or draw(*a))
