@@ -59,6 +59,25 @@ def test_late_frames_correct_only_what_they_change(spark):
     assert got == [(3, "c", True), (4, "b", False), (9, "a", True)]
 
 
+def test_deliveries_meet_in_pieces_and_are_not_shuffled(spark, tmp_path, monkeypatch):
+    """Made-up frames of a busy channel and a quiet one, with three messages to a piece."""
+    monkeypatch.setattr(chat, "PIECE_MESSAGES", 3)
+    rows = [(c, f"c{c}", "busy" if c % 4 else "quiet", "connect", 1, c) for c in range(12)]
+    rows += [(20 + c, f"c{c}", "busy" if c % 4 else "quiet", "disconnect", 90, 30 + 2 * c) for c in range(0, 12, 3)]
+    rows += [(40 + m, f"c{m % 12}", "busy" if m % 5 else "quiet", "message", 2 + m, 3 * m) for m in range(25)]
+    frames = spark.createDataFrame(rows, "frame_id long, client_id string, channel string, kind string, seq long, at long")
+    frames = frames.withColumn("sent_at", F.timestamp_micros("at")).drop("at")
+    left = {r[1]: r[5] for r in rows if r[3] == "disconnect"}
+    want = sorted((m[0], m[2], m[1], c[1]) for m in rows for c in rows if m[3] == "message" and c[3] == "connect"
+                  and c[2] == m[2] and c[1] != m[1] and c[5] <= m[5] < left.get(c[1], 1_000))
+    src, store = str(tmp_path / "src"), str(tmp_path / "store")
+    frames.coalesce(1).write.parquet(src)
+    run_available(chat_stream.start_fan_out(spark, src, store, str(tmp_path / "ck")))
+    got = chat_stream.latest_deliveries(spark, store)
+    assert sorted(map(tuple, got.collect())) == want
+    assert "Exchange" not in got._jdf.queryExecution().toString()
+
+
 def test_reply_log_and_scoring_streams_survive_restart(spark, odd, tmp_path):
     from tessera.plans import bot, water_models
     from tessera.streaming import replies, scoring
